@@ -1,0 +1,20 @@
+"""Dimension lookups with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension we are willing to ship to every executor.  Lookups above it
+# fall back to a shuffled join chosen by the optimiser.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``dim`` for broadcast only after checking it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap on any input.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim

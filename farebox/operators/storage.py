@@ -1,0 +1,76 @@
+"""Stored tables as numbered Parquet snapshots under one folder.
+
+A write never touches the snapshot being read: each write lands in the next numbered
+folder and becomes current once Spark's commit marker is there.  That makes
+read-modify-write jobs (merges, interval refreshes, incremental loads) safe to re-run
+after a lost executor or a failed job - the half-written snapshot is ignored.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+_PREFIX = "v"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+    fs, hpath, jvm = _fs(spark, table_dir)
+    if not fs.exists(hpath):
+        return []
+    found = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(_PREFIX) and name[1:].isdigit():
+            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(marker):
+                found.append(int(name[1:]))
+    return sorted(found)
+
+
+def exists(spark: SparkSession, table_dir: str) -> bool:
+    return bool(_versions(spark, table_dir))
+
+
+def current_path(spark: SparkSession, table_dir: str) -> str | None:
+    versions = _versions(spark, table_dir)
+    return f"{table_dir}/{_PREFIX}{versions[-1]:06d}" if versions else None
+
+
+def read(spark: SparkSession, table_dir: str) -> DataFrame:
+    path = current_path(spark, table_dir)
+    if path is None:
+        raise FileNotFoundError(f"no committed snapshot under {table_dir}")
+    return spark.read.parquet(path)
+
+
+def write(
+    df: DataFrame,
+    table_dir: str,
+    partition_by: Sequence[str] = (),
+    sort_within: Sequence[str] = (),
+) -> str:
+    """Write ``df`` as the next snapshot of ``table_dir`` and return its path."""
+    spark = df.sparkSession
+    versions = _versions(spark, table_dir)
+    path = f"{table_dir}/{_PREFIX}{(versions[-1] + 1 if versions else 1):06d}"
+    if sort_within:
+        df = df.sortWithinPartitions(*partition_by, *sort_within)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def replace(df: DataFrame, table_dir: str, **kwargs) -> DataFrame:
+    """Write a new snapshot and return the stored rows (the lineage is cut here)."""
+    path = write(df, table_dir, **kwargs)
+    return df.sparkSession.read.parquet(path)
