@@ -16,7 +16,7 @@ def merge_insert_only(target: DataFrame, source: DataFrame, key: str) -> DataFra
     """Rows of ``source`` whose ``key`` is not yet in ``target`` (repeats inside the source
     are all kept).  Append the result to the target to complete the merge."""
     seen = target.select(key).distinct()
-    return source.join(seen, on=key, how="left_anti")
+    return source.join(seen, on=key, how="left_anti").select(*source.columns)
 
 
 def assert_unique_keys(df: DataFrame, keys: Sequence[str]) -> None:
@@ -29,14 +29,14 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     """Target after replacing matched rows by ``source`` and inserting the rest."""
     assert_unique_keys(source, keys)
     kept = target.join(source.select(*keys), on=list(keys), how="left_anti")
-    return kept.unionByName(source.select(*target.columns))
+    return kept.select(*target.columns).unionByName(source.select(*target.columns))
 
 
 def delete_insert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Delete every target row whose ``key`` value occurs in ``batch``, then add the batch."""
     batch_keys = batch.select(key).distinct()
     kept = target.join(batch_keys, on=key, how="left_anti")
-    return kept.unionByName(batch.select(*target.columns))
+    return kept.select(*target.columns).unionByName(batch.select(*target.columns))
 
 
 def refresh_interval(
