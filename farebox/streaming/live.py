@@ -236,3 +236,47 @@ def vendor_counts_to_topic(spark: SparkSession, log_path: str) -> DataFrame:
         .start()
     )
     return storage.read(spark, topic_dir)
+
+
+def start_vendor_running_count(
+    spark: SparkSession, source_path: str, table_dir: str, changelog_dir: str, checkpoint_dir: str
+) -> StreamingQuery:
+    """Unbounded ride count per vendor in update mode.
+
+    Each micro-batch emits only the keys whose count changed, with their new count; the
+    changes are appended to a changelog topic folder (tagged with the batch id, so a
+    replayed batch is recognisable) and upserted into the keyed table.
+    """
+    from farebox.operators.merge import merge_upsert
+    from farebox.streaming.rides import vendor_running_count_view
+
+    configure(spark)
+    rides = decode.decode_delimited(read_parquet_stream(spark, source_path).filter(F.col("topic") == "rides_csv"))
+    counts = vendor_running_count_view(rides)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.select("vendor_id", "count")
+        log = spark.read.parquet(changelog_dir) if storage.exists(spark, table_dir) else None
+        if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count():
+            return  # replay of a committed batch
+        changes.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(changelog_dir)
+        current = storage.read(spark, table_dir) if storage.exists(spark, table_dir) else None
+        merged = changes if current is None else merge_upsert(current, changes, ["vendor_id"])
+        storage.write(merged, table_dir)
+
+    return (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(publish)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def vendor_running_count(spark: SparkSession, log_path: str) -> DataFrame:
+    """Run the running count over the whole log; returns the keyed table."""
+    root = work_path(spark, "streams", "vendor_running_count")
+    run_to_end(
+        start_vendor_running_count(spark, log_path, f"{root}/table", f"{root}/changelog", f"{root}/checkpoint")
+    )
+    return storage.read(spark, f"{root}/table")

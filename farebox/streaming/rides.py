@@ -65,7 +65,10 @@ def vendor_running_count_view(rides_csv: DataFrame) -> DataFrame:
 
 
 def run_stream_vendor_running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return vendor_running_count_view(decode.decode_delimited(_topic(spark, tables_dir, "rides_csv")))
+    """Runs the update-mode stream (changelog topic plus keyed table) over the log."""
+    from farebox.streaming import live
+
+    return live.vendor_running_count(spark, tables.table_path(tables_dir, "ride_messages"))
 
 
 def payment_type_counts_view(rides_csv: DataFrame) -> DataFrame:

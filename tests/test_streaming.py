@@ -90,3 +90,20 @@ def test_memory_table_and_topic(spark, sf001):
     sent = r.run_stream_vendor_counts_to_topic(spark, sf001)
     expect = r.vendor_count_messages(r.run_stream_sliding_vendor_counts(spark, sf001))
     assert sent.exceptAll(expect).count() == 0 and expect.exceptAll(sent).count() == 0
+
+
+def test_running_count_emits_changes_per_batch(spark):
+    from farebox.operators import storage
+    from farebox.session import work_path
+    from farebox.streaming import live
+
+    root = work_path(spark, "test_running_count")
+    src = f"{root}/input"
+    line = "100, 2024-10-01 00:00:00, 2024-10-01 00:10:00, 1, 1.5, 1, 12.5"
+    other = "200, 2024-10-01 00:00:00, 2024-10-01 00:10:00, 1, 1.5, 1, 12.5"
+    for batch in ([line, other], [line]):
+        _msgs(spark, "rides_csv", batch).write.mode("append").parquet(src)
+        live.run_to_end(live.start_vendor_running_count(spark, src, f"{root}/table", f"{root}/log", f"{root}/cp"))
+    log = sorted((r["batch_id"], r["vendor_id"], r["count"]) for r in spark.read.parquet(f"{root}/log").collect())
+    assert [(v, c) for _, v, c in log] == [(100, 1), (200, 1), (100, 2)]
+    assert sorted(tuple(r) for r in storage.read(spark, f"{root}/table").collect()) == [(100, 2), (200, 1)]
