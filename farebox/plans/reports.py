@@ -529,15 +529,18 @@ def duration_vs_zone_p90(fhv: DataFrame) -> DataFrame:
     """Each trip's duration beside its pickup zone's exact continuous 90th percentile.
 
     ``percentile`` keeps a value->count map per zone and merges partial maps, so a hot
-    zone is pre-reduced on every task; the per-zone result is then joined back (NULL
-    zone is its own group, hence the null-safe join).
+    zone (the NULL zone holds most dispatches) is pre-reduced on every task; the
+    per-zone result is then joined back (NULL zone is its own group, hence the
+    null-safe join).
     """
     trips = fhv.select(
         "PUlocationID",
         duration_seconds("pickup_datetime", "dropOff_datetime").cast("long").alias("trip_duration"),
     )
     p90 = trips.groupBy("PUlocationID").agg(F.percentile("trip_duration", 0.9).alias("trip_duration_p90"))
-    p90 = broadcast_if_small(p90.withColumnRenamed("PUlocationID", "_zone"))
+    p90 = p90.withColumnRenamed("PUlocationID", "_zone")
+    # The per-zone side is an aggregate: adaptive execution measures it after the shuffle
+    # and broadcasts it when small, or splits the hot (NULL-zone) partition when not.
     out = trips.join(p90, trips["PUlocationID"].eqNullSafe(p90["_zone"]), "left")
     return out.select("PUlocationID", "trip_duration", "trip_duration_p90")
 
