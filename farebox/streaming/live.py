@@ -5,7 +5,7 @@ decoders only need ``key``, ``value``, ``topic``, ``partition``, ``offset`` and
 ``timestamp``).  Every query has its own checkpoint folder under
 ``spark.checkpoint.dir``, so a restarted job resumes where it stopped.
 
-``WindowedRevenueProcessor`` is a ``foreachBatch`` sink that applies the per-arrival
+``EventWindowProcessor`` is a ``foreachBatch`` sink that applies the per-arrival
 watermark rule exactly whatever the micro-batch boundaries: the largest event time and
 the open windows are carried from batch to batch in a stored state table, written as one
 committed snapshot per batch, and a replayed batch id is ignored.  The result therefore
@@ -14,20 +14,14 @@ does not depend on where a stream was stopped and resumed.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from farebox.operators import storage
 from farebox.session import configure, work_path
@@ -35,20 +29,6 @@ from farebox.sources.streams import read_parquet_stream
 from farebox.streaming import decode
 from farebox.streaming.eventtime import late, with_arrival_watermark
 
-STATE_SCHEMA = StructType(
-    [
-        StructField("kind", StringType()),
-        StructField("window_start", TimestampType()),
-        StructField("window_end", TimestampType()),
-        StructField("PULocationID", IntegerType()),
-        StructField("num_trips", LongType()),
-        StructField("total_revenue", DoubleType()),
-        StructField("batch_id", LongType()),
-        StructField("max_event_time", TimestampType()),
-    ]
-)
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
@@ -56,96 +36,169 @@ def run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-class WindowedRevenueProcessor:
-    """Hourly trips and revenue per pickup zone, emitted when the watermark closes a
-    window and upserted into the keyed result table.
+@dataclass(frozen=True)
+class WindowSpec:
+    """A tumbling event-time aggregate.
 
-    State rows (one committed snapshot per batch under ``state_dir``):
-    ``closed`` - emitted windows (the sink); ``open`` - partial windows; ``progress`` -
-    last batch id and largest event time seen.
+    ``prepare`` turns a micro-batch of raw messages into events carrying ``event_time``,
+    the ``keys``, the summed columns and the arrival-order columns.  ``sums`` maps output
+    name to input column (``None`` counts events).  ``lateness_seconds`` keeps windows open
+    for late events after they are first emitted; with ``emit_open`` the result also holds
+    windows the watermark has not closed yet (the corrected-windows table).
     """
 
-    def __init__(self, state_dir: str, size: str = "1 hour", delay_seconds: float = 5.0):
+    prepare: Callable[[DataFrame], DataFrame]
+    event_time: str
+    size: str
+    keys: tuple[str, ...]
+    sums: tuple[tuple[str, str | None], ...]
+    delay_seconds: float = 5.0
+    lateness_seconds: float = 0.0
+    emit_open: bool = False
+
+
+class EventWindowProcessor:
+    """``foreachBatch`` sink applying the per-arrival watermark rule exactly.
+
+    State (one committed snapshot per batch under ``state_dir``): ``closed`` windows (the
+    emitted, keyed result), ``open`` partial windows, and a ``progress`` row with the last
+    batch id and the largest event time seen.  A batch id at or below the committed one
+    is a replay and is ignored, so a restarted query never counts a message twice.
+    """
+
+    def __init__(self, spec: WindowSpec, state_dir: str):
+        self.spec = spec
         self.state_dir = state_dir
-        self.size = size
-        self.delay_seconds = delay_seconds
 
-    def _state(self, spark: SparkSession) -> DataFrame:
-        if storage.exists(spark, self.state_dir):
-            return storage.read(spark, self.state_dir)
-        return spark.createDataFrame([], STATE_SCHEMA)
+    def _windows(self, events: DataFrame) -> DataFrame:
+        spec = self.spec
+        aggs = [(F.count("*") if col is None else F.sum(col)).alias(name) for name, col in spec.sums]
+        return events.groupBy(
+            F.col("_win.start").alias("window_start"), F.col("_win.end").alias("window_end"), *spec.keys
+        ).agg(*aggs)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        state = self._state(spark)
-        progress = state.filter("kind = 'progress'").select("batch_id", "max_event_time").first()
-        if progress is not None and progress["batch_id"] >= batch_id:
-            return  # replay of a committed batch
-        prior_max = progress["max_event_time"] if progress is not None else None
-
-        rides = decode.decode_rides(batch.filter(F.col("topic") == "rides"))
-        framed = rides.withColumn("_win", F.window("pickup_datetime", self.size))
-        flagged = with_arrival_watermark(framed, "pickup_datetime", self.delay_seconds, prior_max)
-        kept = flagged.filter(~late(F.col("_win.end")))
-        fresh = kept.groupBy(
-            F.col("_win.start").alias("window_start"), F.col("_win.end").alias("window_end"), "PULocationID"
-        ).agg(F.count("*").alias("num_trips"), F.sum("total_amount").alias("total_revenue"))
-
-        open_prev = state.filter("kind = 'open'").select(*fresh.columns)
-        merged = fresh.unionByName(open_prev).groupBy("window_start", "window_end", "PULocationID").agg(
-            F.sum("num_trips").alias("num_trips"), F.sum("total_revenue").alias("total_revenue")
-        )
-        batch_max = rides.agg(F.max("pickup_datetime").alias("m")).first()["m"]
-        candidates = [t for t in (prior_max, batch_max) if t is not None]
-        new_max = max(candidates) if candidates else None
-        if new_max is not None:
-            import datetime as dt
-
-            closing = F.lit(new_max - dt.timedelta(seconds=self.delay_seconds))
-            is_closed = F.col("window_end") <= closing
+        spec = self.spec
+        state = storage.read(spark, self.state_dir) if storage.exists(spark, self.state_dir) else None
+        prior_max = None
+        if state is not None:
+            progress = state.filter("kind = 'progress'").select("batch_id", "max_event_time").first()
+            if progress["batch_id"] >= batch_id:
+                return  # replay of a committed batch
+            prior_max = progress["max_event_time"]
+
+        events = spec.prepare(batch).withColumn("_win", F.window(spec.event_time, spec.size))
+        flagged = with_arrival_watermark(events, spec.event_time, spec.delay_seconds, prior_max)
+        fresh = self._windows(flagged.filter(~late(F.col("_win.end"), spec.lateness_seconds)))
+        names = [n for n, _ in spec.sums]
+        if state is not None:
+            prev = state.filter("kind = 'open'").select(*fresh.columns)
+            fresh = fresh.unionByName(prev).groupBy("window_start", "window_end", *spec.keys).agg(
+                *[F.sum(n).alias(n) for n in names]
+            )
+        batch_max = events.agg(F.max(spec.event_time).alias("m")).first()["m"]
+        known = [t for t in (prior_max, batch_max) if t is not None]
+        new_max = max(known) if known else None
+        if new_max is None:
+            settled = F.lit(False)
         else:
-            is_closed = F.lit(False)
-        classified = merged.withColumn("kind", F.when(is_closed, "closed").otherwise("open"))
-        progress_row = spark.createDataFrame(
-            [("progress", None, None, None, None, None, batch_id, new_max)], STATE_SCHEMA
+            # A window can take no more events once its end plus the allowed lateness
+            # is at or below the watermark.
+            horizon = new_max - dt.timedelta(seconds=spec.delay_seconds + spec.lateness_seconds)
+            settled = F.col("window_end") <= F.lit(horizon)
+        windows = (
+            fresh.withColumn("kind", F.when(settled, "closed").otherwise("open"))
+            .withColumn("batch_id", F.lit(None).cast("long"))
+            .withColumn("max_event_time", F.lit(None).cast("timestamp"))
         )
-        windows = classified.select(
-            "kind", "window_start", "window_end", "PULocationID", "num_trips", "total_revenue",
-            F.lit(None).cast("long").alias("batch_id"), F.lit(None).cast("timestamp").alias("max_event_time"),
+        types = dict(windows.dtypes)
+        special = {"kind": F.lit("progress"), "batch_id": F.lit(batch_id), "max_event_time": F.lit(new_max)}
+        progress_row = spark.range(1).select(
+            *[special.get(c, F.lit(None)).cast(types[c]).alias(c) for c in windows.columns]
         )
-        new_state = state.filter("kind = 'closed'").unionByName(windows).unionByName(progress_row)
-        storage.write(new_state.coalesce(1), self.state_dir)
+        kept = state.filter("kind = 'closed'").select(*windows.columns) if state is not None else windows.limit(0)
+        storage.write(kept.unionByName(windows).unionByName(progress_row).coalesce(1), self.state_dir)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        """The upserted table: one row per closed (window_start, PULocationID)."""
-        return (
-            self._state(spark)
-            .filter("kind = 'closed'")
-            .select("window_start", "PULocationID", "num_trips", "total_revenue")
-        )
-
-
-def start_hourly_zone_revenue(
-    spark: SparkSession, source_path: str, state_dir: str, checkpoint_dir: str
+        """The keyed result: closed windows, plus still-open ones with ``emit_open``."""
+        spec = self.spec
+        state = storage.read(spark, self.state_dir)
+        out = state.filter("kind in ('closed', 'open')")
+        if not spec.emit_open:
+            latest = state.filter("kind = 'progress'").select("max_event_time").first()["max_event_time"]
+            if latest is None:
+                out = out.limit(0)
+            else:
+                closing = latest - dt.timedelta(seconds=spec.delay_seconds)
+                out = out.filter(F.col("window_end") <= F.lit(closing))
+        return out.select("window_start", "window_end", *spec.keys, *[n for n, _ in spec.sums])
+
+
+def start_windows(
+    spark: SparkSession, spec: WindowSpec, topic: str, source_path: str, state_dir: str, checkpoint_dir: str
 ) -> StreamingQuery:
-    """Start (or resume from ``checkpoint_dir``) the hourly zone revenue stream over every
-    file available now in ``source_path``."""
+    """Start (or resume from ``checkpoint_dir``) a windowed stream over every file
+    available now in ``source_path``."""
     configure(spark)
-    messages = read_parquet_stream(spark, source_path).filter(F.col("topic") == "rides")
+    messages = read_parquet_stream(spark, source_path).filter(F.col("topic") == topic)
     return (
-        messages.writeStream.foreachBatch(WindowedRevenueProcessor(state_dir))
+        messages.writeStream.foreachBatch(EventWindowProcessor(spec, state_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def run_windows(spark: SparkSession, spec: WindowSpec, topic: str, log_path: str, name: str) -> DataFrame:
+    """Run a windowed stream over the whole log; return its result table."""
+    root = work_path(spark, "streams", name)
+    run_to_end(start_windows(spark, spec, topic, log_path, f"{root}/state", f"{root}/checkpoint"))
+    return EventWindowProcessor(spec, f"{root}/state").result(spark)
+
+
+def _rides(batch: DataFrame) -> DataFrame:
+    return decode.decode_rides(batch)
+
+
+def _green(batch: DataFrame) -> DataFrame:
+    return decode.decode_green_rides(batch)
+
+
+def _keyed_messages(batch: DataFrame) -> DataFrame:
+    rides = decode.decode_json(batch, decode.RIDE_SCHEMA)
+    return rides.withColumn("key", F.col("key").cast("string")).withColumn("msg_time", F.col("timestamp"))
+
+
+REVENUE_SUMS = (("num_trips", None), ("total_revenue", "total_amount"))
+HOURLY_ZONE_REVENUE = WindowSpec(_rides, "pickup_datetime", "1 hour", ("PULocationID",), REVENUE_SUMS)
+HOURLY_ZONE_CORRECTIONS = WindowSpec(
+    _rides, "pickup_datetime", "1 hour", ("PULocationID",), REVENUE_SUMS, lateness_seconds=3600.0, emit_open=True
+)
+HOURLY_TIPS = WindowSpec(_green, "pickup_datetime", "1 hour", (), (("total_tips", "tip_amount"),))
+ZONE_FIVE_MINUTES = WindowSpec(_green, "pickup_datetime", "5 minutes", ("PULocationID",), (("num_trips", None),))
+KEY_COUNTS_WITH_GRACE = WindowSpec(
+    _keyed_messages, "msg_time", "10 seconds", ("key",), (("count", None),),
+    delay_seconds=0.0, lateness_seconds=5.0, emit_open=True,
+)
+
+
+def start_hourly_zone_revenue(
+    spark: SparkSession, source_path: str, state_dir: str, checkpoint_dir: str
+) -> StreamingQuery:
+    """The hourly trips-and-revenue stream over the 'rides' topic."""
+    return start_windows(spark, HOURLY_ZONE_REVENUE, "rides", source_path, state_dir, checkpoint_dir)
+
+
+def hourly_zone_revenue_result(spark: SparkSession, state_dir: str) -> DataFrame:
+    out = EventWindowProcessor(HOURLY_ZONE_REVENUE, state_dir).result(spark)
+    return out.select("window_start", "PULocationID", "num_trips", "total_revenue")
+
+
 def hourly_zone_revenue(spark: SparkSession, log_path: str) -> DataFrame:
     """Run the stream over the whole log and return its keyed result table."""
-    root = work_path(spark, "streams", "hourly_zone_revenue")
-    state_dir, checkpoint_dir = f"{root}/state", f"{root}/checkpoint"
-    run_to_end(start_hourly_zone_revenue(spark, log_path, state_dir, checkpoint_dir))
-    return WindowedRevenueProcessor(state_dir).result(spark)
+    out = run_windows(spark, HOURLY_ZONE_REVENUE, "rides", log_path, "hourly_zone_revenue")
+    return out.select("window_start", "PULocationID", "num_trips", "total_revenue")
 
 
 def pass_through(spark: SparkSession, log_path: str) -> DataFrame:
@@ -280,3 +333,91 @@ def vendor_running_count(spark: SparkSession, log_path: str) -> DataFrame:
         start_vendor_running_count(spark, log_path, f"{root}/table", f"{root}/changelog", f"{root}/checkpoint")
     )
     return storage.read(spark, f"{root}/table")
+
+
+def pickup_dropoff_join(spark: SparkSession, log_path: str) -> DataFrame:
+    """Stream-stream join of drop-offs to pickups in the same zone, published to an
+    output topic folder.
+
+    Both sides carry a watermark on message time (5 minutes of grace), so join state is
+    evicted once no message within 20 minutes can still arrive.  The join key includes a
+    20-minute message bucket (each pickup offered to its own and both neighbouring
+    buckets), which spreads a busy zone's state over many keys.
+    """
+    from farebox.streaming.rides import JOIN_MESSAGE_BOUND, JOIN_PAYLOAD_MINUTES
+
+    configure(spark)
+    root = work_path(spark, "streams", "pickup_dropoff_join")
+    bucket_s = int(JOIN_MESSAGE_BOUND.total_seconds())
+    messages = read_parquet_stream(spark, log_path)
+    rides = decode.decode_rides(messages.filter(F.col("topic") == "rides")).filter(F.col("DOLocationID").isNotNull())
+    pickups = decode.decode_pickups(messages.filter(F.col("topic") == "pickups")).filter(F.col("PULocationID").isNotNull())
+    r = rides.select(
+        F.col("partition").alias("ride_partition"),
+        F.col("offset").alias("ride_offset"),
+        F.col("DOLocationID").cast("long").alias("zone"),
+        F.col("timestamp").alias("ride_ts"),
+        F.col("dropoff_datetime").alias("lastDropoffTime"),
+        F.floor(F.unix_timestamp("timestamp") / bucket_s).alias("bucket"),
+    ).withWatermark("ride_ts", "5 minutes")
+    p = pickups.select(
+        F.col("partition").alias("pickup_partition"),
+        F.col("offset").alias("pickup_offset"),
+        F.col("PULocationID").alias("zone_p"),
+        F.col("timestamp").alias("pickup_ts"),
+        F.col("pickup_datetime").alias("pickupTime"),
+        F.explode(F.array(*[F.floor(F.unix_timestamp("timestamp") / bucket_s) + d for d in (-1, 0, 1)])).alias("bucket_p"),
+    ).withWatermark("pickup_ts", "5 minutes")
+    bound = F.expr(f"INTERVAL {int(JOIN_MESSAGE_BOUND.total_seconds())} SECONDS")
+    cond = (
+        (r["zone"] == p["zone_p"])
+        & (r["bucket"] == p["bucket_p"])
+        & (r["ride_ts"] >= p["pickup_ts"] - bound)
+        & (r["ride_ts"] <= p["pickup_ts"] + bound)
+        & (F.abs(F.unix_micros(r["lastDropoffTime"]) - F.unix_micros(p["pickupTime"])) < (JOIN_PAYLOAD_MINUTES + 1) * 60_000_000)
+    )
+    joined = r.join(p, cond).select(
+        "ride_partition", "ride_offset", "pickup_partition", "pickup_offset",
+        F.col("zone").alias("PULocationID"), "pickupTime", "lastDropoffTime",
+    )
+    run_to_end(
+        joined.writeStream.format("parquet")
+        .option("path", f"{root}/topic")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    return spark.read.parquet(f"{root}/topic")
+
+
+def dropped_by_watermark(spark: SparkSession, source_path: str, size: str = "10 seconds", delay: str = "5 seconds", files_per_batch: int | None = None) -> int:
+    """Run Spark's own windowed count (event-time watermark, append mode) over the rides
+    topic and return the late rows it dropped, as reported in the query's progress.
+
+    Spark moves its watermark between micro-batches; with one message per batch that is
+    the per-message rule, with bigger batches it drops fewer rows.
+    """
+    configure(spark)
+    root = work_path(spark, "streams", "late_drops")
+    rides = decode.decode_rides(
+        read_parquet_stream(spark, source_path, max_files_per_trigger=files_per_batch).filter(F.col("topic") == "rides")
+    )
+    counts = (
+        rides.withWatermark("pickup_datetime", delay)
+        .groupBy(F.window("pickup_datetime", size), "PULocationID")
+        .count()
+    )
+    query = (
+        counts.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{root}/windows")
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+    dropped = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            dropped += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
+    return dropped

@@ -128,8 +128,13 @@ def run_stream_hourly_zone_revenue(spark: SparkSession, tables_dir: str) -> Data
 
 
 def run_stream_late_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rides = decode.decode_rides(_topic(spark, tables_dir, "rides"))
-    return hourly_zone_revenue_view(rides, lateness_seconds=3600.0, emit_open=True)
+    """Runs the corrected-windows stream (one hour of allowed lateness) into its keyed table."""
+    from farebox.streaming import live
+
+    out = live.run_windows(
+        spark, live.HOURLY_ZONE_CORRECTIONS, "rides", tables.table_path(tables_dir, "ride_messages"), "late_corrections"
+    )
+    return out.select("window_start", "PULocationID", "num_trips", "total_revenue")
 
 
 def late_rides_view(rides: DataFrame) -> DataFrame:
@@ -153,8 +158,13 @@ def window_counts_with_grace_view(rides_msgs: DataFrame) -> DataFrame:
 
 
 def run_stream_window_counts_with_grace(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rides = decode.decode_json(_topic(spark, tables_dir, "rides"), decode.RIDE_SCHEMA)
-    return window_counts_with_grace_view(rides)
+    """Runs the keyed ten-second window stream into its keyed table."""
+    from farebox.streaming import live
+
+    out = live.run_windows(
+        spark, live.KEY_COUNTS_WITH_GRACE, "rides", tables.table_path(tables_dir, "ride_messages"), "key_counts"
+    )
+    return out.select("key", "window_start", "window_end", "count")
 
 
 def zone_window_counts_view(green: DataFrame) -> DataFrame:
@@ -165,7 +175,13 @@ def zone_window_counts_view(green: DataFrame) -> DataFrame:
 
 
 def run_stream_zone_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return zone_window_counts_view(decode.decode_green_rides(_topic(spark, tables_dir, "green-trips")))
+    """Runs the five-minute zone window stream, appending closed windows to its table."""
+    from farebox.streaming import live
+
+    out = live.run_windows(
+        spark, live.ZONE_FIVE_MINUTES, "green-trips", tables.table_path(tables_dir, "ride_messages"), "zone_windows"
+    )
+    return out.select("window_start", "PULocationID", "num_trips")
 
 
 def hourly_tips_view(green: DataFrame) -> DataFrame:
@@ -174,7 +190,13 @@ def hourly_tips_view(green: DataFrame) -> DataFrame:
 
 
 def run_stream_hourly_tips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hourly_tips_view(decode.decode_green_rides(_topic(spark, tables_dir, "green-trips")))
+    """Runs the hourly tip stream, appending closed windows to its table."""
+    from farebox.streaming import live
+
+    out = live.run_windows(
+        spark, live.HOURLY_TIPS, "green-trips", tables.table_path(tables_dir, "ride_messages"), "hourly_tips"
+    )
+    return out.select("window_start", "total_tips")
 
 
 def session_counts_view(green: DataFrame, gap_seconds: int = 300) -> DataFrame:
@@ -270,9 +292,10 @@ def pickup_dropoff_join_view(rides: DataFrame, pickups: DataFrame) -> DataFrame:
 
 
 def run_stream_pickup_dropoff_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rides = decode.decode_rides(_topic(spark, tables_dir, "rides"))
-    pickups = decode.decode_pickups(_topic(spark, tables_dir, "pickups"))
-    return pickup_dropoff_join_view(rides, pickups)
+    """Runs the stream-stream join and returns what it published to its output topic."""
+    from farebox.streaming import live
+
+    return live.pickup_dropoff_join(spark, tables.table_path(tables_dir, "ride_messages"))
 
 
 # --- reports over stream results -----------------------------------------------------

@@ -107,3 +107,32 @@ def test_running_count_emits_changes_per_batch(spark):
     log = sorted((r["batch_id"], r["vendor_id"], r["count"]) for r in spark.read.parquet(f"{root}/log").collect())
     assert [(v, c) for _, v, c in log] == [(100, 1), (200, 1), (100, 2)]
     assert sorted(tuple(r) for r in storage.read(spark, f"{root}/table").collect()) == [(100, 2), (200, 1)]
+
+
+def test_live_streams_equal_their_views(spark, sf001):
+    rides = decode.decode_rides(tables.messages(spark, sf001, "rides"))
+    green = decode.decode_green_rides(tables.messages(spark, sf001, "green-trips"))
+    keyed = decode.decode_json(tables.messages(spark, sf001, "rides"), decode.RIDE_SCHEMA)
+    pickups = decode.decode_pickups(tables.messages(spark, sf001, "pickups"))
+    pairs = [
+        (r.run_stream_late_window_corrections, r.hourly_zone_revenue_view(rides, lateness_seconds=3600.0, emit_open=True)),
+        (r.run_stream_window_counts_with_grace, r.window_counts_with_grace_view(keyed)),
+        (r.run_stream_zone_window_counts, r.zone_window_counts_view(green)),
+        (r.run_stream_hourly_tips, r.hourly_tips_view(green)),
+        (r.run_stream_pickup_dropoff_join, r.pickup_dropoff_join_view(rides, pickups)),
+    ]
+    for run, view in pairs:
+        got = run(spark, sf001)
+        assert got.exceptAll(view).count() == 0 and view.exceptAll(got).count() == 0, run.__name__
+        assert view.count() > 0, run.__name__
+
+
+def test_spark_watermark_with_one_message_per_batch_drops_the_late_one(spark):
+    from farebox.session import work_path
+    from farebox.streaming import live
+
+    src = work_path(spark, "test_native_drops")
+    for i, s in enumerate([7, 12, 4, 16, 17, 3, 40]):
+        _msgs(spark, "rides", [_ride(1, T0 + dt.timedelta(seconds=s))]).withColumn("offset", F.lit(i).cast("long")) \
+            .coalesce(1).write.mode("append").parquet(src)
+    assert live.dropped_by_watermark(spark, src, files_per_batch=1) == 1
