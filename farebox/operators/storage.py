@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "v"
 
+# Snapshot folders this process committed, per table: only these may be pruned.
+_WRITTEN_HERE: dict[str, list[str]] = {}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -56,8 +59,13 @@ def write(
     table_dir: str,
     partition_by: Sequence[str] = (),
     sort_within: Sequence[str] = (),
+    prune: bool = False,
 ) -> str:
-    """Write ``df`` as the next snapshot of ``table_dir`` and return its path."""
+    """Write ``df`` as the next snapshot of ``table_dir`` and return its path.
+
+    With ``prune``, snapshots this process committed before the previous one are
+    deleted (the previous one is kept while readers may still hold it).
+    """
     spark = df.sparkSession
     versions = _versions(spark, table_dir)
     path = f"{table_dir}/{_PREFIX}{(versions[-1] + 1 if versions else 1):06d}"
@@ -67,6 +75,12 @@ def write(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    mine = _WRITTEN_HERE.setdefault(table_dir, [])
+    mine.append(path)
+    if prune:
+        fs, _, jvm = _fs(spark, table_dir)
+        while len(mine) > 2:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(mine.pop(0)), True)
     return path
 
 

@@ -60,15 +60,18 @@ class WindowSpec:
 class EventWindowProcessor:
     """``foreachBatch`` sink applying the per-arrival watermark rule exactly.
 
-    State (one committed snapshot per batch under ``state_dir``): ``closed`` windows (the
-    emitted, keyed result), ``open`` partial windows, and a ``progress`` row with the last
-    batch id and the largest event time seen.  A batch id at or below the committed one
-    is a replay and is ignored, so a restarted query never counts a message twice.
+    Windows that can take no more events are appended to ``state_dir/closed`` under
+    their batch id (re-running a batch overwrites just its own part).  The state
+    snapshot under ``state_dir/open`` holds only the open partial windows and a
+    ``progress`` row with the last batch id and the largest event time seen, so each
+    batch rewrites state proportional to the open windows, not to the stream's history.
+    A batch id at or below the committed one is a replay and is ignored.
     """
 
     def __init__(self, spec: WindowSpec, state_dir: str):
         self.spec = spec
-        self.state_dir = state_dir
+        self.open_dir = f"{state_dir}/open"
+        self.closed_dir = f"{state_dir}/closed"
 
     def _windows(self, events: DataFrame) -> DataFrame:
         spec = self.spec
@@ -80,7 +83,7 @@ class EventWindowProcessor:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         spec = self.spec
-        state = storage.read(spark, self.state_dir) if storage.exists(spark, self.state_dir) else None
+        state = storage.read(spark, self.open_dir) if storage.exists(spark, self.open_dir) else None
         prior_max = None
         if state is not None:
             progress = state.filter("kind = 'progress'").select("batch_id", "max_event_time").first()
@@ -117,22 +120,28 @@ class EventWindowProcessor:
         progress_row = spark.range(1).select(
             *[special.get(c, F.lit(None)).cast(types[c]).alias(c) for c in windows.columns]
         )
-        kept = state.filter("kind = 'closed'").select(*windows.columns) if state is not None else windows.limit(0)
-        storage.write(kept.unionByName(windows).unionByName(progress_row).coalesce(1), self.state_dir)
+        windows = windows.persist()
+        closed = windows.filter("kind = 'closed'").drop("kind", "batch_id", "max_event_time")
+        closed.write.mode("overwrite").parquet(f"{self.closed_dir}/batch_id={batch_id}")
+        still_open = windows.filter("kind = 'open'")
+        storage.write(still_open.unionByName(progress_row).coalesce(1), self.open_dir, prune=True)
+        windows.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The keyed result: closed windows, plus still-open ones with ``emit_open``."""
         spec = self.spec
-        state = storage.read(spark, self.state_dir)
-        out = state.filter("kind in ('closed', 'open')")
+        cols = ["window_start", "window_end", *spec.keys, *[n for n, _ in spec.sums]]
+        state = storage.read(spark, self.open_dir)
+        open_rows = state.filter("kind = 'open'").select(*cols)
+        closed = spark.read.parquet(self.closed_dir).select(*cols)
+        out = closed.unionByName(open_rows)
         if not spec.emit_open:
             latest = state.filter("kind = 'progress'").select("max_event_time").first()["max_event_time"]
             if latest is None:
-                out = out.limit(0)
-            else:
-                closing = latest - dt.timedelta(seconds=spec.delay_seconds)
-                out = out.filter(F.col("window_end") <= F.lit(closing))
-        return out.select("window_start", "window_end", *spec.keys, *[n for n, _ in spec.sums])
+                return out.limit(0)
+            closing = latest - dt.timedelta(seconds=spec.delay_seconds)
+            out = out.filter(F.col("window_end") <= F.lit(closing))
+        return out
 
 
 def start_windows(
