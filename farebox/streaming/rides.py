@@ -376,3 +376,126 @@ def run_publish_trips_to_topic(spark: SparkSession, tables_dir: str) -> DataFram
         dt.datetime(2024, 11, 1, tzinfo=dt.timezone.utc),
     )
     return publish_in_order(msgs, work_path(spark, "topics", "green-trips"))
+
+
+# Reference SQL (DuckDB dialect, over the stored log registered as view ``ride_messages``)
+# stating what the stream queries return.  The per-arrival watermark is a running maximum
+# over the preceding arrivals.
+
+_RIDES_DECODED_SQL = """
+WITH m AS (SELECT "partition", "offset", "timestamp" AS ts, decode(value) AS v, decode(key) AS k
+           FROM ride_messages WHERE topic = 'rides'),
+d AS (SELECT "partition", "offset", ts, k,
+             TRY_CAST(json_extract(v, '$.PULocationID') AS INTEGER) AS PULocationID,
+             TRY_CAST(json_extract(v, '$.DOLocationID') AS INTEGER) AS DOLocationID,
+             TRY_CAST(json_extract(v, '$.trip_distance') AS DOUBLE) AS trip_distance,
+             TRY_CAST(json_extract(v, '$.total_amount') AS DOUBLE) AS total_amount,
+             epoch_ms(TRY_CAST(json_extract(v, '$.tpep_pickup_datetime') AS BIGINT)) AS et,
+             epoch_ms(TRY_CAST(json_extract(v, '$.tpep_dropoff_datetime') AS BIGINT)) AS dropoff
+      FROM m WHERE json_valid(v) AND json_type(v) = 'OBJECT')
+"""
+
+STREAM_PASS_THROUGH_SQL = _RIDES_DECODED_SQL + """
+SELECT "partition", "offset", PULocationID, DOLocationID, trip_distance, total_amount, et AS pickup_datetime FROM d
+"""
+
+STREAM_PRICE_ROUTING_SQL = _RIDES_DECODED_SQL + """
+SELECT "partition", "offset", total_amount, CASE WHEN total_amount >= 40 THEN 'high' ELSE 'low' END AS route FROM d
+"""
+
+
+def _tumbling_sql(size_ms: int, delay_ms: int, lateness_ms: int, keys: str, aggs: str, emit_open: bool) -> str:
+    bucket = f"epoch_ms(CAST(floor(epoch_ms(et) / {size_ms}) * {size_ms} AS BIGINT))"
+    closing = "" if emit_open else (
+        f"WHERE ws + INTERVAL {size_ms} MILLISECOND <= (SELECT max(et) FROM d) - INTERVAL {delay_ms} MILLISECOND"
+    )
+    return f"""
+, w AS (SELECT *, {bucket} AS ws,
+               max(et) OVER (ORDER BY ts, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 - INTERVAL {delay_ms} MILLISECOND AS wm
+        FROM d),
+kept AS (SELECT * FROM w WHERE NOT coalesce(ws + INTERVAL {size_ms + lateness_ms} MILLISECOND <= wm, false))
+SELECT ws AS window_start{keys}, {aggs} FROM kept {closing} GROUP BY ALL
+"""
+
+
+STREAM_HOURLY_ZONE_REVENUE_SQL = _RIDES_DECODED_SQL + _tumbling_sql(
+    3_600_000, 5000, 0, ", PULocationID", "count(*) AS num_trips, sum(total_amount) AS total_revenue", False
+)
+STREAM_LATE_WINDOW_CORRECTIONS_SQL = _RIDES_DECODED_SQL + _tumbling_sql(
+    3_600_000, 5000, 3_600_000, ", PULocationID", "count(*) AS num_trips, sum(total_amount) AS total_revenue", True
+)
+WINDOW_ZONE_ROLLUP_SQL = (
+    "WITH hz AS (" + STREAM_HOURLY_ZONE_REVENUE_SQL + """)
+SELECT window_start, count(*) AS zones, sum(num_trips) AS total_trips,
+       round(CAST(sum(total_revenue) AS DECIMAL(38, 10)), 2)::DOUBLE AS total_revenue
+FROM hz GROUP BY 1
+"""
+)
+
+STREAM_LATE_EVENTS_DROPPED_SQL = _RIDES_DECODED_SQL + """
+, w AS (SELECT *, epoch_ms(CAST(floor(epoch_ms(et) / 10000) * 10000 AS BIGINT)) AS ws,
+               max(et) OVER (ORDER BY ts, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                 - INTERVAL 5 SECOND AS wm
+        FROM d)
+SELECT "partition", "offset", et AS event_time, wm AS watermark FROM w WHERE ws + INTERVAL 10 SECOND <= wm
+"""
+
+_GREEN_DECODED_SQL = """
+WITH m AS (SELECT "partition", "offset", "timestamp" AS ts, decode(value) AS v
+           FROM ride_messages WHERE topic = 'green-trips'),
+j AS (SELECT "partition", "offset", ts,
+             TRY_CAST(json_extract(v, '$.PULocationID') AS INTEGER) AS PULocationID,
+             TRY_CAST(json_extract(v, '$.trip_distance') AS DOUBLE) AS trip_distance,
+             TRY_CAST(json_extract(v, '$.tip_amount') AS DOUBLE) AS tip_amount,
+             try_strptime(json_extract_string(v, '$.lpep_pickup_datetime'), '%Y-%m-%d %H:%M:%S') AS et
+      FROM m WHERE json_valid(v) AND json_type(v) = 'OBJECT'),
+d AS (SELECT * FROM j WHERE et IS NOT NULL AND PULocationID IS NOT NULL)
+"""
+
+STREAM_ZONE_WINDOW_COUNTS_SQL = _GREEN_DECODED_SQL + _tumbling_sql(
+    300_000, 5000, 0, ", PULocationID", "count(*) AS num_trips", False
+)
+STREAM_HOURLY_TIPS_SQL = _GREEN_DECODED_SQL + _tumbling_sql(3_600_000, 5000, 0, "", "sum(tip_amount) AS total_tips", False)
+
+STREAM_SESSION_COUNTS_SQL = _GREEN_DECODED_SQL + """
+, w AS (SELECT *, max(et) OVER (ORDER BY ts, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - INTERVAL 5 SECOND AS wm FROM d),
+kept AS (SELECT PULocationID, et FROM w WHERE NOT coalesce(et + INTERVAL 5 MINUTE <= wm, false)),
+gaps AS (SELECT *, CASE WHEN lag(et) OVER (PARTITION BY PULocationID ORDER BY et) IS NULL
+                         OR et - lag(et) OVER (PARTITION BY PULocationID ORDER BY et) > INTERVAL 5 MINUTE
+                        THEN 1 ELSE 0 END AS s FROM kept),
+num AS (SELECT *, sum(s) OVER (PARTITION BY PULocationID ORDER BY et, s DESC ROWS UNBOUNDED PRECEDING) AS sid FROM gaps)
+SELECT min(et) AS window_start, max(et) + INTERVAL 5 MINUTE AS window_end, PULocationID, count(*) AS num_trips
+FROM num GROUP BY PULocationID, sid
+HAVING max(et) + INTERVAL 5 MINUTE <= (SELECT max(et) FROM d) - INTERVAL 5 SECOND
+"""
+
+STREAM_LONG_TRIP_COUNT_SQL = """
+WITH m AS (SELECT decode(value) AS v FROM ride_messages WHERE topic = 'green-trips')
+SELECT count(*) FILTER (WHERE TRY_CAST(json_extract(v, '$.trip_distance') AS DOUBLE) > 5.0) AS long_trips
+FROM m WHERE json_valid(v) AND json_type(v) = 'OBJECT'
+"""
+
+_CSV_DECODED_SQL = """
+WITH m AS (SELECT "partition", "offset", string_split(decode(value), ', ') AS f
+           FROM ride_messages WHERE topic = 'rides_csv'),
+t AS (SELECT TRY_CAST(f[1] AS INTEGER) AS vendor_id, try_strptime(f[2], '%Y-%m-%d %H:%M:%S') AS pickup,
+             try_strptime(f[3], '%Y-%m-%d %H:%M:%S') AS dropoff, TRY_CAST(f[4] AS INTEGER) AS passenger_count,
+             TRY_CAST(f[5] AS DOUBLE) AS trip_distance, TRY_CAST(f[6] AS INTEGER) AS payment_type,
+             TRY_CAST(f[7] AS DOUBLE) AS total_amount
+      FROM m WHERE len(f) = 7),
+d AS (SELECT * FROM t WHERE vendor_id IS NOT NULL AND pickup IS NOT NULL AND dropoff IS NOT NULL
+        AND passenger_count IS NOT NULL AND trip_distance IS NOT NULL AND payment_type IS NOT NULL
+        AND total_amount IS NOT NULL)
+"""
+
+STREAM_VENDOR_RUNNING_COUNT_SQL = _CSV_DECODED_SQL + "SELECT vendor_id, count(*) AS count FROM d GROUP BY 1"
+STREAM_PAYMENT_TYPE_COUNTS_SQL = _CSV_DECODED_SQL + "SELECT payment_type, count(*) AS count FROM d WHERE payment_type IN (1, 2) GROUP BY 1"
+STREAM_MEMORY_DISTINCT_VENDORS_SQL = _CSV_DECODED_SQL + "SELECT count(DISTINCT vendor_id) AS distinct_vendors FROM d"
+STREAM_SLIDING_VENDOR_COUNTS_SQL = _CSV_DECODED_SQL + """
+, b AS (SELECT vendor_id, epoch_ms(CAST(floor(epoch_ms(pickup) / 300000) * 300000 AS BIGINT)) AS s FROM d)
+SELECT ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, vendor_id, count(*) AS count
+FROM (SELECT vendor_id, s AS ws FROM b UNION ALL SELECT vendor_id, s - INTERVAL 5 MINUTE FROM b)
+GROUP BY 1, 2, 3
+"""

@@ -136,3 +136,36 @@ def test_spark_watermark_with_one_message_per_batch_drops_the_late_one(spark):
         _msgs(spark, "rides", [_ride(1, T0 + dt.timedelta(seconds=s))]).withColumn("offset", F.lit(i).cast("long")) \
             .coalesce(1).write.mode("append").parquet(src)
     assert live.dropped_by_watermark(spark, src, files_per_batch=1) == 1
+
+
+def test_stream_queries_match_reference_sql(spark, sf001, data_root):
+    import os
+
+    from tests.compare import assert_same, duck
+
+    cases = [
+        (r.run_stream_pass_through, r.STREAM_PASS_THROUGH_SQL),
+        (r.run_stream_price_routing, r.STREAM_PRICE_ROUTING_SQL),
+        (r.run_stream_hourly_zone_revenue, r.STREAM_HOURLY_ZONE_REVENUE_SQL),
+        (r.run_stream_late_window_corrections, r.STREAM_LATE_WINDOW_CORRECTIONS_SQL),
+        (r.run_window_zone_rollup, r.WINDOW_ZONE_ROLLUP_SQL),
+        (r.run_stream_late_events_dropped, r.STREAM_LATE_EVENTS_DROPPED_SQL),
+        (r.run_stream_zone_window_counts, r.STREAM_ZONE_WINDOW_COUNTS_SQL),
+        (r.run_stream_hourly_tips, r.STREAM_HOURLY_TIPS_SQL),
+        (r.run_stream_session_counts, r.STREAM_SESSION_COUNTS_SQL),
+        (r.run_stream_long_trip_count, r.STREAM_LONG_TRIP_COUNT_SQL),
+        (r.run_stream_vendor_running_count, r.STREAM_VENDOR_RUNNING_COUNT_SQL),
+        (r.run_stream_payment_type_counts, r.STREAM_PAYMENT_TYPE_COUNTS_SQL),
+        (r.run_stream_memory_distinct_vendors, r.STREAM_MEMORY_DISTINCT_VENDORS_SQL),
+        (r.run_stream_sliding_vendor_counts, r.STREAM_SLIDING_VENDOR_COUNTS_SQL),
+    ]
+    for tables_dir in (sf001, os.path.join(data_root, "odd")):
+        con = duck(tables_dir)
+        for run, sql in cases:
+            df = run(spark, tables_dir)
+            if run is r.run_stream_hourly_zone_revenue or run is r.run_stream_late_window_corrections:
+                df = df.select("window_start", "PULocationID", "num_trips", "total_revenue")
+            try:
+                assert_same(df, con, sql)
+            except AssertionError as exc:
+                raise AssertionError(f"{run.__name__} on {tables_dir}: {exc}") from None
