@@ -499,3 +499,13 @@ SELECT ws AS window_start, ws + INTERVAL 10 MINUTE AS window_end, vendor_id, cou
 FROM (SELECT vendor_id, s AS ws FROM b UNION ALL SELECT vendor_id, s - INTERVAL 5 MINUTE FROM b)
 GROUP BY 1, 2, 3
 """
+
+LONGEST_ZONE_SESSIONS_SQL = (
+    "WITH s AS (" + STREAM_SESSION_COUNTS_SQL + ")\nSELECT * FROM s ORDER BY num_trips DESC, window_start, PULocationID LIMIT 5"
+)
+PEAK_ZONE_WINDOWS_SQL = (
+    "WITH s AS (" + STREAM_ZONE_WINDOW_COUNTS_SQL + ")\nSELECT * FROM s ORDER BY num_trips DESC, window_start, PULocationID LIMIT 5"
+)
+PEAK_TIP_HOURS_SQL = (
+    "WITH s AS (" + STREAM_HOURLY_TIPS_SQL + ")\nSELECT * FROM s ORDER BY total_tips DESC NULLS LAST, window_start LIMIT 5"
+)
