@@ -403,49 +403,138 @@ def run_schema_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # Reference SQL (DuckDB dialect, over the input tables registered as views) stating what
-# the revenue mart returns; the test suite compares the Spark plan with it.
-MONTHLY_ZONE_REVENUE_SQL = """
-WITH staged AS (
-  SELECT CAST(VendorID AS INT) vendor_id, RatecodeID rate_code_id, PULocationID pickup_location_id,
-         DOLocationID dropoff_location_id, lpep_pickup_datetime pickup_datetime,
-         lpep_dropoff_datetime dropoff_datetime, store_and_fwd_flag, passenger_count,
-         CAST(trip_distance AS DECIMAL(18,3)) trip_distance, trip_type,
-         CAST(fare_amount AS DECIMAL(18,3)) fare_amount, CAST(extra AS DECIMAL(18,3)) extra,
-         CAST(mta_tax AS DECIMAL(18,3)) mta_tax, CAST(tip_amount AS DECIMAL(18,3)) tip_amount,
-         CAST(tolls_amount AS DECIMAL(18,3)) tolls_amount, CAST(ehail_fee AS DECIMAL(18,3)) ehail_fee,
-         CAST(improvement_surcharge AS DECIMAL(18,3)) improvement_surcharge,
-         CAST(total_amount AS DECIMAL(18,3)) total_amount, payment_type, 'Green' service_type
-  FROM green_trips WHERE VendorID IS NOT NULL
+# the models return; the test suite compares the Spark plans with it.  Each model's SQL is
+# its SELECT over the CTEs of the models it reads.
+
+_MONEY_CASTS_GREEN = ", ".join(f"CAST({c} AS DECIMAL(18,3)) {c}" for c in GREEN_MONEY)
+_MONEY_CASTS_YELLOW = ", ".join(f"CAST({c} AS DECIMAL(18,3)) {c}" for c in YELLOW_MONEY)
+
+_STAGE_GREEN = f"""
+SELECT CAST(VendorID AS INT) vendor_id, CAST(RatecodeID AS INT) rate_code_id,
+       CAST(PULocationID AS INT) pickup_location_id, CAST(DOLocationID AS INT) dropoff_location_id,
+       CAST(lpep_pickup_datetime AS TIMESTAMP) pickup_datetime,
+       CAST(lpep_dropoff_datetime AS TIMESTAMP) dropoff_datetime, store_and_fwd_flag,
+       CAST(passenger_count AS INT) passenger_count, CAST(trip_distance AS DECIMAL(18,3)) trip_distance,
+       CAST(trip_type AS INT) trip_type, {_MONEY_CASTS_GREEN}, CAST(payment_type AS INT) payment_type
+FROM green_trips WHERE VendorID IS NOT NULL
+"""
+
+_STAGE_YELLOW = f"""
+SELECT CAST(VendorID AS INT) vendor_id, CAST(RatecodeID AS INT) rate_code_id,
+       CAST(PULocationID AS INT) pickup_location_id, CAST(DOLocationID AS INT) dropoff_location_id,
+       CAST(tpep_pickup_datetime AS TIMESTAMP) pickup_datetime,
+       CAST(tpep_dropoff_datetime AS TIMESTAMP) dropoff_datetime, store_and_fwd_flag,
+       CAST(passenger_count AS INT) passenger_count, CAST(trip_distance AS DECIMAL(18,3)) trip_distance,
+       {_MONEY_CASTS_YELLOW}, CAST(payment_type AS INT) payment_type
+FROM yellow_trips WHERE VendorID IS NOT NULL
+"""
+
+STAGE_GREEN_TRIPS_SQL = _STAGE_GREEN
+STAGE_YELLOW_TRIPS_SQL = _STAGE_YELLOW
+
+STAGE_FHV_TRIPS_SQL = """
+SELECT dispatching_base_num, CAST(pickup_datetime AS TIMESTAMP) pickup_datetime,
+       CAST(dropOff_datetime AS TIMESTAMP) dropoff_datetime,
+       TRY_CAST(PUlocationID AS INT) pickup_location_id, TRY_CAST(DOlocationID AS INT) dropoff_location_id,
+       SR_Flag sr_flag, Affiliated_base_number affiliated_base_number
+FROM fhv_trips WHERE dispatching_base_num IS NOT NULL
+"""
+
+_UNION_CTE = f"""
+WITH g AS ({_STAGE_GREEN}), y AS ({_STAGE_YELLOW}),
+unioned AS (
+  SELECT *, 'Green' service_type FROM g
   UNION ALL
-  SELECT VendorID, RatecodeID, PULocationID, DOLocationID, tpep_pickup_datetime,
-         tpep_dropoff_datetime, store_and_fwd_flag, passenger_count,
-         CAST(trip_distance AS DECIMAL(18,3)), 1, CAST(fare_amount AS DECIMAL(18,3)),
-         CAST(extra AS DECIMAL(18,3)), CAST(mta_tax AS DECIMAL(18,3)),
-         CAST(tip_amount AS DECIMAL(18,3)), CAST(tolls_amount AS DECIMAL(18,3)),
-         CAST(0 AS DECIMAL(18,3)), CAST(improvement_surcharge AS DECIMAL(18,3)),
-         CAST(total_amount AS DECIMAL(18,3)), payment_type, 'Yellow'
-  FROM yellow_trips WHERE VendorID IS NOT NULL
-), deduped AS (
-  SELECT * FROM staged
+  SELECT vendor_id, rate_code_id, pickup_location_id, dropoff_location_id, pickup_datetime,
+         dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance, 1 trip_type,
+         fare_amount, extra, mta_tax, tip_amount, tolls_amount, CAST(0 AS DECIMAL(18,3)) ehail_fee,
+         improvement_surcharge, total_amount, payment_type, 'Yellow' service_type
+  FROM y
+)
+"""
+
+UNION_TRIPS_SQL = _UNION_CTE + "SELECT * FROM unioned"
+
+_CLEAN_CTE = _UNION_CTE + """
+, deduped AS (
+  SELECT * FROM unioned
   QUALIFY row_number() OVER (
     PARTITION BY vendor_id, pickup_datetime, pickup_location_id, service_type
-    ORDER BY dropoff_datetime, rate_code_id NULLS FIRST, dropoff_location_id NULLS FIRST,
+    ORDER BY dropoff_datetime NULLS FIRST, rate_code_id NULLS FIRST, dropoff_location_id NULLS FIRST,
              store_and_fwd_flag NULLS FIRST, passenger_count NULLS FIRST, trip_distance NULLS FIRST,
              trip_type NULLS FIRST, fare_amount NULLS FIRST, extra NULLS FIRST, mta_tax NULLS FIRST,
              tip_amount NULLS FIRST, tolls_amount NULLS FIRST, ehail_fee NULLS FIRST,
              improvement_surcharge NULLS FIRST, total_amount NULLS FIRST, payment_type NULLS FIRST) = 1
+),
+cleaned AS (
+  SELECT md5(concat_ws('-', coalesce(CAST(vendor_id AS VARCHAR), '<null>'),
+                       coalesce(strftime(pickup_datetime, '%Y-%m-%d %H:%M:%S'), '<null>'),
+                       coalesce(CAST(pickup_location_id AS VARCHAR), '<null>'),
+                       coalesce(service_type, '<null>'))) trip_id,
+         vendor_id, service_type, rate_code_id, pickup_location_id, dropoff_location_id,
+         pickup_datetime, dropoff_datetime, store_and_fwd_flag, passenger_count, trip_distance,
+         trip_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, ehail_fee,
+         improvement_surcharge, total_amount, coalesce(d.payment_type, 0) payment_type,
+         coalesce(p.description, 'Unknown') payment_type_description
+  FROM deduped d LEFT JOIN payment_types p ON coalesce(d.payment_type, 0) = p.payment_type
+)
+"""
+
+CLEAN_TRIPS_SQL = _CLEAN_CTE + "SELECT * FROM cleaned"
+
+DIM_ZONES_SQL = """
+SELECT CAST(locationid AS INT) location_id, borough, zone, service_zone FROM taxi_zones
+"""
+
+_FACT_CTE = _CLEAN_CTE + """
+, fact AS (
+  SELECT c.trip_id, c.vendor_id, c.service_type, c.rate_code_id, c.pickup_location_id,
+         pz.borough pickup_borough, pz.zone pickup_zone, c.dropoff_location_id,
+         dz.borough dropoff_borough, dz.zone dropoff_zone, c.pickup_datetime, c.dropoff_datetime,
+         c.store_and_fwd_flag, c.passenger_count, c.trip_distance, c.trip_type,
+         date_diff('minute', date_trunc('minute', c.pickup_datetime),
+                   date_trunc('minute', c.dropoff_datetime)) trip_duration_minutes,
+         c.fare_amount, c.extra, c.mta_tax, c.tip_amount, c.tolls_amount, c.ehail_fee,
+         c.improvement_surcharge, c.total_amount, c.payment_type, c.payment_type_description
+  FROM cleaned c
+  LEFT JOIN taxi_zones pz ON c.pickup_location_id = pz.locationid
+  LEFT JOIN taxi_zones dz ON c.dropoff_location_id = dz.locationid
 )
-SELECT coalesce(z.zone, 'Unknown Zone') AS pickup_zone,
-       date_trunc('month', d.pickup_datetime) AS revenue_month,
-       d.service_type,
+"""
+
+FACT_TRIPS_SQL = _FACT_CTE + "SELECT * FROM fact"
+
+DIM_VENDORS_SQL = _FACT_CTE + """
+SELECT DISTINCT vendor_id,
+       CASE vendor_id WHEN 1 THEN 'Creative Mobile Technologies' WHEN 2 THEN 'VeriFone Inc.'
+                      WHEN 4 THEN 'Unknown/Other' END vendor_name
+FROM fact
+"""
+
+ORPHAN_LOCATION_IDS_SQL = _FACT_CTE + """
+SELECT 'pickup_location_id' column_name, pickup_location_id location_id, count(*) row_count FROM fact
+WHERE pickup_location_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM taxi_zones z WHERE z.locationid = fact.pickup_location_id)
+GROUP BY 1, 2
+UNION ALL
+SELECT 'dropoff_location_id', dropoff_location_id, count(*) FROM fact
+WHERE dropoff_location_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM taxi_zones z WHERE z.locationid = fact.dropoff_location_id)
+GROUP BY 1, 2
+"""
+
+MONTHLY_ZONE_REVENUE_SQL = _FACT_CTE + """
+SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
+       date_trunc('month', pickup_datetime) AS revenue_month,
+       service_type,
        sum(fare_amount) revenue_monthly_fare, sum(extra) revenue_monthly_extra,
        sum(mta_tax) revenue_monthly_mta_tax, sum(tip_amount) revenue_monthly_tip_amount,
        sum(tolls_amount) revenue_monthly_tolls_amount, sum(ehail_fee) revenue_monthly_ehail_fee,
        sum(improvement_surcharge) revenue_monthly_improvement_surcharge,
        sum(total_amount) revenue_monthly_total_amount,
-       count(*) total_monthly_trips,
+       count(trip_id) total_monthly_trips,
        avg(passenger_count) avg_monthly_passenger_count,
        avg(trip_distance)::DOUBLE avg_monthly_trip_distance
-FROM deduped d LEFT JOIN taxi_zones z ON d.pickup_location_id = z.locationid
+FROM fact
 GROUP BY ALL
 """

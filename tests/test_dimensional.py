@@ -11,6 +11,31 @@ def test_monthly_zone_revenue_matches_reference_sql(spark, sf001):
     assert_same(d.run_monthly_zone_revenue(spark, sf001), duck(sf001), d.MONTHLY_ZONE_REVENUE_SQL)
 
 
+MODEL_SQL = [
+    (d.run_stage_green, d.STAGE_GREEN_TRIPS_SQL),
+    (d.run_stage_yellow, d.STAGE_YELLOW_TRIPS_SQL),
+    (d.run_stage_fhv, d.STAGE_FHV_TRIPS_SQL),
+    (d.run_union_trips, d.UNION_TRIPS_SQL),
+    (d.run_clean_trips, d.CLEAN_TRIPS_SQL),
+    (d.run_dim_zones, d.DIM_ZONES_SQL),
+    (d.run_fact_trips, d.FACT_TRIPS_SQL),
+    (d.run_dim_vendors, d.DIM_VENDORS_SQL),
+    (d.run_orphan_location_ids, d.ORPHAN_LOCATION_IDS_SQL),
+]
+
+
+def test_models_match_reference_sql_on_clean_and_odd_tables(spark, sf001, data_root):
+    import os
+
+    for tables_dir in (sf001, os.path.join(data_root, "odd")):
+        con = duck(tables_dir)
+        for run, sql in MODEL_SQL:
+            try:
+                assert_same(run(spark, tables_dir), con, sql)
+            except AssertionError as exc:
+                raise AssertionError(f"{run.__name__} on {tables_dir}: {exc}") from None
+
+
 def test_mart_schema(spark, sf0001):
     fields = {f.name: f.dataType.simpleString() for f in d.run_monthly_zone_revenue(spark, sf0001).schema}
     assert fields["revenue_monthly_fare"] == "decimal(28,3)"
