@@ -135,6 +135,15 @@ def book_value_counts(children: dict[str, DataFrame], k: int = 10) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+# Reference SQL (DuckDB, over ``book_docs``): the child tables are the unnested lists.
+BOOK_VALUE_COUNTS_SQL = """
+WITH v AS (SELECT 'author_name' list_name, unnest(author_name) value FROM book_docs
+           UNION ALL SELECT 'language', unnest(language) FROM book_docs),
+c AS (SELECT list_name, value, count(*) count FROM v WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY list_name ORDER BY count DESC, value) <= 10
+"""
+
+
 def run_book_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return book_value_counts(_book_tables(spark, tables_dir))
 
@@ -148,6 +157,12 @@ def books_per_year(books: DataFrame, first: int, last: int) -> DataFrame:
     )
 
 
+BOOKS_PER_YEAR_SQL = """
+SELECT first_publish_year, count(*) book_count FROM book_docs
+WHERE first_publish_year BETWEEN 1950 AND 2000 GROUP BY 1 ORDER BY 1
+"""
+
+
 def run_books_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return books_per_year(_book_tables(spark, tables_dir)["books"], 1950, 2000)
 
@@ -169,6 +184,13 @@ def catalog_totals(docs: DataFrame) -> DataFrame:
     return wide.select(*[F.coalesce(F.col(k), F.lit(0)).cast("long").alias(k) for k in kinds])
 
 
+BOOK_CATALOG_TOTALS_SQL = """
+SELECT (SELECT count(DISTINCT key) FROM book_docs) total_books,
+       (SELECT count(DISTINCT a) FROM (SELECT unnest(author_key) a FROM book_docs)) total_authors,
+       (SELECT count(DISTINCT l) FROM (SELECT unnest(language) l FROM book_docs)) total_languages
+"""
+
+
 def run_book_catalog_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_totals(tables.load(spark, tables_dir, "book_docs"))
 

@@ -521,6 +521,17 @@ def base_code_labels(fhv: DataFrame) -> DataFrame:
     return bases.select("dispatching_base_num", base_code("dispatching_base_num").alias("base_id"))
 
 
+BASE_CODE_LABELS_SQL = """
+WITH b AS (SELECT DISTINCT dispatching_base_num,
+                  CASE WHEN regexp_full_match(substr(dispatching_base_num, 2), '[0-9]{1,18}')
+                       THEN CAST(substr(dispatching_base_num, 2) AS BIGINT) END n
+           FROM fhv_trips WHERE dispatching_base_num IS NOT NULL)
+SELECT dispatching_base_num,
+       CASE WHEN n % 7 = 0 THEN 's/' WHEN n % 3 = 0 THEN 'a/' ELSE 'e/' END || printf('%03x', n) base_id
+FROM b
+"""
+
+
 def run_base_code_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return base_code_labels(tables.fhv(spark, tables_dir))
 

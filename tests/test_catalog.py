@@ -100,3 +100,20 @@ def test_conform_versions(spark):
     ok, bad = conform(df)
     assert sorted(tuple(r) for r in ok.collect()) == [(0, 0, "2", 1, 0.5, None), (0, 1, "2", 1, 2.0, 7)]
     assert sorted(r["offset"] for r in bad.collect()) == [2, 3, 4]
+
+
+def test_book_reports_match_reference_sql(spark, sf001, data_root):
+    import os
+
+    from farebox.plans import catalog
+    from tests.compare import assert_same, duck
+
+    cases = [
+        (catalog.run_book_value_counts, catalog.BOOK_VALUE_COUNTS_SQL),
+        (catalog.run_books_per_year, catalog.BOOKS_PER_YEAR_SQL),
+        (catalog.run_book_catalog_totals, catalog.BOOK_CATALOG_TOTALS_SQL),
+    ]
+    for tables_dir in (sf001, os.path.join(data_root, "odd")):
+        con = duck(tables_dir)
+        for run, sql in cases:
+            assert_same(run(spark, tables_dir), con, sql)

@@ -90,3 +90,20 @@ def test_delete_keeps_unknown_predicate(spark, sf001):
     removed = raw.filter((F.col("passenger_count") == 0) | (F.col("trip_distance") == 0)).count()
     assert out.count() == raw.count() - removed
     assert out.filter(F.col("passenger_count").isNull()).count() > 0
+
+
+def test_union_partition_and_delete_match_reference_sql(spark, sf001, data_root):
+    import os
+
+    from farebox.plans import ingestion
+    from tests.compare import assert_same, duck
+
+    cases = [
+        (ingestion.run_union_all_services_by_name, ingestion.UNION_ALL_SERVICES_BY_NAME_SQL),
+        (ingestion.run_partition_stats, ingestion.PARTITION_STATS_SQL),
+        (ingestion.run_delete_matching_trips, ingestion.DELETE_MATCHING_TRIPS_SQL),
+    ]
+    for tables_dir in (sf001, os.path.join(data_root, "odd")):
+        con = duck(tables_dir)
+        for run, sql in cases:
+            assert_same(run(spark, tables_dir), con, sql)

@@ -66,3 +66,13 @@ def test_approx_distinct_within_five_percent(spark, sf001):
     assert len(approx) == len(exact)
     for k, v in exact.items():
         assert abs(approx[k.replace(tzinfo=None) if k.tzinfo else k] - v) <= 0.05 * v
+
+
+def test_base_code_labels_match_reference_sql(spark, sf001, data_root):
+    import os
+
+    from farebox.plans import reports
+    from tests.compare import assert_same, duck
+
+    for tables_dir in (sf001, os.path.join(data_root, "odd")):
+        assert_same(reports.run_base_code_labels(spark, tables_dir), duck(tables_dir), reports.BASE_CODE_LABELS_SQL)
