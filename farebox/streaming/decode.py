@@ -95,14 +95,14 @@ def decode_rides(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_green_rides(messages: DataFrame) -> DataFrame:
-    """'green-trips' messages with a parsed pickup time; rows without a pickup time or
-    pickup zone are dropped."""
+def decode_green_rides(messages: DataFrame, event_time: str = "pickup_datetime") -> DataFrame:
+    """'green-trips' messages with parsed pickup and drop-off times; rows without the
+    chosen event time or a pickup zone are dropped."""
     out = decode_json(messages, GREEN_RIDE_SCHEMA)
     out = out.withColumn("pickup_datetime", parse_text_time(F.col("lpep_pickup_datetime"))).withColumn(
         "dropoff_datetime", parse_text_time(F.col("lpep_dropoff_datetime"))
     )
-    return out.filter(F.col("pickup_datetime").isNotNull() & F.col("PULocationID").isNotNull())
+    return out.filter(F.col(event_time).isNotNull() & F.col("PULocationID").isNotNull())
 
 
 def decode_pickups(messages: DataFrame) -> DataFrame:

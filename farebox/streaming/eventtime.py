@@ -124,15 +124,20 @@ def late_events(events: DataFrame, event_time: str, size: str, delay_seconds: fl
 
 
 def sessions_closed(
-    events: DataFrame, event_time: str, gap_seconds: int, key: str, delay_seconds: float
+    events: DataFrame, event_time: str, gap_seconds: int, key: str | Sequence[str], delay_seconds: float
 ) -> DataFrame:
     """Per-key sessions (events at most ``gap`` apart share one) as append mode emits them.
 
     An event is dropped when its own session window (time + gap) had closed on arrival.
     Session boundaries come from each event's predecessor in its key (bucketed
     neighbour window) and session numbers from a bucketed running sum, so a hot key is
-    spread over its time buckets.
+    spread over its time buckets.  Several key columns are carried as one struct key.
     """
+    if not isinstance(key, str):
+        keys = list(key)
+        packed = events.withColumn("_key", F.struct(*keys))
+        out = sessions_closed(packed, event_time, gap_seconds, "_key", delay_seconds)
+        return out.select("window_start", "window_end", *[F.col("_key")[k].alias(k) for k in keys], "num_trips")
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
     flagged = with_arrival_watermark(events.select(key, event_time, *ARRIVAL_ORDER), event_time, delay_seconds)
     kept = flagged.filter(~late(F.col(event_time) + gap)).select(key, event_time, *ARRIVAL_ORDER)

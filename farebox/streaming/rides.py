@@ -315,6 +315,27 @@ def run_window_zone_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return window_zone_rollup(hourly_zone_revenue_view(rides))
 
 
+def route_session_counts_view(green: DataFrame, gap_seconds: int = 300) -> DataFrame:
+    """Sessions per pickup/drop-off route in drop-off time: trips of one route whose
+    drop-offs are at most ``gap`` apart form one unbroken streak.  Expects rides decoded
+    on drop-off time; rides without a drop-off zone have no route and are skipped."""
+    routes = green.filter(F.col("DOLocationID").isNotNull())
+    return sessions_closed(routes, "dropoff_datetime", gap_seconds, ["PULocationID", "DOLocationID"], WATERMARK_DELAY)
+
+
+def run_stream_route_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    green = decode.decode_green_rides(_topic(spark, tables_dir, "green-trips"), event_time="dropoff_datetime")
+    return route_session_counts_view(green)
+
+
+def run_longest_route_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five route sessions with the most trips: the longest unbroken streaks."""
+    sessions = run_stream_route_sessions(spark, tables_dir)
+    return top_k(
+        sessions, 5, F.desc("num_trips"), F.asc("window_start"), F.asc("PULocationID"), F.asc("DOLocationID")
+    )
+
+
 def run_longest_zone_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     sessions = run_stream_session_counts(spark, tables_dir)
     return top_k(sessions, 5, F.desc("num_trips"), F.asc("window_start"), F.asc("PULocationID"))
@@ -509,3 +530,34 @@ PEAK_ZONE_WINDOWS_SQL = (
 PEAK_TIP_HOURS_SQL = (
     "WITH s AS (" + STREAM_HOURLY_TIPS_SQL + ")\nSELECT * FROM s ORDER BY total_tips DESC NULLS LAST, window_start LIMIT 5"
 )
+
+_GREEN_ROUTES_SQL = """
+WITH m AS (SELECT "partition", "offset", "timestamp" AS ts, decode(value) AS v
+           FROM ride_messages WHERE topic = 'green-trips'),
+j AS (SELECT "partition", "offset", ts,
+             TRY_CAST(json_extract(v, '$.PULocationID') AS INTEGER) AS PULocationID,
+             TRY_CAST(json_extract(v, '$.DOLocationID') AS INTEGER) AS DOLocationID,
+             try_strptime(json_extract_string(v, '$.lpep_dropoff_datetime'), '%Y-%m-%d %H:%M:%S') AS et
+      FROM m WHERE json_valid(v) AND json_type(v) = 'OBJECT'),
+d AS (SELECT * FROM j WHERE et IS NOT NULL AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL)
+"""
+
+STREAM_ROUTE_SESSIONS_SQL = _GREEN_ROUTES_SQL + """
+, w AS (SELECT *, max(et) OVER (ORDER BY ts, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+                    - INTERVAL 5 SECOND AS wm FROM d),
+kept AS (SELECT PULocationID, DOLocationID, et FROM w WHERE NOT coalesce(et + INTERVAL 5 MINUTE <= wm, false)),
+gaps AS (SELECT *, CASE WHEN lag(et) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY et) IS NULL
+                         OR et - lag(et) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY et) > INTERVAL 5 MINUTE
+                        THEN 1 ELSE 0 END AS s FROM kept),
+num AS (SELECT *, sum(s) OVER (PARTITION BY PULocationID, DOLocationID ORDER BY et, s DESC ROWS UNBOUNDED PRECEDING) AS sid
+        FROM gaps)
+SELECT min(et) AS window_start, max(et) + INTERVAL 5 MINUTE AS window_end, PULocationID, DOLocationID,
+       count(*) AS num_trips
+FROM num GROUP BY PULocationID, DOLocationID, sid
+HAVING max(et) + INTERVAL 5 MINUTE <= (SELECT max(et) FROM d) - INTERVAL 5 SECOND
+"""
+
+LONGEST_ROUTE_SESSIONS_SQL = (
+    "WITH s AS (" + STREAM_ROUTE_SESSIONS_SQL + ")\n"
+    "SELECT * FROM s ORDER BY num_trips DESC, window_start, PULocationID, DOLocationID LIMIT 5"
+)

@@ -158,14 +158,63 @@ def test_stream_queries_match_reference_sql(spark, sf001, data_root):
         (r.run_stream_payment_type_counts, r.STREAM_PAYMENT_TYPE_COUNTS_SQL),
         (r.run_stream_memory_distinct_vendors, r.STREAM_MEMORY_DISTINCT_VENDORS_SQL),
         (r.run_stream_sliding_vendor_counts, r.STREAM_SLIDING_VENDOR_COUNTS_SQL),
+        (r.run_stream_route_sessions, r.STREAM_ROUTE_SESSIONS_SQL),
+        (r.run_longest_route_sessions, r.LONGEST_ROUTE_SESSIONS_SQL),
+        (r.run_longest_zone_sessions, r.LONGEST_ZONE_SESSIONS_SQL),
+        (r.run_peak_zone_windows, r.PEAK_ZONE_WINDOWS_SQL),
+        (r.run_peak_tip_hours, r.PEAK_TIP_HOURS_SQL),
     ]
     for tables_dir in (sf001, os.path.join(data_root, "odd")):
         con = duck(tables_dir)
         for run, sql in cases:
             df = run(spark, tables_dir)
-            if run is r.run_stream_hourly_zone_revenue or run is r.run_stream_late_window_corrections:
-                df = df.select("window_start", "PULocationID", "num_trips", "total_revenue")
             try:
                 assert_same(df, con, sql)
             except AssertionError as exc:
                 raise AssertionError(f"{run.__name__} on {tables_dir}: {exc}") from None
+
+
+def _brute_route_sessions(events, gap=dt.timedelta(minutes=5), delay=dt.timedelta(seconds=5)):
+    # events: (route, drop-off time) in arrival order; the per-arrival watermark rule, then
+    # gap sessions per route, keeping sessions closed by the final watermark.
+    kept, latest = [], None
+    for route, t in events:
+        if latest is None or t + gap > latest - delay:
+            kept.append((route, t))
+        latest = t if latest is None else max(latest, t)
+    out = []
+    for route in {r for r, _ in kept}:
+        times = sorted(t for r, t in kept if r == route)
+        start, prev, n = times[0], times[0], 0
+        for t in times:
+            if t - prev > gap:
+                out.append((start, prev + gap, *route, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        out.append((start, prev + gap, *route, n))
+    return sorted(s for s in out if s[1] <= latest - delay)
+
+
+def test_route_sessions_on_dropoff_time_match_brute_force(spark):
+    fmt = "%Y-%m-%d %H:%M:%S"
+    base = dt.datetime(2024, 10, 1)
+    # (pickup zone, drop-off zone, minutes after base of the drop-off); made-up trips.
+    plan = [(1, 2, 0), (1, 2, 0), (1, 2, 4), (3, 2, 1), (1, 2, 9), (1, 2, 15), (3, 2, 30),
+            (1, 2, 1), (1, None, 16), (3, 2, 33), (1, 2, 60), (3, 2, 61), (1, 2, 120)]
+    payloads, events = [], []
+    for i, (pu, do, minute) in enumerate(plan):
+        drop = base + dt.timedelta(minutes=minute)
+        doc = {"PULocationID": pu, "DOLocationID": do, "lpep_dropoff_datetime": drop.strftime(fmt)}
+        if i != 3:
+            doc["lpep_pickup_datetime"] = (drop - dt.timedelta(minutes=7)).strftime(fmt)
+        payloads.append(json.dumps(doc))
+        if do is not None:
+            events.append(((pu, do), drop))
+    green = decode.decode_green_rides(_msgs(spark, "green-trips", payloads), event_time="dropoff_datetime")
+    got = sorted(
+        (x["window_start"], x["window_end"], x["PULocationID"], x["DOLocationID"], x["num_trips"])
+        for x in r.route_session_counts_view(green).collect()
+    )
+    want = _brute_route_sessions(events)
+    assert got == want
+    assert (base, base + dt.timedelta(minutes=14), 1, 2, 4) in got
