@@ -3,18 +3,18 @@
 ``embed_documents`` rebuilds the store with an MLlib text encoder (tokens -> hashed term
 frequencies -> IDF weights -> L2-normalised dense vector), entirely JVM-side.
 
-``nearest_neighbours`` is exact cosine top-k for every stored vector.  Vectors are
-packed into blocks of bounded size; every (query block, stored block) pair is scored in
-one task with a matrix product, which emits only its best ``k`` per query, and a final
-per-query top-k merges the block winners.  Work is spread over blocks^2 tasks and no
-task holds more than two blocks.
+``nearest_neighbours`` is exact cosine top-k for every stored vector.  Vectors are hashed
+into G groups, G set so that a group stays under ``group_rows`` vectors; task (i, j)
+receives query group i and stored group j, so every vector is copied G times (not once
+per small block) and G^2 tasks share the work.  Inside a task the groups are scored tile
+by tile with matrix products, keeping a running top-k per query, so task memory is
+bounded by the group and tile sizes.  A final per-query top-k merges the G partial
+winners of each query.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline
@@ -27,7 +27,6 @@ from farebox.operators import storage
 from farebox.session import configure, work_path
 from farebox.sources import tables
 
-BLOCK_ROWS = 2048
 EMBEDDING_DIM = 256
 
 
@@ -58,57 +57,100 @@ def _valid_vectors(vectors: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     v = F.col(vec_col)
     norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
     ok = v.isNotNull() & ~F.exists(v, lambda x: x.isNull())
-    return vectors.filter(ok).withColumn("_norm", norm).filter(F.col("_norm") > 0).select(
-        F.col(id_col).alias("id"), F.col(vec_col).alias("vec")
+    return vectors.filter(ok).withColumn("norm", norm).filter(F.col("norm") > 0).select(
+        F.col(id_col).alias("id"), F.col(vec_col).alias("vec"), "norm"
     )
 
 
-def _block_top_k(k: int):
-    def score(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in pairs:
-            for q_rows, s_rows in zip(frame["q_rows"], frame["s_rows"]):
-                q_ids = np.array([r["id"] for r in q_rows], dtype=np.int64)
-                s_ids = np.array([r["id"] for r in s_rows], dtype=np.int64)
-                q = np.array([np.asarray(r["vec"], dtype=np.float64) for r in q_rows])
-                s = np.array([np.asarray(r["vec"], dtype=np.float64) for r in s_rows])
-                sims = (q @ s.T) / np.outer(np.linalg.norm(q, axis=1), np.linalg.norm(s, axis=1))
-                sims[q_ids[:, None] == s_ids[None, :]] = -np.inf
-                take = min(k, len(s_ids))
-                out_q, out_s, out_sim = [], [], []
-                for i in range(len(q_ids)):
-                    row = sims[i]
-                    # order by similarity descending, then stored id ascending
-                    order = np.lexsort((s_ids, -row))[:take]
-                    order = order[np.isfinite(row[order])]
-                    out_q.append(np.full(len(order), q_ids[i]))
-                    out_s.append(s_ids[order])
-                    out_sim.append(row[order])
-                if out_q:
-                    yield pd.DataFrame(
-                        {
-                            "query_id": np.concatenate(out_q),
-                            "vec_id": np.concatenate(out_s),
-                            "similarity": np.concatenate(out_sim),
-                        }
-                    )
+GROUP_ROWS = 65_536
+TILE_ROWS = 2_048
+
+
+def _top_k(sims: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per row, the ``k`` largest ``sims`` ordered by similarity descending then id
+    ascending (exact under ties); returns (ids, sims), -inf where a row has fewer."""
+    take = min(k, sims.shape[1])
+    part = np.argpartition(-sims, take - 1, axis=1)[:, :take]
+    vals = np.take_along_axis(sims, part, axis=1)
+    kth = vals.min(axis=1)
+    order = np.lexsort((np.take_along_axis(ids, part, axis=1), -vals), axis=1)
+    idx = np.take_along_axis(part, order, axis=1)
+    # rows with more candidates than places at the boundary value: order the whole row
+    for r in np.nonzero((sims >= kth[:, None]).sum(axis=1) > take)[0]:
+        idx[r] = np.lexsort((ids[r], -sims[r]))[:take]
+    return np.take_along_axis(ids, idx, axis=1), np.take_along_axis(sims, idx, axis=1)
+
+
+def _group_pair_top_k(k: int, tile_rows: int):
+    def score(frame: pd.DataFrame) -> pd.DataFrame:
+        q = frame[frame["side"] == 0]
+        s = frame[frame["side"] == 1]
+        empty = pd.DataFrame({"query_id": [], "vec_id": [], "similarity": []}).astype(
+            {"query_id": "int64", "vec_id": "int64", "similarity": "float64"}
+        )
+        if q.empty or s.empty:
+            return empty
+        q_ids = q["id"].to_numpy(np.int64)
+        s_ids = s["id"].to_numpy(np.int64)
+        qv = np.stack(q["vec"].to_numpy()).astype(np.float32)
+        sv = np.stack(s["vec"].to_numpy()).astype(np.float32)
+        q_norm = q["norm"].to_numpy(np.float64)
+        s_norm = s["norm"].to_numpy(np.float64)
+        parts = []
+        for a in range(0, len(q_ids), tile_rows):
+            qt = qv[a : a + tile_rows].astype(np.float64)
+            qid = q_ids[a : a + tile_rows]
+            best_ids = np.empty((len(qid), 0), np.int64)
+            best_sims = np.empty((len(qid), 0), np.float64)
+            for b in range(0, len(s_ids), tile_rows):
+                st = sv[b : b + tile_rows].astype(np.float64)
+                sid = s_ids[b : b + tile_rows]
+                sims = (qt @ st.T) / np.outer(q_norm[a : a + tile_rows], s_norm[b : b + tile_rows])
+                sims[qid[:, None] == sid[None, :]] = -np.inf
+                cand_ids = np.concatenate([best_ids, np.broadcast_to(sid, sims.shape)], axis=1)
+                cand_sims = np.concatenate([best_sims, sims], axis=1)
+                best_ids, best_sims = _top_k(cand_sims, cand_ids, k)
+            keep = np.isfinite(best_sims)
+            parts.append(
+                pd.DataFrame(
+                    {
+                        "query_id": np.broadcast_to(qid[:, None], best_ids.shape)[keep],
+                        "vec_id": best_ids[keep],
+                        "similarity": best_sims[keep],
+                    }
+                )
+            )
+        return pd.concat(parts, ignore_index=True) if parts else empty
 
     return score
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int = 5, id_col: str = "vec_id", vec_col: str = "embedding", block_rows: int = BLOCK_ROWS
+    vectors: DataFrame,
+    k: int = 5,
+    id_col: str = "vec_id",
+    vec_col: str = "embedding",
+    group_rows: int = GROUP_ROWS,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """For every valid vector, the ``k`` most cosine-similar other vectors (ranked 1..k,
     ties by id ascending)."""
     valid = _valid_vectors(vectors, id_col, vec_col)
     n = valid.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    keyed = valid.withColumn("blk", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    packed = keyed.groupBy("blk").agg(F.collect_list(F.struct("id", "vec")).alias("rows"))
-    queries = packed.select(F.col("blk").alias("qb"), F.col("rows").alias("q_rows"))
-    stored = packed.select(F.col("rows").alias("s_rows"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("qb"))
-    pairs = queries.join(stored, "qb").select("q_rows", "s_rows").repartition(blocks * blocks)
-    winners = pairs.mapInPandas(_block_top_k(k), "query_id long, vec_id long, similarity double")
+    parallelism = vectors.sparkSession.sparkContext.defaultParallelism
+    # enough groups to bound task memory; at least sqrt(cores) of them while groups stay
+    # larger than one tile, so a small store still spreads over the cores
+    groups = max(math.ceil(n / group_rows), min(math.isqrt(parallelism), math.ceil(n / tile_rows)), 1)
+    grid = F.sequence(F.lit(0), F.lit(groups - 1))
+    keyed = valid.withColumn("g", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int"))
+    query_tasks = F.transform(grid, lambda j: F.col("g") * groups + j)
+    stored_tasks = F.transform(grid, lambda i: i * groups + F.col("g"))
+    as_query = keyed.select(F.explode(query_tasks).alias("task"), F.lit(0).alias("side"), "id", "vec", "norm")
+    as_stored = keyed.select(F.explode(stored_tasks).alias("task"), F.lit(1).alias("side"), "id", "vec", "norm")
+    pairs = as_query.unionByName(as_stored).repartition(groups * groups, "task")
+    winners = pairs.groupBy("task").applyInPandas(
+        _group_pair_top_k(k, tile_rows), "query_id long, vec_id long, similarity double"
+    )
     w = Window.partitionBy("query_id").orderBy(F.desc("similarity"), F.asc("vec_id"))
     ranked = winners.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", "similarity")

@@ -23,9 +23,12 @@ def test_nearest_neighbours_exact(spark, data_root):
         path = os.path.join(data_root, name, "embeddings.parquet")
         pdf = pd.read_parquet(path)
         want = _brute_force(pdf)
-        got = sorted(tuple(x) for x in r.nearest_neighbours(spark.read.parquet(path), block_rows=64).collect())
-        assert [g[:3] for g in got] == [w[:3] for w in want]
-        assert all(abs(g[3] - w[3]) < 1e-9 for g, w in zip(got, want))
+        # small groups and tiles: many group pairs per query and several tiles per task
+        for group_rows, tile_rows in ((64, 16), (10_000, 2_048)):
+            vectors = spark.read.parquet(path)
+            got = sorted(tuple(x) for x in r.nearest_neighbours(vectors, group_rows=group_rows, tile_rows=tile_rows).collect())
+            assert [g[:3] for g in got] == [w[:3] for w in want]
+            assert all(abs(g[3] - w[3]) < 1e-9 for g, w in zip(got, want))
 
 
 def test_embeddings_are_unit_vectors(spark, sf001):
