@@ -68,7 +68,7 @@ def rank_desc(
 
 
 def neighbours(
-    df: DataFrame, part: str, ts: str, prev: str, nxt: str, bucket: str = "day"
+    df: DataFrame, part: str, ts: str, prev: str, nxt: str, bucket: str = "hour"
 ) -> DataFrame:
     """Previous and next ``ts`` within ``part`` (NULL at the ends).
 

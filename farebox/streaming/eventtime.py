@@ -62,7 +62,8 @@ def with_arrival_watermark(
     """Add ``watermark`` = (largest event time among earlier arrivals) - delay; NULL for
     the first arrival.  ``initial_max`` carries the largest event time of earlier
     micro-batches into this one."""
-    w = running_aggregate(events, event_time, ARRIVAL_ORDER, "_w_max", how="max")
+    # minute buckets of arrival time: one task holds at most a minute of the log
+    w = running_aggregate(events, event_time, ARRIVAL_ORDER, "_w_max", how="max", bucket_unit="minute")
     if initial_max is not None:
         w = w.withColumn("_w_max", F.greatest(F.col("_w_max"), F.lit(initial_max)))
     return w.withColumn("watermark", F.col("_w_max") - F.make_dt_interval(secs=F.lit(delay_seconds))).drop(
@@ -148,7 +149,7 @@ def sessions_closed(
         F.when(F.col("_prev").isNull() | (F.col(event_time) - F.col("_prev") > gap), 1).otherwise(0),
     )
     numbered = running_aggregate(
-        starts, "_start", [event_time], "_session", how="sum", part=[key], bucket_unit="day", inclusive=True
+        starts, "_start", [event_time], "_session", how="sum", part=[key], bucket_unit="hour", inclusive=True
     ).select(F.col(key).alias("_k"), F.col(event_time).alias("_t"), "_session")
     numbered = kept.join(
         numbered, kept[key].eqNullSafe(numbered["_k"]) & (kept[event_time] == numbered["_t"])
