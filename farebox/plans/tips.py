@@ -45,6 +45,15 @@ def tip_features(yellow: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB, over ``yellow_trips``): the feature rows.
+TIP_FEATURE_TABLE_SQL = """
+SELECT CAST(passenger_count AS BIGINT) passenger_count, trip_distance, CAST(PULocationID AS VARCHAR) PULocationID,
+       CAST(DOLocationID AS VARCHAR) DOLocationID, CAST(payment_type AS VARCHAR) payment_type, fare_amount,
+       tolls_amount, tip_amount
+FROM yellow_trips WHERE fare_amount <> 0
+"""
+
+
 def store_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the stored feature table and return it."""
     configure(spark)

@@ -561,3 +561,27 @@ LONGEST_ROUTE_SESSIONS_SQL = (
     "WITH s AS (" + STREAM_ROUTE_SESSIONS_SQL + ")\n"
     "SELECT * FROM s ORDER BY num_trips DESC, window_start, PULocationID, DOLocationID LIMIT 5"
 )
+
+STREAM_PICKUP_DROPOFF_JOIN_SQL = _RIDES_DECODED_SQL + """
+, p AS (SELECT "partition" pp, "offset" po, "timestamp" pts,
+               TRY_CAST(json_extract(decode(value), '$.PULocationID') AS BIGINT) zone,
+               try_strptime(json_extract_string(decode(value), '$.tpep_pickup_datetime'), '%Y-%m-%d %H:%M:%S') pickupTime
+        FROM ride_messages
+        WHERE topic = 'pickups' AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT')
+SELECT d."partition" ride_partition, d."offset" ride_offset, pp pickup_partition, po pickup_offset,
+       zone PULocationID, pickupTime, dropoff lastDropoffTime
+FROM d JOIN p ON d.DOLocationID = p.zone
+ AND abs(epoch_us(d.ts) - epoch_us(p.pts)) <= 1200000000
+ AND abs(epoch_us(d.dropoff) - epoch_us(p.pickupTime)) < 660000000
+"""
+
+STREAM_WINDOW_COUNTS_WITH_GRACE_SQL = """
+WITH m AS (SELECT "partition", "offset", "timestamp" AS ts, decode(key) AS k, decode(value) AS v
+           FROM ride_messages WHERE topic = 'rides'),
+d AS (SELECT * FROM m WHERE json_valid(v) AND json_type(v) = 'OBJECT'),
+w AS (SELECT *, epoch_ms(CAST(floor(epoch_ms(ts) / 10000) * 10000 AS BIGINT)) AS ws,
+             max(ts) OVER (ORDER BY ts, "partition", "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm
+      FROM d)
+SELECT k AS key, ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, count(*) AS count
+FROM w WHERE NOT coalesce(ws + INTERVAL 15 SECOND <= wm, false) GROUP BY 1, 2, 3
+"""

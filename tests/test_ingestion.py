@@ -92,7 +92,7 @@ def test_delete_keeps_unknown_predicate(spark, sf001):
     assert out.filter(F.col("passenger_count").isNull()).count() > 0
 
 
-def test_union_partition_and_delete_match_reference_sql(spark, sf001, data_root):
+def test_loads_merges_and_interval_refreshes_match_reference_sql(spark, sf001, data_root):
     import os
 
     from farebox.plans import ingestion
@@ -102,6 +102,10 @@ def test_union_partition_and_delete_match_reference_sql(spark, sf001, data_root)
         (ingestion.run_union_all_services_by_name, ingestion.UNION_ALL_SERVICES_BY_NAME_SQL),
         (ingestion.run_partition_stats, ingestion.PARTITION_STATS_SQL),
         (ingestion.run_delete_matching_trips, ingestion.DELETE_MATCHING_TRIPS_SQL),
+        (ingestion.run_stage_trips_interval, ingestion.STAGE_TRIPS_INTERVAL_SQL),
+        (ingestion.run_daily_payment_report, ingestion.DAILY_PAYMENT_REPORT_SQL),
+        (ingestion.run_merge_upsert_trips, ingestion.MERGE_UPSERT_TRIPS_SQL),
+        (ingestion.run_delete_insert_by_key, ingestion.DELETE_INSERT_BY_KEY_SQL),
     ]
     for tables_dir in (sf001, os.path.join(data_root, "odd")):
         con = duck(tables_dir)

@@ -163,6 +163,8 @@ def test_stream_queries_match_reference_sql(spark, sf001, data_root):
         (r.run_longest_zone_sessions, r.LONGEST_ZONE_SESSIONS_SQL),
         (r.run_peak_zone_windows, r.PEAK_ZONE_WINDOWS_SQL),
         (r.run_peak_tip_hours, r.PEAK_TIP_HOURS_SQL),
+        (r.run_stream_pickup_dropoff_join, r.STREAM_PICKUP_DROPOFF_JOIN_SQL),
+        (r.run_stream_window_counts_with_grace, r.STREAM_WINDOW_COUNTS_WITH_GRACE_SQL),
     ]
     for tables_dir in (sf001, os.path.join(data_root, "odd")):
         con = duck(tables_dir)

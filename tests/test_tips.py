@@ -78,3 +78,12 @@ def test_python_scoring_scores_each_row_once(spark, sf001):
     out = t.run_score_partitions_python(spark, sf001)
     assert out.count() == spark.read.parquet(f"{sf001}/green_trips.parquet").count()
     assert out.filter(F.abs(F.col("predicted_duration") - F.col("trip_distance") * 5) > 1e-9).count() == 0
+
+
+def test_feature_table_matches_reference_sql(spark, sf001, data_root):
+    import os
+
+    from tests.compare import assert_same, duck
+
+    for tables_dir in (sf001, os.path.join(data_root, "odd")):
+        assert_same(t.run_tip_feature_table(spark, tables_dir), duck(tables_dir), t.TIP_FEATURE_TABLE_SQL)
