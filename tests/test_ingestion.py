@@ -111,3 +111,30 @@ def test_loads_merges_and_interval_refreshes_match_reference_sql(spark, sf001, d
         con = duck(tables_dir)
         for run, sql in cases:
             assert_same(run(spark, tables_dir), con, sql)
+
+
+def test_partition_file_stats_match_the_files_on_disk(spark):
+    import os
+
+    import pyarrow.parquet as pq
+
+    # made-up trips over three days, one day busy, plus a trip without a pickup time
+    day = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [(v, day + dt.timedelta(days=d, minutes=m)) for d, n in ((0, 40), (1, 3), (5, 1)) for m in range(n) for v in (1, 2)]
+    rows.append((2, None))
+    raw = spark.createDataFrame(rows, "VendorID int, tpep_pickup_datetime timestamp")
+    table = ing.publish_partitioned(raw, work_path(spark, "test_partition_files"), "tpep_pickup_datetime", ["VendorID"], parts=4)
+    got = {r["pickup_date"]: (r["row_count"], r["file_count"], r["mean_file_bytes"]) for r in ing.partition_file_stats(table).collect()}
+    root = os.path.dirname(table.inputFiles()[0].replace("file:", "")).rsplit("/pickup_date=", 1)[0]
+    want = {}
+    for folder in os.listdir(root):
+        if not folder.startswith("pickup_date="):
+            continue
+        value = folder.split("=", 1)[1]
+        date = None if value == "__HIVE_DEFAULT_PARTITION__" else dt.date.fromisoformat(value)
+        files = [os.path.join(root, folder, f) for f in os.listdir(os.path.join(root, folder)) if f.endswith(".parquet")]
+        files = [f for f in files if pq.ParquetFile(f).metadata.num_rows > 0]
+        n_rows = sum(pq.ParquetFile(f).metadata.num_rows for f in files)
+        want[date] = (n_rows, len(files), sum(os.path.getsize(f) for f in files) / len(files))
+    assert got == want
+    assert got[dt.date(2024, 3, 1)][0] == 80 and got[None][0] == 1
