@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,11 +64,51 @@ def run_tip_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_features(spark, tables_dir)
 
 
+def _stacked(df: DataFrame, cols: tuple[str, ...], kind: str) -> DataFrame:
+    """(input, v) pairs of the non-NULL values of ``cols``, one row per value."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("input"), F.col(c).cast(kind).alias("v")) for c in cols]))
+    return df.select(pairs.alias("_p")).select("_p.*").filter(F.col("v").isNotNull())
+
+
+def exact_medians(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """Exact continuous median (linear interpolation between the two middle values) of
+    each column, as (input, median).
+
+    Values are counted per (column, value) with a map-side pre-aggregate, so the work
+    after the shuffle grows with the distinct values, not the rows; a running count
+    over each column's sorted histogram (a sort that spills, not an in-memory map)
+    locates the middle positions.
+    """
+    hist = _stacked(df, cols, "double").groupBy("input", "v").agg(F.count("*").alias("n"))
+    w = Window.partitionBy("input").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    cum = hist.withColumn("_end", F.sum("n").over(w)).withColumn("_total", F.sum("n").over(Window.partitionBy("input")))
+    pos = (F.col("_total") - 1) * 0.5
+    located = cum.select(
+        "input", "v", (F.col("_end") - F.col("n")).alias("_start"), "_end",
+        pos.alias("_pos"), F.floor(pos).alias("_lo"), F.ceil(pos).alias("_hi"),
+    )
+
+    def holds(position: str):
+        return (F.col("_start") <= F.col(position)) & (F.col(position) < F.col("_end"))
+
+    picked = located.filter(holds("_lo") | holds("_hi")).groupBy("input").agg(
+        F.max(F.when(holds("_lo"), F.col("v"))).alias("_lo_v"),
+        F.max(F.when(holds("_hi"), F.col("v"))).alias("_hi_v"),
+        F.first("_pos").alias("_pos"), F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"),
+    )
+    median = F.when(F.col("_lo") == F.col("_hi"), F.col("_lo_v")).otherwise(
+        (F.col("_hi") - F.col("_pos")) * F.col("_lo_v") + (F.col("_pos") - F.col("_lo")) * F.col("_hi_v")
+    )
+    return picked.select("input", median.alias("median"))
+
+
 def feature_info(training: DataFrame) -> DataFrame:
     """Range, mean, median, sample deviation, category and NULL counts per feature.
 
-    One aggregate pass over the training rows computes every statistic; the wide result
-    is reshaped to one row per feature with ``stack``.
+    Three plans, each a map-side pre-aggregate: one pass for ranges, moments and NULL
+    counts; (feature, value) histograms for the category counts and the exact medians.
+    No aggregate copies the input per distinct column, and no buffer holds a column's
+    values in memory.
     """
     aggs = []
     for c in NUMERIC:
@@ -77,32 +117,51 @@ def feature_info(training: DataFrame) -> DataFrame:
             F.min(x).alias(f"{c}__min"),
             F.max(x).alias(f"{c}__max"),
             F.avg(x).alias(f"{c}__mean"),
-            F.percentile(x, 0.5).alias(f"{c}__median"),
             F.stddev_samp(x).alias(f"{c}__stddev"),
             F.count_if(x.isNull()).alias(f"{c}__nulls"),
         ]
     for c in CATEGORICAL:
-        aggs += [F.countDistinct(c).alias(f"{c}__cats"), F.count_if(F.col(c).isNull()).alias(f"{c}__nulls")]
+        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"))
     wide = training.agg(*aggs)
     rows = []
     for c in NUMERIC:
-        rows.append(
-            f"'{c}', {c}__min, {c}__max, {c}__mean, {c}__median, {c}__stddev, CAST(NULL AS BIGINT), {c}__nulls"
-        )
+        rows.append(f"'{c}', {c}__min, {c}__max, {c}__mean, {c}__stddev, {c}__nulls")
     for c in CATEGORICAL:
-        rows.append(
-            f"'{c}', CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), "
-            f"CAST(NULL AS DOUBLE), {c}__cats, {c}__nulls"
-        )
-    stacked = wide.selectExpr(
-        f"stack({len(rows)}, {', '.join(rows)}) as (input, min, max, mean, median, stddev, category_count, null_count)"
+        rows.append(f"'{c}', CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), {c}__nulls")
+    moments = wide.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) as (input, min, max, mean, stddev, null_count)")
+    categories = (
+        _stacked(training, CATEGORICAL, "string").groupBy("input", "v").agg(F.count("*").alias("_n"))
+        .groupBy("input").agg(F.count("*").alias("category_count"))
     )
-    return stacked.select(
+    categories = moments.select("input").filter(F.col("input").isin(*CATEGORICAL)).join(categories, "input", "left")
+    categories = categories.select("input", F.coalesce("category_count", F.lit(0)).alias("category_count"))
+    out = moments.join(exact_medians(training, NUMERIC), "input", "left").join(categories, "input", "left")
+    return out.select(
         "input", "min", "max", "mean", "median", "stddev",
         F.col("category_count").cast("long"), F.col("null_count").cast("long"),
     )
 
 
+# Reference SQL (DuckDB, over ``yellow_trips``): the statistics over the training rows.
+TIP_FEATURE_INFO_SQL = (
+    "WITH f AS (SELECT passenger_count, trip_distance, CAST(PULocationID AS VARCHAR) PULocationID, "
+    "CAST(DOLocationID AS VARCHAR) DOLocationID, CAST(payment_type AS VARCHAR) payment_type, fare_amount, "
+    "tolls_amount FROM yellow_trips WHERE fare_amount <> 0 AND tip_amount IS NOT NULL)\n"
+    + "\nUNION ALL\n".join(
+        [
+            f"SELECT '{c}' input, min({c})::DOUBLE min, max({c})::DOUBLE max, avg({c}) mean, "
+            f"quantile_cont({c}, 0.5) median, stddev_samp({c}) stddev, NULL::BIGINT category_count, "
+            f"count(*) FILTER (WHERE {c} IS NULL) null_count FROM f"
+            for c in NUMERIC
+        ]
+        + [
+            f"SELECT '{c}', NULL, NULL, NULL, NULL, NULL, count(DISTINCT {c}), count(*) FILTER (WHERE {c} IS NULL) FROM f"
+            for c in CATEGORICAL
+        ]
+    )
+)
+
+
 def run_tip_feature_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_info(store_features(spark, tables_dir).filter(F.col(LABEL).isNotNull()))
 

@@ -52,17 +52,21 @@ def test_model_matches_least_squares_and_reported_weights(spark, sf001):
     assert np.allclose(again["predicted_tip_amount"], pred["predicted_tip_amount"], rtol=1e-9)
 
 
-def test_feature_info_matches_sql(spark, sf001):
-    con = duck(sf001)
-    rows = []
-    for c in t.NUMERIC:
-        rows.append(f"SELECT '{c}', min({c})::DOUBLE, max({c})::DOUBLE, avg({c}), quantile_cont({c}, 0.5), stddev_samp({c}), NULL::BIGINT, count(*) FILTER (WHERE {c} IS NULL) FROM f")
-    for c in t.CATEGORICAL:
-        rows.append(f"SELECT '{c}', NULL, NULL, NULL, NULL, NULL, count(DISTINCT {c}), count(*) FILTER (WHERE {c} IS NULL) FROM f")
-    sql = ("WITH f AS (SELECT passenger_count, trip_distance, CAST(PULocationID AS VARCHAR) PULocationID, CAST(DOLocationID AS VARCHAR) DOLocationID, "
-           "CAST(payment_type AS VARCHAR) payment_type, fare_amount, tolls_amount FROM yellow_trips WHERE fare_amount <> 0 AND tip_amount IS NOT NULL) "
-           + " UNION ALL ".join(rows))
-    assert_same(t.run_tip_feature_info(spark, sf001), con, sql)
+def test_feature_info_matches_sql(spark, sf001, data_root):
+    import os
+
+    for tables_dir in (sf001, os.path.join(data_root, "odd")):
+        assert_same(t.run_tip_feature_info(spark, tables_dir), duck(tables_dir), t.TIP_FEATURE_INFO_SQL)
+
+
+def test_exact_medians_interpolate_and_skip_nulls(spark):
+    df = spark.createDataFrame(
+        [(1.0, None), (2.0, 5.0), (2.0, None), (10.0, 7.0), (None, 9.0)], "a double, b double"
+    )
+    got = {r["input"]: r["median"] for r in t.exact_medians(df, ("a", "b")).collect()}
+    assert got == {"a": 2.0, "b": 7.0}
+    even = spark.createDataFrame([(1.0,), (4.0,)], "a double")
+    assert t.exact_medians(even, ("a",)).first()["median"] == 2.5
 
 
 def test_tuning_marks_one_optimal(spark, sf001):
