@@ -293,3 +293,16 @@ def brand_prices(pages: DataFrame) -> DataFrame:
 
 def run_product_brand_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return brand_prices(tables.load(spark, tables_dir, "product_pages"))
+
+
+# Reference SQL (DuckDB, over ``product_pages``): products of all bodies, each id once.
+PRODUCT_BRAND_PRICES_SQL = """
+WITH r AS (SELECT unnest(CAST(json_extract(body, '$.products') AS JSON[])) p FROM product_pages),
+kept AS (SELECT TRY_CAST(json_extract(p, '$.id') AS BIGINT) id,
+                CASE WHEN json_exists(p, '$.brand') THEN json_extract_string(p, '$.brand') ELSE 'N/A' END brand,
+                TRY_CAST(json_extract(p, '$.price') AS DOUBLE) price
+         FROM r WHERE json_type(p) = 'OBJECT'),
+once AS (SELECT * FROM kept WHERE id IS NOT NULL
+         QUALIFY row_number() OVER (PARTITION BY id ORDER BY brand NULLS FIRST, price NULLS FIRST) = 1)
+SELECT brand, round(avg(price), 2) avg_price FROM once GROUP BY brand
+"""

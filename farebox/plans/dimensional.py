@@ -538,3 +538,23 @@ SELECT coalesce(pickup_zone, 'Unknown Zone') AS pickup_zone,
 FROM fact
 GROUP BY ALL
 """
+
+TRIP_QUALITY_REPORT_SQL = _FACT_CTE + """
+, mart AS (SELECT coalesce(pickup_zone, 'Unknown Zone') pickup_zone, date_trunc('month', pickup_datetime) revenue_month,
+                  service_type FROM fact GROUP BY ALL),
+checks AS (
+  SELECT 'trip_id_not_null' check_name, count(*) FILTER (WHERE trip_id IS NULL) violations FROM fact
+  UNION ALL SELECT 'trip_id_unique', count(*) FROM (SELECT trip_id FROM fact WHERE trip_id IS NOT NULL
+                                                  GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL SELECT 'pickup_location_relationship', count(*) FROM fact f WHERE pickup_location_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM taxi_zones z WHERE z.locationid = f.pickup_location_id)
+  UNION ALL SELECT 'dropoff_location_relationship', count(*) FROM fact f WHERE dropoff_location_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM taxi_zones z WHERE z.locationid = f.dropoff_location_id)
+  UNION ALL SELECT 'service_type_accepted', count(*) FILTER (WHERE service_type NOT IN ('Green', 'Yellow')) FROM fact
+  UNION ALL SELECT 'payment_type_accepted', count(*) FILTER (WHERE payment_type NOT BETWEEN 0 AND 6) FROM fact
+  UNION ALL SELECT 'total_amount_not_null', count(*) FILTER (WHERE total_amount IS NULL) FROM fact
+  UNION ALL SELECT 'mart_key_unique', count(*) FROM (SELECT pickup_zone, revenue_month, service_type FROM mart
+                                                   GROUP BY ALL HAVING count(*) > 1)
+)
+SELECT check_name, violations, violations = 0 passed FROM checks
+"""

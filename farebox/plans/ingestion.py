@@ -242,7 +242,9 @@ def csv_to_parquet_lake(raw: DataFrame, service: str, lake_dir: str) -> None:
     """Write a service's rows partitioned by service, year and month of their file.
 
     Dynamic partition overwrite replaces only the partitions being written, so a re-run
-    of one service leaves the others alone.
+    of one service leaves the others alone.  There is no shuffle before the write: a
+    scan split lies inside one monthly file, so each task writes the month it read, and
+    a large month is written by as many tasks as it has splits.
     """
     pattern = r"_(\d{4})-(\d{2})\.csv"
     out = raw.select(
@@ -251,7 +253,7 @@ def csv_to_parquet_lake(raw: DataFrame, service: str, lake_dir: str) -> None:
         F.regexp_extract("source_file", pattern, 1).cast("int").alias("year"),
         F.regexp_extract("source_file", pattern, 2).cast("int").alias("month"),
     )
-    out.repartition("year", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "service", "year", "month"
     ).parquet(lake_dir)
 
@@ -263,6 +265,15 @@ def run_csv_to_parquet_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(lake)
 
 
+# Reference SQL (DuckDB, over ``yellow_trips``): the lake rows, year and month from the file name.
+CSV_TO_PARQUET_LAKE_SQL = r"""
+SELECT * EXCLUDE (source_file), 'yellow' service,
+       TRY_CAST(regexp_extract(source_file, '_(\d{4})-(\d{2})\.csv', 1) AS INT) "year",
+       TRY_CAST(regexp_extract(source_file, '_(\d{4})-(\d{2})\.csv', 2) AS INT) "month"
+FROM yellow_trips
+"""
+
+
 def publish_partitioned(raw: DataFrame, table_dir: str, ts: str, cluster_by: Sequence[str], parts: int | None = None) -> DataFrame:
     """Replace a table partitioned by the UTC date of ``ts`` and clustered (sorted) by
     ``cluster_by`` within each date.
@@ -285,6 +296,12 @@ def run_warehouse_partitioned_trips(spark: SparkSession, tables_dir: str) -> Dat
     return publish_partitioned(spark.table("yellow_tripdata_ext"), work_path(spark, "warehouse", "yellow_tripdata_partitioned"), "tpep_pickup_datetime", ["VendorID"])
 
 
+# Reference SQL: every yellow row with its UTC pickup date.
+WAREHOUSE_PARTITIONED_TRIPS_SQL = """
+SELECT *, CAST(timezone('UTC', tpep_pickup_datetime) AS DATE) pickup_date FROM yellow_trips
+"""
+
+
 def partition_stats(table: DataFrame) -> DataFrame:
     """Rows per date partition, largest first."""
     return (

@@ -404,3 +404,9 @@ def run_score_partitions_python(spark: SparkSession, tables_dir: str) -> DataFra
         "VendorID", "lpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance"
     )
     return score_batches(green, duration_from_distance, "predicted_duration")
+
+
+SCORE_PARTITIONS_PYTHON_SQL = """
+SELECT VendorID, lpep_pickup_datetime, PULocationID, DOLocationID, trip_distance, trip_distance * 5 predicted_duration
+FROM green_trips
+"""

@@ -112,6 +112,7 @@ def test_book_reports_match_reference_sql(spark, sf001, data_root):
         (catalog.run_book_value_counts, catalog.BOOK_VALUE_COUNTS_SQL),
         (catalog.run_books_per_year, catalog.BOOKS_PER_YEAR_SQL),
         (catalog.run_book_catalog_totals, catalog.BOOK_CATALOG_TOTALS_SQL),
+        (catalog.run_product_brand_prices, catalog.PRODUCT_BRAND_PRICES_SQL),
     ]
     for tables_dir in (sf001, os.path.join(data_root, "odd")):
         con = duck(tables_dir)

@@ -21,6 +21,7 @@ MODEL_SQL = [
     (d.run_fact_trips, d.FACT_TRIPS_SQL),
     (d.run_dim_vendors, d.DIM_VENDORS_SQL),
     (d.run_orphan_location_ids, d.ORPHAN_LOCATION_IDS_SQL),
+    (d.run_trip_quality_report, d.TRIP_QUALITY_REPORT_SQL),
 ]
 
 

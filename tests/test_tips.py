@@ -91,3 +91,10 @@ def test_feature_table_matches_reference_sql(spark, sf001, data_root):
 
     for tables_dir in (sf001, os.path.join(data_root, "odd")):
         assert_same(t.run_tip_feature_table(spark, tables_dir), duck(tables_dir), t.TIP_FEATURE_TABLE_SQL)
+
+
+def test_python_scoring_matches_reference_sql(spark, sf001, data_root):
+    import os
+
+    for tables_dir in (sf001, os.path.join(data_root, "odd")):
+        assert_same(t.run_score_partitions_python(spark, tables_dir), duck(tables_dir), t.SCORE_PARTITIONS_PYTHON_SQL)
