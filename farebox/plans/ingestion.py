@@ -193,7 +193,20 @@ def ingest_trip_months(
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
-    return out.withColumn("extracted_at", F.lit(extracted_at).cast("timestamp"))
+    out = out.withColumn("extracted_at", F.lit(extracted_at).cast("timestamp"))
+    known = [c for c in INGESTED_COLUMN_ORDER if c in out.columns]
+    return out.select(*known, *[c for c in out.columns if c not in known])
+
+
+# Column order of the ingestion table: both services' time columns together, then the
+# shared measures, green-only fields in their place, provenance last.
+INGESTED_COLUMN_ORDER = (
+    "vendor_id", "tpep_pickup_datetime", "tpep_dropoff_datetime", "lpep_pickup_datetime", "lpep_dropoff_datetime",
+    "passenger_count", "trip_distance", "ratecode_id", "store_and_fwd_flag", "pu_location_id", "do_location_id",
+    "payment_type", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "ehail_fee",
+    "improvement_surcharge", "total_amount", "trip_type", "congestion_surcharge", "source_file", "taxi_type",
+    "extracted_at",
+)
 
 
 def run_ingest_trip_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,6 +221,25 @@ def run_ingest_trip_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+# Reference SQL (DuckDB): the 2024 files of both services, snake_cased and stamped.
+_INGEST_MONTHS_SQL = r"""
+SELECT VendorID vendor_id, {yt} tpep_pickup_datetime, {yd} tpep_dropoff_datetime, {gt} lpep_pickup_datetime,
+       {gd} lpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID ratecode_id, store_and_fwd_flag,
+       PULocationID pu_location_id, DOLocationID do_location_id, payment_type, fare_amount, extra, mta_tax,
+       tip_amount, tolls_amount, {ehail} ehail_fee, improvement_surcharge, total_amount, {trip_type} trip_type,
+       congestion_surcharge, source_file, '{service}' taxi_type, TIMESTAMPTZ '2025-01-01 00:00:00+00' extracted_at
+FROM {service}_trips WHERE regexp_full_match(source_file, '{service}_tripdata_2024-(0[1-9]|1[0-2])\.csv\.gz')
+"""
+
+INGEST_TRIP_MONTHS_SQL = _INGEST_MONTHS_SQL.format(
+    service="yellow", yt="tpep_pickup_datetime", yd="tpep_dropoff_datetime", gt="NULL::TIMESTAMPTZ",
+    gd="NULL::TIMESTAMPTZ", ehail="NULL::DOUBLE", trip_type="NULL::INT",
+) + "UNION ALL" + _INGEST_MONTHS_SQL.format(
+    service="green", yt="NULL::TIMESTAMPTZ", yd="NULL::TIMESTAMPTZ", gt="lpep_pickup_datetime",
+    gd="lpep_dropoff_datetime", ehail="ehail_fee", trip_type="trip_type",
+)
+
+
 def union_all_services_by_name(yellow: DataFrame, green: DataFrame) -> DataFrame:
     """Yellow and green rows as one table: columns matched by name, absent ones NULL."""
     merged = yellow.withColumn("service", F.lit("yellow")).unionByName(

@@ -108,6 +108,7 @@ def test_loads_merges_and_interval_refreshes_match_reference_sql(spark, sf001, d
         (ingestion.run_delete_insert_by_key, ingestion.DELETE_INSERT_BY_KEY_SQL),
         (ingestion.run_csv_to_parquet_lake, ingestion.CSV_TO_PARQUET_LAKE_SQL),
         (ingestion.run_warehouse_partitioned_trips, ingestion.WAREHOUSE_PARTITIONED_TRIPS_SQL),
+        (ingestion.run_ingest_trip_months, ingestion.INGEST_TRIP_MONTHS_SQL),
     ]
     for tables_dir in (sf001, os.path.join(data_root, "odd")):
         con = duck(tables_dir)
