@@ -25,7 +25,7 @@ MAX_BITS = 2
 HASH_SEED = 42
 
 #: Fingerprints in one subtree, the unit of work of a task.
-SUBTREE = 32_768
+SUBTREE = 131_072
 #: Bits by which a subtree that is too large is counted more finely.
 STEP = 12
 #: Node pairs taken down together; more wait on a stack.
