@@ -12,6 +12,7 @@ several documents share, and only suffixes that hold one at a fixed place take p
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,12 +21,15 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.text import documents, stored, words
+from farebox.llm.text import documents, words
 
 #: Words that two documents must share in a row.
 WINDOW = 13
 #: Words of the short sequences of the first pass.
-GRAM = 4
+GRAM = 5
+#: Suffixes that leave a task at once.
+ROWS = 100_000
+SUFFIX_COLUMNS = ["suffix", "doc_id", "row", "start", "stop"]
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,74 +53,130 @@ def window_marks(found: list[bytes]) -> np.ndarray:
 
 
 def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The marks of each document, once.
+
+    ``known``: another document of the same batch has the mark.  Only the first of these goes
+    where the mark's other owners go; ``place`` spreads the rest.
+    """
     for batch in batches:
         own = [np.unique(window_marks(words(t))) for t in batch["text"]]
-        yield pd.DataFrame({"mark": np.concatenate([np.zeros(0, np.int64), *own]), "doc_id": np.repeat(batch["doc_id"].to_numpy(), [len(x) for x in own])})
+        doc_id = np.repeat(batch["doc_id"].to_numpy(np.int64), [len(x) for x in own])
+        mark = np.concatenate([np.zeros(0, np.int64), *own])
+        order = np.lexsort((doc_id, mark))
+        mark, doc_id = mark[order], doc_id[order]
+        known, first = _several(mark, doc_id)
+        yield pd.DataFrame({"mark": mark, "doc_id": doc_id, "known": known, "place": np.where(known & ~first, doc_id, mark)})
+
+
+def _several(mark: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of sorted rows: whether the row's mark has several documents, and whether it is the mark's first row."""
+    first = np.ones(len(mark), bool)
+    first[1:] = mark[1:] != mark[:-1]
+    starts = np.flatnonzero(first)
+    if not len(starts):
+        return first.copy(), first
+    apart = np.minimum.reduceat(doc_id, starts) != np.maximum.reduceat(doc_id, starts)
+    return apart[np.cumsum(first) - 1], first
+
+
+def _shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """From marks in order: those that several documents have."""
+    rest = None
+    for batch in batches:
+        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        open_from = int(np.searchsorted(batch["mark"].to_numpy(), batch["mark"].iloc[-1])) if len(batch) else 0
+        rest, batch = batch.iloc[open_from:], batch.iloc[:open_from]
+        yield _owners(batch)
+    if rest is not None:
+        yield _owners(rest)
+
+
+def _owners(rows: pd.DataFrame) -> pd.DataFrame:
+    several, _ = _several(rows["mark"].to_numpy(), rows["doc_id"].to_numpy())
+    return rows.loc[several | rows["known"].to_numpy(), ["doc_id", "mark"]]
 
 
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The suffixes, cut to WINDOW words, that may repeat.
+    """The suffixes, cut to WINDOW words, that may repeat: at the words from ``start`` to before ``stop``.
 
-    One that a smaller document of the same batch has is settled here: it comes out without its
-    words.  So a passage that very many documents share leaves each task once.
+    Those that a smaller document has for certain are settled here and come out without their
+    words: all of an exact copy, and those that a document of the same batch has.  So a
+    passage that very many documents share leaves each task once.
     """
     for batch in batches:
         batch = batch.sort_values("doc_id")
         first: dict[bytes, int] = {}
-        ids, rows, starts, texts = [], [], [], []
-        for doc_id, row, text, marks in zip(batch["doc_id"].tolist(), batch["row"].tolist(), batch["text"], batch["marks"], strict=True):
-            if marks is None or not len(marks):
+        rows: list[tuple] = []
+        for doc_id, text, marks, copies in zip(batch["doc_id"].tolist(), batch["text"], batch["marks"], batch["copies"], strict=True):
+            if marks is None:
+                continue
+            found, row = words(text), row_number(text)
+            n = len(found) - WINDOW + 1
+            if hashlib.md5((text or "").encode()).hexdigest() in copies:
+                rows += [(None, doc_id, row, 0, n)] * (n > 0)
                 continue
-            found = words(text)
             for i in np.flatnonzero(np.isin(window_marks(found), marks)).tolist():
                 suffix = b" ".join(found[i : i + WINDOW])
-                ids.append(doc_id)
-                rows.append(row)
-                starts.append(i)
-                texts.append(None if first.setdefault(suffix, doc_id) < doc_id else suffix)
-        yield pd.DataFrame({"suffix": texts, "doc_id": ids, "row": rows, "start": starts})
+                if first.setdefault(suffix, doc_id) == doc_id:
+                    rows.append((suffix, doc_id, row, i, i + 1))
+                elif rows and rows[-1][:3] == (None, doc_id, row) and rows[-1][4] == i:
+                    rows[-1] = (None, doc_id, row, rows[-1][3], i + 1)
+                else:
+                    rows.append((None, doc_id, row, i, i + 1))
+            if len(rows) >= ROWS:
+                yield pd.DataFrame(rows, columns=SUFFIX_COLUMNS)
+                rows = []
+        yield pd.DataFrame(rows, columns=SUFFIX_COLUMNS)
+
+
+def row_number(text: str | None) -> int:
+    """Tells rows apart that have the same id."""
+    return zlib.crc32((text or "").encode()) - 2**31
 
 
 def _deep_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From suffixes in order: those below a node of depth WINDOW whose smallest document is another one."""
+    """From suffixes in order: those below a node of depth WINDOW whose smallest document is another one, and the settled."""
     node, least = None, None
     for batch in batches:
         later = np.zeros(len(batch), bool)
         for k, (suffix, doc_id) in enumerate(zip(batch["suffix"], batch["doc_id"].tolist(), strict=True)):
-            if suffix != node:
+            if suffix is not None and suffix != node:
                 node, least = suffix, doc_id
-            later[k] = doc_id > least
-        yield batch.loc[later, ["doc_id", "row", "start"]]
+            later[k] = suffix is None or doc_id > least
+        yield batch.loc[later, SUFFIX_COLUMNS[1:]]
 
 
 def repeats(docs: DataFrame) -> DataFrame:
-    """(doc_id, row, starts) of documents with windows that a smaller document has; ``docs``: doc_id, row, text."""
-    marks = stored(docs.where("doc_id is not null").select("doc_id", "text").mapInPandas(_marks, "mark long, doc_id long"), "marks")
-    shared = marks.groupBy("mark").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("mark")
-    # collect_set: at most the document's own marks
-    own = marks.join(shared, "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
-    suffixes = stored(
-        docs.join(own, "doc_id").select("doc_id", "row", "text", "marks").mapInPandas(_suffixes, "suffix binary, doc_id long, row int, start int"),
-        "suffixes",
-    )
-    ordered = suffixes.where("suffix is not null").repartition("suffix").sortWithinPartitions("suffix", "doc_id")
-    later = ordered.mapInPandas(_deep_nodes, "doc_id long, row int, start int")
-    settled = suffixes.where("suffix is null").select("doc_id", "row", "start")
-    return later.union(settled).groupBy("doc_id", "row").agg(F.collect_list("start").alias("starts"))
-
-
-def _cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
+    """(id, found) of documents with windows that a smaller one has: a list of (row, start, stop); ``docs``: doc_id, text."""
+    with_id = docs.where("doc_id is not null")
+    marks = with_id.mapInPandas(_marks, "mark long, doc_id long, known boolean, place long")
+    shared = marks.repartition("place").sortWithinPartitions("mark", "doc_id").mapInPandas(_shared, "doc_id long, mark long")
+    texts = with_id.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_hash"))
+    least = texts.groupBy("text_hash").agg(F.min("doc_id").alias("least"))
+    copies = texts.join(least, "text_hash").where("doc_id > least")
+    none = F.lit(None)
+    flags = shared.select("doc_id", "mark", none.cast("string").alias("text_hash")).union(copies.select("doc_id", none.cast("long"), "text_hash"))
+    # at most a document's own marks and texts
+    flags = flags.groupBy("doc_id").agg(F.collect_set("mark").alias("marks"), F.collect_set("text_hash").alias("copies"))
+    suffixes = docs.join(flags, "doc_id", "left").mapInPandas(_suffixes, "suffix binary, doc_id long, row int, start int, stop int")
+    place = F.when(F.col("suffix").isNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("suffix"))
+    later = suffixes.repartition(place).sortWithinPartitions("suffix", "doc_id").mapInPandas(_deep_nodes, "doc_id long, row int, start int, stop int")
+    return later.groupBy("doc_id").agg(F.collect_list(F.struct("row", "start", "stop")).alias("found"))
+
+
+def _cut(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
     made = []
-    for text, own in zip(texts, starts, strict=True):
-        found = words(text)
-        if own is None or not len(own):
-            made.append((len(found), 0, text))
+    for text, spans in zip(texts, repeated, strict=True):
+        n, row = len(words(text)), row_number(text)
+        own = [x for x in spans if x["row"] == row] if spans is not None else []
+        if not own:
+            made.append((n, 0, text))
             continue
-        edges = np.zeros(len(found) + 1, np.int64)
-        np.add.at(edges, own, 1)
-        np.add.at(edges, np.asarray(own) + WINDOW, -1)
+        edges = np.zeros(n + 1, np.int64)
+        np.add.at(edges, [x["start"] for x in own], 1)
+        np.add.at(edges, [x["stop"] - 1 + WINDOW for x in own], -1)
         gone = np.cumsum(edges[:-1]) > 0
-        made.append((len(found), int(gone.sum()), _without(text, gone)))
+        made.append((n, int(gone.sum()), _without(text, gone)))
     return pd.DataFrame(made, columns=["n_words", "n_removed", "text"])
 
 
@@ -146,12 +206,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shorter texts stay as they are, and so do rows without an id.  Rows that repeat an id
     are never compared with each other.  All columns of ``docs`` stay; ``into`` must be a new name.
     """
-    row = F.hash(F.col(text_col))
-    found = repeats(docs.select(F.col(id_col).cast("long").alias("doc_id"), row.alias("row"), F.col(text_col).alias("text")))
-    found = found.select(F.struct("doc_id", "row").alias("_repeat_key"), F.col("starts").alias("_repeat_starts"))
-    joined = docs.join(found, F.struct(F.col(id_col).cast("long").alias("doc_id"), row.alias("row")) == F.col("_repeat_key"), "left")
+    own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    found = repeats(own).select(F.col("doc_id").alias("_repeats_id"), F.col("found").alias("_repeats"))
+    joined = docs.join(found, F.col(id_col).cast("long") == F.col("_repeats_id"), "left")
     cut = F.pandas_udf(_cut, "n_words long, n_removed long, text string")
-    return joined.withColumn(into, cut(F.col(text_col), F.col("_repeat_starts"))).drop("_repeat_key", "_repeat_starts")
+    return joined.withColumn(into, cut(F.col(text_col), F.col("_repeats"))).drop("_repeats_id", "_repeats")
 
 
 def words_digest(texts: pd.Series) -> pd.Series:
