@@ -27,7 +27,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Tokens packed together; bounds a task's memory, and groups end in at most a few short sequences.
 GROUP_TOKENS = 1 << 22
 #: Words whose ids a Python worker remembers.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 2_000_000
+#: Marks that a word may end in; strings with a meaning of their own end in others.
+MARKS = b".,;:!?%$#&*'\"()"
 #: Lengths tried as the middle one of three, and rounds of the least-squares solution.
 MIDDLES = 24
 ROUNDS = 60
@@ -41,33 +43,46 @@ def encoder(path: str):
     """A function from a text to its ids (unsigned 32-bit, little-endian bytes) under a ``tokenizers`` file.
 
     If the tokenizer drops white space, no token spans two words, and each worker encodes a
-    word once and remembers it.
+    word once and remembers it.  If it also ignores case and splits off marks, so do the words.
     """
     if path not in _tokenizers:
         from tokenizers import Tokenizer
 
         model = Tokenizer.from_file(path)
         plain = lambda text: model.encode(text, add_special_tokens=False).ids
-        _tokenizers[path] = model, plain("a b\nc") == plain("a") + plain("b") + plain("c"), {}
-    model, by_word, known = _tokenizers[path]
+        by_word = plain("a b\nc") == plain("a") + plain("b") + plain("c")
+        _tokenizers[path] = model, by_word, plain("Ab1.,") == plain("ab1") + plain(".,"), {}
+    model, by_word, by_stem, known = _tokenizers[path]
+
+    def parts(word: bytes) -> tuple[bytes, bytes]:
+        stem = word.rstrip(MARKS).lower()
+        return (stem, word[len(stem) :]) if by_stem and stem[-1:].isalnum() else (word, b"")
+
+    def learn(new: list[bytes]) -> None:
+        made = model.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(made.ids, dtype="<u4").tobytes()
+        ends = np.searchsorted(np.array(made.word_ids, dtype=np.int64), np.arange(len(new)), side="right")
+        start = 0
+        for word, end in zip(new, (4 * ends).tolist(), strict=True):
+            known[word] = ids[start:end]
+            start = end
 
     def whole(text: str | None) -> bytes:
         return np.array(model.encode(text or "", add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def joined(text: str | None) -> bytes:
         found = words(text)
-        new = list({w for w in found if w not in known})
+        new = set(found).difference(known)
         if new:
-            if len(known) + len(new) > KNOWN_WORDS:
+            if len(known) + 2 * len(new) > KNOWN_WORDS:
                 known.clear()
-                new = list(set(found))
-            made = model.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(made.ids, dtype="<u4")
-            ends = np.searchsorted(np.array(made.word_ids, dtype=np.int64), np.arange(len(new)), side="right")
-            start = 0
-            for word, end in zip(new, ends.tolist(), strict=True):
-                known[word] = ids[start:end].tobytes()
-                start = end
+                new = set(found)
+            split = {w: parts(w) for w in new}
+            if unseen := {x for pair in split.values() for x in pair if x}.difference(known):
+                learn(list(unseen))
+            known[b""] = b""
+            for word, (stem, marks) in split.items():
+                known[word] = known[stem] + known[marks]
         return b"".join(map(known.__getitem__, found))
 
     return joined if by_word else whole
