@@ -27,6 +27,8 @@ from farebox.llm.text import documents, words
 WINDOW = 13
 #: Words of the short sequences of the first pass.
 GRAM = 5
+#: Leading words of a suffix that are written out; 128 bits stand for the words below them.
+PREFIX = 2
 #: Suffixes that leave a task at once.
 ROWS = 100_000
 SUFFIX_COLUMNS = ["suffix", "doc_id", "row", "start", "stop"]
@@ -116,7 +118,7 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows += [(None, doc_id, row, 0, n)] * (n > 0)
                 continue
             for i in np.flatnonzero(np.isin(window_marks(found), marks)).tolist():
-                suffix = b" ".join(found[i : i + WINDOW])
+                suffix = b" ".join(found[i : i + PREFIX]) + b" " + xxhash.xxh3_128_digest(b" ".join(found[i + PREFIX : i + WINDOW]))
                 if first.setdefault(suffix, doc_id) == doc_id:
                     rows.append((suffix, doc_id, row, i, i + 1))
                 elif rows and rows[-1][:3] == (None, doc_id, row) and rows[-1][4] == i:
