@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -79,14 +80,27 @@ def concat_labels(cols: Iterable[str | Column], sep: str) -> Column:
     return F.concat_ws(sep, *[F.coalesce(_col(c), F.lit("")) for c in cols])
 
 
+def _base_label(number: str | None) -> str | None:
+    digits = (number or "")[1:]
+    if not digits.isascii() or not digits.isdigit():
+        return None
+    n = 0
+    for start in range(0, len(digits), 4000):  # int() reads no more at once
+        part = digits[start : start + 4000]
+        n = n * 10 ** len(part) + int(part)
+    return f"{'s' if n % 7 == 0 else 'a' if n % 3 == 0 else 'e'}/{n:03x}"
+
+
 def base_code(c: str | Column) -> Column:
     """Short label of a dispatch base number such as 'B00021'.
 
     The characters after the first are read as a decimal number ``n``; the label is
     's/' when 7 divides ``n``, else 'a/' when 3 does, else 'e/', followed by ``n`` in
-    lower-case hex padded to three digits.  Anything but digits gives NULL.
+    lower-case hex padded to three digits.  Anything but digits gives NULL.  Numbers may
+    have any length, which no SQL type holds, so apply it to distinct bases.
     """
-    digits = F.substring(_col(c), 2, 1 << 30)
-    n = F.when(digits.rlike("^[0-9]{1,18}$"), digits.cast("long"))
-    prefix = F.when(n % 7 == 0, F.lit("s/")).when(n % 3 == 0, F.lit("a/")).otherwise(F.lit("e/"))
-    return F.when(n.isNotNull(), F.concat(prefix, F.format_string("%03x", n)))
+
+    def labels(numbers: pd.Series) -> pd.Series:
+        return pd.Series([_base_label(n) for n in numbers], dtype=object)
+
+    return F.pandas_udf(labels, "string")(_col(c))

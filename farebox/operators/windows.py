@@ -70,7 +70,7 @@ def rank_desc(
 def neighbours(
     df: DataFrame, part: str, ts: str, prev: str, nxt: str, bucket: str = "hour"
 ) -> DataFrame:
-    """Previous and next ``ts`` within ``part`` (NULL at the ends).
+    """Previous and next ``ts`` within ``part`` (NULL at the ends and for rows without a time).
 
     Rows are windowed per (part, time bucket); the first row of a bucket takes its
     predecessor from the latest time of the part's previous non-empty bucket, the last
@@ -96,11 +96,11 @@ def neighbours(
         F.lead(ts).over(w).alias("_n"),
     )
     # NULL parts form one group, as in SQL windows.
-    out = within.join(bounds, within[part].eqNullSafe(bounds[part]) & (within["_bucket"] == bounds["_bucket"]))
+    out = within.join(bounds, within[part].eqNullSafe(bounds[part]) & within["_bucket"].eqNullSafe(bounds["_bucket"]))
     return out.select(
         *[within[c] for c in df.columns],
-        F.coalesce(F.col("_p"), F.col("_prev_hi")).alias(prev),
-        F.coalesce(F.col("_n"), F.col("_next_lo")).alias(nxt),
+        F.when(within[ts].isNotNull(), F.coalesce(F.col("_p"), F.col("_prev_hi"))).alias(prev),
+        F.when(within[ts].isNotNull(), F.coalesce(F.col("_n"), F.col("_next_lo"))).alias(nxt),
     )
 
 

@@ -5,8 +5,8 @@ stored table.  ``build_trip_marts`` stores the dimensions, the incremental fact
 mart under a run folder and runs the declared checks.
 
 Scale notes: staging is a pushed-down scan + projection; the dedup is a partial/final hash
-aggregate (no per-key sort, so a hot key does not serialise one task); the lookups are
-checked broadcasts; the mart is one more partial/final aggregate over the fact.
+aggregate (no per-key sort, so a hot key does not serialise one task); Spark broadcasts
+the lookups by their size; the mart is one more partial/final aggregate over the fact.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from farebox.functions.expressions import MONEY, duration_minutes, map_codes, su
 from farebox.operators import quality, storage
 from farebox.operators.contract import enforce_contract
 from farebox.operators.dedup import first_per_key
-from farebox.operators.lookup import broadcast_if_small
 from farebox.operators.merge import merge_upsert, rows_after_max
 from farebox.session import work_path
 from farebox.sources import tables
@@ -138,7 +137,7 @@ def clean_trips(unioned: DataFrame, payment_types: DataFrame) -> DataFrame:
     order = [c for c in CLEAN_COLUMNS if c not in TRIP_KEY and c not in ("trip_id", "payment_type_description")]
     order.remove("dropoff_datetime")
     deduped = first_per_key(unioned, TRIP_KEY, ["dropoff_datetime", *order])
-    labels = broadcast_if_small(
+    labels = (
         payment_types.select(
             F.col("payment_type").alias("_pt"), F.col("description").alias("_desc")
         )
@@ -200,7 +199,7 @@ FACT_CONTRACT = StructType(
 def fact_trips(cleaned: DataFrame, zones_dim: DataFrame) -> DataFrame:
     """Cleaned trips with pickup and drop-off borough/zone (NULL when unmatched) and the
     trip duration in minute boundaries crossed."""
-    z = broadcast_if_small(zones_dim.select("location_id", "borough", "zone"))
+    z = zones_dim.select("location_id", "borough", "zone")
     pu = z.select(
         F.col("location_id").alias("_pu_id"),
         F.col("borough").alias("pickup_borough"),
@@ -254,8 +253,8 @@ def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     ).agg(
         *sums,
         F.count("trip_id").alias("total_monthly_trips"),
-        F.avg("passenger_count").cast("double").alias("avg_monthly_passenger_count"),
-        F.avg("trip_distance").cast("double").alias("avg_monthly_trip_distance"),
+        F.avg(F.col("passenger_count").cast("double")).alias("avg_monthly_passenger_count"),
+        F.avg(F.col("trip_distance").cast("double")).alias("avg_monthly_trip_distance"),
     )
 
 
@@ -342,7 +341,7 @@ def build_trip_marts(
     """Build every model in dependency order into ``target_dir`` and test it.
 
     Staging and intermediate models are published as temporary views; dimensions and the
-    mart are replaced; the fact is loaded incrementally under its column contract.
+    mart and the report of the declared tests are replaced; the fact is loaded incrementally under its column contract.
     Returns ``(mart, check_report)``.  A second run without new raw trips leaves every
     stored table unchanged (the fact takes no rows; the rest rebuild identically).
     """
@@ -361,7 +360,7 @@ def build_trip_marts(
     )
     storage.replace(dim_vendors(fact_df), f"{target_dir}/dim_vendors")
     mart = storage.replace(monthly_zone_revenue(fact_df), f"{target_dir}/fct_monthly_zone_revenue")
-    report = quality.quality_report(spark, fact_df, fact_checks(fact_df, zones_dim, mart))
+    report = storage.replace(quality.quality_report(spark, fact_df, fact_checks(fact_df, zones_dim, mart)), f"{target_dir}/check_report")
     if fail_on_violation:
         quality.enforce(report)
     return mart, report

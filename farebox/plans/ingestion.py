@@ -15,15 +15,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from farebox.functions.expressions import MONEY, row_fingerprint
 from farebox.operators import quality, storage
 from farebox.operators.dedup import first_per_key
-from farebox.operators.lookup import broadcast_if_small
 from farebox.operators.merge import delete_insert, delete_where, merge_insert_only, merge_upsert, refresh_interval
 from farebox.session import configure, work_path
 from farebox.sources import tables
+from farebox.sources.files import path_exists
 
 # Fingerprint fields per service: vendor (or base), both times, both zones, then fare and
 # distance for the metered services.
@@ -45,15 +45,14 @@ def month_from_trigger(trigger: dt.date) -> str:
     return trigger.strftime("%Y-%m")
 
 
-def months_between(first: str, last: str) -> list[str]:
-    """Months ``first``..``last`` (``YYYY-MM``), both included, ascending."""
-    y, m = map(int, first.split("-"))
-    ly, lm = map(int, last.split("-"))
-    out = []
-    while (y, m) <= (ly, lm):
-        out.append(f"{y:04d}-{m:02d}")
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
+def month_number(day: dt.date) -> int:
+    """Months since year 0, so that consecutive months have consecutive numbers."""
+    return 12 * day.year + day.month - 1
+
+
+def month_names(first: int, last: int) -> list[str]:
+    """``YYYY-MM`` of the month numbers ``first`` to ``last``, both included."""
+    return [f"{n // 12:04d}-{n % 12 + 1:02d}" for n in range(first, last + 1)]
 
 
 def read_month(raw: DataFrame, service: str, month: str) -> DataFrame:
@@ -76,19 +75,16 @@ def load_month(spark: SparkSession, raw: DataFrame, service: str, month: str, ta
 
     The month is staged (emptied and refilled), fingerprinted, merged insert-only on
     ``unique_row_id`` (repeats inside the file are all kept on first load) and the
-    staging table is dropped.  Returns the target after the load.
+    staging table is dropped.  The target is partitioned by file month, and a load only adds
+    files to its own month.  Returns the target after the load.
     """
     staging_dir = f"{staging_root}/{service}_{month.replace('-', '_')}_staging"
     staged = storage.replace(fingerprint_rows(read_month(raw, service, month), service), staging_dir)
-    if storage.exists(spark, target_dir):
-        target = storage.read(spark, target_dir)
-        fresh = merge_insert_only(target, staged, "unique_row_id")
-        merged = target.unionByName(fresh)
-    else:
-        merged = staged
-    out = storage.replace(merged, target_dir)
+    stored = spark.read.schema(StructType([*staged.schema, StructField("file_month", StringType())]))
+    fresh = merge_insert_only(stored.parquet(target_dir), staged, "unique_row_id") if path_exists(spark, target_dir) else staged
+    fresh.withColumn("file_month", F.lit(month)).write.mode("append").partitionBy("file_month").parquet(target_dir)
     drop_table(spark, staging_dir)
-    return out
+    return stored.parquet(target_dir).drop("file_month")
 
 
 def drop_table(spark: SparkSession, table_dir: str) -> None:
@@ -101,7 +97,8 @@ def drop_table(spark: SparkSession, table_dir: str) -> None:
 def backfill(spark: SparkSession, raw: DataFrame, service: str, first: str, last: str, target_dir: str) -> DataFrame:
     """Load months ``first``..``last`` in ascending order; re-running adds nothing."""
     out = None
-    for month in months_between(first, last):
+    numbers = [month_number(dt.date.fromisoformat(f"{month}-01")) for month in (first, last)]
+    for month in month_names(*numbers):
         out = load_month(spark, raw, service, month, target_dir, f"{target_dir}_staging")
     return out
 
@@ -178,7 +175,7 @@ def ingest_trip_months(
     """Rows of every service-month file from the month of ``start`` to that of ``end``,
     merged by name (absent columns NULL), snake_cased and tagged with the service and
     the extraction time.  Missing files are skipped; no file at all is an error."""
-    months = months_between(start.strftime("%Y-%m"), end.strftime("%Y-%m"))
+    months = month_names(month_number(start), month_number(end))
     frames = []
     for service in services:
         raw = tables.load(spark, tables_dir, SERVICE_TABLES[service])
@@ -315,8 +312,8 @@ def publish_partitioned(raw: DataFrame, table_dir: str, ts: str, cluster_by: Seq
     data on the clustering keys as well as whole date folders.
     """
     out = raw.withColumn("pickup_date", F.to_date(ts))
-    n = parts or raw.sparkSession.sparkContext.defaultParallelism
-    out = out.repartitionByRange(n, "pickup_date", *cluster_by)
+    keys = ["pickup_date", *cluster_by, ts]  # the time splits a busy day of one key
+    out = out.repartitionByRange(parts, *keys) if parts else out.repartitionByRange(*keys)
     return storage.replace(out, table_dir, partition_by=["pickup_date"], sort_within=cluster_by)
 
 
@@ -487,7 +484,7 @@ def stage_interval(yellow: DataFrame, green: DataFrame, payment_names: DataFrame
         )
 
     trips = pick(yellow, "tpep", "yellow").unionByName(pick(green, "lpep", "green"))
-    names = broadcast_if_small(payment_names.select(F.col("payment_type_id").alias("_pid"), "payment_type_name"))
+    names = payment_names.select(F.col("payment_type_id").alias("_pid"), "payment_type_name")
     labelled = trips.join(names, trips["payment_type"] == names["_pid"], "left").select(
         *INTERVAL_KEY, "taxi_type", F.coalesce(F.col("payment_type_name"), F.lit("unmapped_id")).alias("payment_type_name")
     )
@@ -507,8 +504,8 @@ MARCH = (dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 4, 1
 
 
 def refresh_staged(spark: SparkSession, tables_dir: str, target_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Delete ``[start, end)`` from the staged table and insert its recomputed rows, then
-    run the table's checks (failing on violations)."""
+    """Delete ``[start, end)`` from the staged table and insert its recomputed rows.  The
+    table's checks run first: on a violation the job fails and the stored table stays."""
     fresh = stage_interval(
         tables.yellow(spark, tables_dir), tables.green(spark, tables_dir), tables.payment_names(spark, tables_dir), start, end
     )
@@ -516,9 +513,9 @@ def refresh_staged(spark: SparkSession, tables_dir: str, target_dir: str, start:
         merged = refresh_interval(storage.read(spark, target_dir), fresh, "pickup_datetime", start, end)
     else:
         merged = fresh
-    out = storage.replace(merged, target_dir)
-    quality.enforce(quality.quality_report(spark, out, interval_checks(out)))
-    return out
+    checked = storage.replace(merged, f"{target_dir}_candidate")
+    quality.enforce(quality.quality_report(spark, checked, interval_checks(checked)))
+    return storage.replace(checked, target_dir)
 
 
 def run_stage_trips_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -559,7 +556,7 @@ def daily_payment_report(staged: DataFrame) -> DataFrame:
     ).agg(
         F.count("*").alias("trip_count"),
         F.sum("fare_amount").cast(DecimalType(28, 3)).alias("total_fare"),
-        F.avg("fare_amount").cast("double").alias("avg_fare"),
+        F.avg(F.col("fare_amount").cast("double")).alias("avg_fare"),
     )
 
 

@@ -2,8 +2,8 @@
 zone lookups and top-k questions.
 
 Every report aggregates before it joins a lookup where the semantics allow (the zone
-lookup then meets one row per zone instead of one per trip), uses checked broadcasts
-for lookups and ``TakeOrderedAndProject`` for top-k.  Date filters are written as
+lookup then meets one row per zone instead of one per trip), leaves broadcasts
+of lookups to Spark and uses ``TakeOrderedAndProject`` for top-k.  Date filters are written as
 timestamp ranges on the stored column so they reach the Parquet scan.
 """
 
@@ -15,20 +15,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.expressions import base_code, concat_labels, duration_seconds, round_half_up
-from farebox.operators.lookup import broadcast_if_small
+from farebox.operators import storage
 from farebox.operators.windows import neighbours, rank_desc, top_k
+from farebox.session import work_path
 from farebox.sources import tables
 
 
 def _day_range(col: str, first: dt.date, last: dt.date):
-    """``first <= date(col) <= last`` as a pushable timestamp range."""
-    lo = dt.datetime.combine(first, dt.time())
-    hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
+    """``first <= UTC date(col) <= last`` as a pushable timestamp range."""
+    lo = dt.datetime.combine(first, dt.time(tzinfo=dt.timezone.utc))
+    hi = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(tzinfo=dt.timezone.utc))
     return (F.col(col) >= F.lit(lo)) & (F.col(col) < F.lit(hi))
 
 
 def _zone_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return broadcast_if_small(tables.zones(spark, tables_dir))
+    return tables.zones(spark, tables_dir)
 
 
 # --- yellow profiles ---------------------------------------------------------------------
@@ -149,13 +150,13 @@ def run_running_and_moving_daily_revenue(spark: SparkSession, tables_dir: str) -
 
 
 def source_freshness(yellow: DataFrame, now: dt.datetime, warn_hours: int = 24, error_hours: int = 48) -> DataFrame:
-    """Age of the newest pickup against ``now``: 'pass', 'warn' (> 24 h) or 'error' (> 48 h)."""
+    """Age of the newest pickup against ``now``: 'pass', 'warn' (> 24 h) or 'error' (> 48 h, or no pickup at all)."""
     latest = yellow.agg(F.max("tpep_pickup_datetime").alias("max_loaded_at"))
     age = (F.lit(now).cast("timestamp").cast("long") - F.unix_timestamp("max_loaded_at")).cast("long")
     return latest.select(
         "max_loaded_at",
         age.alias("age_seconds"),
-        F.when(age > error_hours * 3600, "error").when(age > warn_hours * 3600, "warn").otherwise("pass").alias(
+        F.when(age.isNull() | (age > error_hours * 3600), "error").when(age > warn_hours * 3600, "warn").otherwise("pass").alias(
             "status"
         ),
     )
@@ -210,7 +211,7 @@ def run_approx_distinct_pickup_zones(spark: SparkSession, tables_dir: str) -> Da
 
 def trip_route_labels(yellow: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips with 'borough / zone' labels for pickup and drop-off; unmatched IDs drop out."""
-    z = broadcast_if_small(zones.select("locationid", concat_labels(["borough", "zone"], " / ").alias("label")))
+    z = zones.select("locationid", concat_labels(["borough", "zone"], " / ").alias("label"))
     pu = z.select(F.col("locationid").alias("_pu"), F.col("label").alias("pickup_loc"))
     do = z.select(F.col("locationid").alias("_do"), F.col("label").alias("dropoff_loc"))
     out = yellow.join(pu, yellow["PULocationID"] == pu["_pu"]).join(do, yellow["DOLocationID"] == do["_do"])
@@ -240,7 +241,7 @@ def trips_with_unknown_zones(yellow: DataFrame, zones: DataFrame) -> DataFrame:
     ids = zones.select("locationid")
     if ids.filter(F.col("locationid").isNull()).limit(1).count():
         return yellow.select("tpep_pickup_datetime", "PULocationID", "DOLocationID", "total_amount").limit(0)
-    known = broadcast_if_small(ids.distinct())
+    known = ids.distinct()
     pu = known.select(F.col("locationid").alias("_pu"))
     do = known.select(F.col("locationid").alias("_do"))
     out = yellow.join(pu, yellow["PULocationID"] == pu["_pu"], "left").join(
@@ -286,7 +287,7 @@ def run_zones_without_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rarest_pickup_zones(yellow: DataFrame, zones: DataFrame) -> DataFrame:
     """Zone names by ascending pickup count (zones without trips absent)."""
     per_id = yellow.groupBy("PULocationID").agg(F.count("*").alias("n"))
-    z = broadcast_if_small(zones.select("locationid", "zone"))
+    z = zones.select("locationid", "zone")
     named = per_id.join(z, per_id["PULocationID"] == z["locationid"])
     return (
         named.groupBy(F.col("zone").alias("Zone"))
@@ -377,7 +378,7 @@ def top_revenue_zone(green: DataFrame, zones: DataFrame, day: dt.date) -> DataFr
     """Zone name with the most revenue on ``day`` (ties: smallest name)."""
     trips = green.filter(_day_range("lpep_pickup_datetime", day, day))
     per_id = trips.groupBy("PULocationID").agg(F.sum("total_amount").alias("s"))
-    z = broadcast_if_small(zones.select("locationid", "zone"))
+    z = zones.select("locationid", "zone")
     named = per_id.join(z, per_id["PULocationID"] == z["locationid"]).groupBy("zone").agg(
         F.sum("s").alias("total_amount")
     )
@@ -397,8 +398,8 @@ def run_top_revenue_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_tip_destination(green: DataFrame, zones: DataFrame, origin: str) -> DataFrame:
     """Drop-off zone name with the largest single tip among trips from zone name ``origin``."""
-    z = broadcast_if_small(zones.select("locationid", "zone"))
-    origin_ids = broadcast_if_small(z.filter(F.col("zone") == origin).select(F.col("locationid").alias("_o")))
+    z = zones.select("locationid", "zone")
+    origin_ids = z.filter(F.col("zone") == origin).select(F.col("locationid").alias("_o"))
     trips = green.join(origin_ids, green["PULocationID"] == origin_ids["_o"], "left_semi")
     per_do = trips.groupBy("DOLocationID").agg(F.max("tip_amount").alias("m"))
     named = per_do.join(z, per_do["DOLocationID"] == z["locationid"]).groupBy("zone").agg(F.max("m").alias("max_tip"))
@@ -451,7 +452,7 @@ def compare_services_hourly(green_hourly: DataFrame, yellow_hourly: DataFrame, z
         "hour", "zone", F.col("amount").alias("yellow_amount"), F.col("number_records").alias("yellow_number_records")
     )
     joined = g.join(y, ["hour", "zone"], "full").withColumnRenamed("zone", "_zone")
-    z = broadcast_if_small(
+    z = (
         zones.select(
             F.col("locationid").alias("LocationID"),
             F.col("borough").alias("Borough"),
@@ -499,7 +500,7 @@ def run_compare_services_hourly(spark: SparkSession, tables_dir: str) -> DataFra
     ga = g.select("hour", "zone", F.col("amount").alias("green_amount"), F.col("number_records").alias("green_number_records"))
     ya = y.select("hour", "zone", F.col("amount").alias("yellow_amount"), F.col("number_records").alias("yellow_number_records"))
     stored = storage.replace(ga.join(ya, ["hour", "zone"], "full"), joined_dir).withColumnRenamed("zone", "_zone")
-    z = broadcast_if_small(
+    z = (
         zones.select(
             F.col("locationid").alias("LocationID"), F.col("borough").alias("Borough"),
             F.col("zone").alias("Zone"), "service_zone",
@@ -540,18 +541,16 @@ def duration_vs_zone_p90(fhv: DataFrame) -> DataFrame:
     """Each trip's duration beside its pickup zone's exact continuous 90th percentile.
 
     ``percentile`` keeps a value->count map per zone and merges partial maps, so a hot
-    zone (the NULL zone holds most dispatches) is pre-reduced on every task; the
-    per-zone result is then joined back (NULL zone is its own group, hence the
-    null-safe join).
+    zone (the NULL zone holds most dispatches) is pre-reduced on every task.  The per-zone
+    result is stored first: Spark then knows its size and, as it is small, sends it to the
+    trips instead of shuffling them (NULL zone is its own group, hence the null-safe join).
     """
     trips = fhv.select(
         "PUlocationID",
         duration_seconds("pickup_datetime", "dropOff_datetime").cast("long").alias("trip_duration"),
     )
     p90 = trips.groupBy("PUlocationID").agg(F.percentile("trip_duration", 0.9).alias("trip_duration_p90"))
-    p90 = p90.withColumnRenamed("PUlocationID", "_zone")
-    # The per-zone side is an aggregate: adaptive execution measures it after the shuffle
-    # and broadcasts it when small, or splits the hot (NULL-zone) partition when not.
+    p90 = storage.replace(p90.withColumnRenamed("PUlocationID", "_zone"), work_path(fhv.sparkSession, "zone_duration_p90"))
     out = trips.join(p90, trips["PUlocationID"].eqNullSafe(p90["_zone"]), "left")
     return out.select("PUlocationID", "trip_duration", "trip_duration_p90")
 
@@ -584,7 +583,7 @@ def top_routes(hv: DataFrame, zones: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent 'pickup / dropoff' zone-name pairs; pairs with a missing
     name form one NULL group.  Trips are counted per ID pair before the name lookup."""
     per_pair = hv.groupBy("PULocationID", "DOLocationID").agg(F.count("*").alias("n"))
-    z = broadcast_if_small(zones.select("locationid", "zone"))
+    z = zones.select("locationid", "zone")
     pu = z.select(F.col("locationid").alias("_pu"), F.col("zone").alias("_pz"))
     do = z.select(F.col("locationid").alias("_do"), F.col("zone").alias("_dz"))
     named = per_pair.join(pu, per_pair["PULocationID"] == pu["_pu"], "left").join(

@@ -34,7 +34,7 @@ def embed_documents(docs: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
     """One unit-length vector per document from its whole text."""
     pipeline = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=r"\W+", minTokenLength=1),
+            RegexTokenizer(inputCol="text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+", minTokenLength=1),
             HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dim),
             IDF(inputCol="_tf", outputCol="_tfidf"),
             Normalizer(inputCol="_tfidf", outputCol="_vec", p=2.0),

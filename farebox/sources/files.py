@@ -103,14 +103,10 @@ def read_months(
     default: last month).  Each service-month is taken as Parquet when present, else as
     CSV.gz; missing files are skipped; one scan per service and format; the services are
     merged by name with a ``taxi_type`` tag.  No file at all is an error."""
-    from farebox.plans.ingestion import months_between
-
-    if start is None or end is None:
-        first_of_this = dt.date.today().replace(day=1)
-        last_month = (first_of_this - dt.timedelta(days=1)).replace(day=1)
-        start = start or last_month
-        end = end or last_month
-    months = months_between(start.strftime("%Y-%m"), end.strftime("%Y-%m"))
+    from farebox.plans.ingestion import month_names, month_number
+
+    previous = month_number(dt.date.today()) - 1
+    months = month_names(*(month_number(day) if day else previous for day in (start, end)))
     frames = []
     for service in services:
         parquet, csv = [], []
@@ -128,7 +124,7 @@ def read_months(
         for p in parts:
             frames.append(p.withColumn("taxi_type", F.lit(service)))
     if not frames:
-        raise FileNotFoundError(f"no {list(services)} files from {start} to {end} under {root}")
+        raise FileNotFoundError(f"no {list(services)} files for {months} under {root}")
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

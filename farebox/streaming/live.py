@@ -306,8 +306,9 @@ def start_vendor_running_count(
     """Unbounded ride count per vendor in update mode.
 
     Each micro-batch emits only the keys whose count changed, with their new count; the
-    changes are appended to a changelog topic folder (tagged with the batch id, so a
-    replayed batch is recognisable) and upserted into the keyed table.
+    changes are written to the batch's own part of a changelog topic folder and upserted
+    into the keyed table.  A batch that is replayed after a failure repeats both writes with
+    the same result, wherever the failure was.
     """
     from farebox.operators.merge import merge_upsert
     from farebox.streaming.rides import vendor_running_count_view
@@ -317,11 +318,9 @@ def start_vendor_running_count(
     counts = vendor_running_count_view(rides)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changes = batch.select("vendor_id", "count")
-        log = spark.read.parquet(changelog_dir) if storage.exists(spark, table_dir) else None
-        if log is not None and log.filter(F.col("batch_id") == batch_id).limit(1).count():
-            return  # replay of a committed batch
-        changes.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(changelog_dir)
+        own = f"{changelog_dir}/batch_id={batch_id}"
+        batch.select("vendor_id", "count").write.mode("overwrite").parquet(own)
+        changes = spark.read.schema(batch.select("vendor_id", "count").schema).parquet(own)
         current = storage.read(spark, table_dir) if storage.exists(spark, table_dir) else None
         merged = changes if current is None else merge_upsert(current, changes, ["vendor_id"])
         storage.write(merged, table_dir)
@@ -407,6 +406,8 @@ def dropped_by_watermark(spark: SparkSession, source_path: str, size: str = "10
     the per-message rule, with bigger batches it drops fewer rows.
     """
     configure(spark)
+    # a query reports each batch, and a batch reads at least one file
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", len(spark.read.parquet(source_path).inputFiles()) + 100)
     root = work_path(spark, "streams", "late_drops")
     rides = decode.decode_rides(
         read_parquet_stream(spark, source_path, max_files_per_trigger=files_per_batch).filter(F.col("topic") == "rides")

@@ -44,7 +44,7 @@ def test_backfill_matches_month_by_month_rule(spark, sf001):
     raw = ing.fingerprint_rows(tables.yellow(spark, sf001), "yellow")
     rows = raw.select("filename", "unique_row_id").collect()
     seen, expected = set(), 0
-    for month in ing.months_between("2024-01", "2024-06"):
+    for month in [f"2024-{m:02d}" for m in range(1, 7)]:
         ids = [r[1] for r in rows if r[0] == ing.month_file("yellow", month)]
         expected += sum(1 for i in ids if i not in seen)
         seen.update(ids)
@@ -141,3 +141,20 @@ def test_partition_file_stats_match_the_files_on_disk(spark):
         want[date] = (n_rows, len(files), sum(os.path.getsize(f) for f in files) / len(files))
     assert got == want
     assert got[dt.date(2024, 3, 1)][0] == 80 and got[None][0] == 1
+
+
+def test_month_names_cross_years():
+    assert ing.month_names(ing.month_number(dt.date(2023, 11, 30)), ing.month_number(dt.date(2024, 2, 1))) == ["2023-11", "2023-12", "2024-01", "2024-02"]
+
+
+def test_monthly_load_leaves_files_of_other_months(spark, sf0001):
+    from farebox.session import work_path
+
+    target = work_path(spark, "test_months")
+    raw = tables.yellow(spark, sf0001)
+    ing.load_month(spark, raw, "yellow", "2024-01", target, f"{target}_staging")
+    before = set(spark.read.parquet(target).inputFiles())
+    ing.load_month(spark, raw, "yellow", "2024-02", target, f"{target}_staging")
+    ing.load_month(spark, raw, "yellow", "2024-01", target, f"{target}_staging")
+    after = set(spark.read.parquet(target).inputFiles())
+    assert before < after and all("2024-02" in f for f in after - before)

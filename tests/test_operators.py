@@ -113,3 +113,18 @@ def test_scalar_expressions(spark):
     ).first()
     assert (r["m"], r["s"], r["unknown"], r["kept"]) == (1, 2, None, "3")
     assert r["k1"] != r["k2"] and r["f1"] == r["f2"] and r["r"] == 0.13
+
+
+def test_neighbours_keep_rows_without_a_time(spark):
+    rows = spark.createDataFrame([("a", dt.datetime(2024, 1, 1, 5)), ("a", None), (None, None)], "k string, t timestamp")
+    got = neighbours(rows, "k", "t", "before", "after").collect()
+    assert len(got) == 3 and all(r["before"] is None and r["after"] is None for r in got)
+
+
+def test_base_code_of_any_length(spark):
+    big = 7 * 10**24
+    given = ["B00021", "B00021\n", f"B{big}", "B" + "3" * 5000, "B", "", None, "B\u0663"]
+    rows = spark.createDataFrame([(x,) for x in given], "b string").select("b", X.base_code("b").alias("label")).collect()
+    labels = {r["b"]: r["label"] for r in rows}
+    assert labels["B00021"] == "s/015" and labels[f"B{big}"] == f"s/{big:x}" and labels["B" + "3" * 5000][:2] == "a/"
+    assert [labels[x] for x in given if x is None or not x[1:].isascii() or not x[1:].isdigit()] == [None] * 5

@@ -1,3 +1,6 @@
+import datetime as dt
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +79,21 @@ def test_base_code_labels_match_reference_sql(spark, sf001, data_root):
 
     for tables_dir in (sf001, os.path.join(data_root, "odd")):
         assert_same(reports.run_base_code_labels(spark, tables_dir), duck(tables_dir), reports.BASE_CODE_LABELS_SQL)
+
+
+def test_days_are_utc_wherever_the_driver_is(spark, monkeypatch):
+    day = dt.date(2024, 3, 5)
+    times = [(dt.datetime(2024, 3, 5, h, tzinfo=dt.timezone.utc),) for h in (0, 12, 23)] + [(dt.datetime(2024, 3, 6, 2, tzinfo=dt.timezone.utc),)]
+    trips = spark.createDataFrame(times, "pickup_datetime timestamp")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert r.trips_on_date(trips, day).first()["trip_count"] == 3
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_freshness_of_an_empty_source_is_an_error(spark):
+    empty = spark.createDataFrame([], "tpep_pickup_datetime timestamp")
+    assert r.source_freshness(empty, r.FRESHNESS_NOW).first()["status"] == "error"

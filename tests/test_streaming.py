@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.sources import tables
@@ -220,3 +221,23 @@ def test_route_sessions_on_dropoff_time_match_brute_force(spark):
     want = _brute_route_sessions(events)
     assert got == want
     assert (base, base + dt.timedelta(minutes=14), 1, 2, 4) in got
+
+
+def test_running_count_resumes_after_a_failure_between_its_writes(spark, monkeypatch):
+    from farebox.operators import storage
+    from farebox.session import work_path
+    from farebox.streaming import live
+
+    root = work_path(spark, "test_running_count_failure")
+    _msgs(spark, "rides_csv", ["100, 2024-10-01 00:00:00, 2024-10-01 00:10:00, 1, 1.5, 1, 12.5"]).write.parquet(f"{root}/input")
+    start = lambda: live.run_to_end(live.start_vendor_running_count(spark, f"{root}/input", f"{root}/table", f"{root}/log", f"{root}/cp"))
+
+    def fail(*args, **kwargs):
+        raise OSError("the table can't be written")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception):
+        patched.setattr(storage, "write", fail)
+        start()
+    start()
+    assert [tuple(r) for r in storage.read(spark, f"{root}/table").collect()] == [(100, 1)]
+    assert spark.read.parquet(f"{root}/log").count() == 1
