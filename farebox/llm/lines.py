@@ -19,16 +19,16 @@ BLANK = r"^[ \t\x0b\f\r]*$"
 
 
 def repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
-    """(doc, gone): the numbers of the lines to delete, among the lines that aren't blank; ``docs``: doc, text."""
-    full = F.filter(F.split("text", "\n"), lambda x: ~x.rlike(BLANK))
-    hashed = docs.select("doc", F.transform(full, lambda x: F.xxhash64(x)).alias("lines")).where(F.size("lines") >= run)
+    """(doc, gone): the numbers of the lines to delete, from 0; ``docs``: doc, text."""
+    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), F.when(~x.rlike(BLANK), F.xxhash64(x)).alias("hash")))
+    hashed = docs.select("doc", F.filter(lines, lambda x: x["hash"].isNotNull()).alias("full")).where(F.size("full") >= run)
 
     def window(i: Column) -> Column:
-        own = F.slice("lines", i + 1, run)
-        return F.struct(i.alias("start"), F.array_min(own).alias("fingerprint"), own.alias("lines"))
+        own = F.slice("full", i + 1, run)
+        return F.struct(i.alias("start"), F.array_min(own["hash"]).alias("fingerprint"), own["hash"].alias("lines"), own["at"].alias("at"))
 
     windows = stored(
-        hashed.select("doc", F.explode(F.transform(F.sequence(F.lit(0), F.size("lines") - run), window)).alias("w")).select("doc", "w.*"),
+        hashed.select("doc", F.explode(F.transform(F.sequence(F.lit(0), F.size("full") - run), window)).alias("w")).select("doc", "w.*"),
         "line_windows",
     )
     place = F.struct("doc", "start")
@@ -38,7 +38,7 @@ def repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
     # the lines on both sides of it decide: of equal windows around it, the first one stays
     first = matched.groupBy("lines").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     later = matched.join(first, "lines").where(place > F.col("first"))
-    gone = later.select("doc", F.explode(F.sequence("start", F.col("start") + run - 1)).alias("line"))
+    gone = later.select("doc", F.explode("at").alias("line"))
     return gone.groupBy("doc").agg(F.collect_set("line").alias("gone"))
 
 
@@ -55,18 +55,17 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = repeated_lines(docs.select(doc.alias("doc"), F.col(text_col).alias("text")), run)
     found = found.select(F.col("doc").alias("_lines_doc"), F.col("gone").alias("_lines_gone"))
     joined = docs.join(found, doc.eqNullSafe(F.col("_lines_doc")), "left")
-    lines = F.split(text_col, "\n")
-    every = F.sequence(F.lit(0), F.size(lines) - 1)
-    full = F.filter(every, lambda i: ~F.get(lines, i).rlike(BLANK))  # where the lines that aren't blank are
-    gone = F.transform("_lines_gone", lambda k: F.get(full, k))
-    left = F.array_join(F.transform(F.array_except(every, gone), lambda i: F.get(lines, i)), "\n")
+    joined = joined.withColumn("_lines", F.split(text_col, "\n"))  # a column, so that each text is split once
+    lines = F.col("_lines")
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_lines_gone"))
+    left = F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
     changed = F.col("_lines_gone").isNotNull()
     result = F.struct(
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
         F.when(changed, F.size("_lines_gone")).otherwise(0).alias("n_removed"),
         F.when(changed, left).otherwise(F.col(text_col)).alias("text"),
     )
-    return joined.withColumn(into, result).drop("_lines_doc", "_lines_gone")
+    return joined.withColumn(into, result).drop("_lines_doc", "_lines_gone", "_lines")
 
 
 def run_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
