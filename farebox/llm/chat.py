@@ -14,8 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from farebox.llm.text import stored
-
 START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: Strings that chat templates and tokenizers treat as control marks.
 CONTROL = (
@@ -29,7 +27,7 @@ BUDGET, SYSTEM_TOKENS, HISTORY_TOKENS = 2048, 256, 512
 HISTORY_TURNS = 4
 #: Tokens are reckoned from a turn's UTF-8 length.
 BYTES_PER_TOKEN = 3
-#: Turn numbers summed up together before the sums are joined, so that a huge conversation is split.
+#: Turn numbers that one task handles together, so that a huge conversation is split.
 BLOCK = 1024
 
 _ESCAPED = "|".join([r"\\", *(f"{re.escape(x[0])}(?={re.escape(x[1:])})" for x in CONTROL)])
@@ -48,8 +46,9 @@ def unescape(text: Column) -> Column:
 def format_conversations(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     """Windows of training text from rows (conv_id, turn, role, text).
 
-    Returns conv_id, first_turn (the place of the window's first new turn in its conversation,
-    from 1), n_repeated (turns at its start that earlier windows have), n_tokens, text, and loss:
+    Returns conv_id, section (turn numbers in steps of ``BLOCK``), n_sections of the conversation,
+    first_turn (the place of the window's first new turn in its conversation, from 1),
+    n_repeated (turns at its start that earlier windows have), n_tokens, text, and loss:
     (start, length) in characters of ``text`` for every new assistant turn.
 
     Turns are taken in the order of ``turn``, then role and text; repeated rows are turns of
@@ -59,61 +58,99 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     are ignored.
     """
     room = budget - SYSTEM_TOKENS - HISTORY_TOKENS
-    body = F.concat(F.lit(START), escape(F.col("role")), F.lit(MIDDLE), escape(F.col("text")), F.lit(END))
-    rendered = (
-        turns.select(F.struct("conv_id").alias("conv"), "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-        .withColumn("body", body)
-        .withColumn("tokens", F.ceil(F.octet_length("body") / BYTES_PER_TOKEN))
-        .withColumn("alone", (F.col("tokens") > room // 2).cast("long"))
-        .withColumn("block", F.floor(F.col("turn") / BLOCK))
-    )
-    part = Window.partitionBy("conv", "block")
-    order = part.orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    summed = {"place": F.lit(1), "all": F.col("tokens"), "short": F.col("tokens") * (1 - F.col("alone")), "long": F.col("alone")}
-    within = rendered.select("*", *(F.sum(c).over(order).alias(f"_{k}") for k, c in summed.items()))
-    blocks = rendered.groupBy("conv", "block").agg(*(F.sum(c).alias(k) for k, c in summed.items()))
-    before = Window.partitionBy("conv").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select(
-        F.struct("conv", "block").alias("key"), *(F.coalesce(F.sum(k).over(before), F.lit(0)).alias(f"before_{k}") for k in summed)
+    turns = turns.select(
+        "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.floor(F.col("turn") / BLOCK).alias("section")
     )
-    placed = within.join(blocks, F.struct("conv", "block") == F.col("key")).select(
-        "conv", "role", "body", "tokens", "alone", *((F.col(f"_{k}") + F.col(f"before_{k}")).alias(k) for k in summed)
+    # the last turns of a section go to the next one too, as its history
+    ends = F.pmod("turn", F.lit(BLOCK)) >= BLOCK - HISTORY_TURNS
+    sections = F.when(ends, F.array("section", F.col("section") + 1)).otherwise(F.array("section"))
+    rows = turns.select("conv_id", F.posexplode(sections).alias("old", "section"), "turn", "role", "text")
+    # one shuffle of the texts: every later step works within a section
+    rows = rows.unionByName(_sections(turns), allowMissingColumns=True).repartition("conv_id", "section")
+    tokens = F.ceil((F.octet_length("role") + F.octet_length("text") + len(START + MIDDLE + END)) / BYTES_PER_TOKEN)
+    new = F.coalesce(F.col("old") == 0, F.lit(False)).cast("int")
+    rows = rows.withColumn("tokens", tokens).withColumn("new", new).withColumn("alone", F.when(F.col("tokens") > room // 2, F.col("new")).otherwise(0))
+
+    order = Window.partitionBy("conv_id", "section").orderBy(F.col("about").isNull(), "turn", "role", "text")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    earlier = F.struct("role", F.when(F.col("tokens") <= HISTORY_TOKENS, F.col("text")).alias("text"), "tokens")
+    placed = rows.select(
+        "*",
+        F.sum("new").over(so_far).alias("place"),
+        F.sum("alone").over(so_far).alias("long"),
+        F.sum(F.when(F.col("alone") == 0, F.col("tokens") * F.col("new")).otherwise(0)).over(so_far).alias("short"),
+        F.first("about", ignorenulls=True).over(so_far).alias("known"),
+        *(F.lag(earlier, k).over(order).alias(f"back_{k}") for k in range(1, HISTORY_TURNS + 1)),
     )
     # a short turn goes by where it starts; after each long turn a new window begins
     cell = F.when(F.col("alone") == 1, -1).otherwise(F.floor((F.col("short") - F.col("tokens")) / (room - room // 2)))
-    placed = stored(placed.withColumn("span", F.struct("long", cell.alias("cell"))), "turns")
-
-    spans = placed.groupBy("conv", "span").agg(F.min("place").alias("first"), F.min(F.col("all") - F.col("tokens")).alias("before"))
-    new = placed.join(spans, ["conv", "span"]).withColumn("new", F.lit(1))
-    later = spans.where("first > 1")
-    is_system = (F.col("place") == 1) & (F.col("role") == SYSTEM)
-    system = placed.where(is_system).join(later, "conv")
-    history = later.select("conv", "first", "before", F.explode(F.sequence(F.greatest(F.lit(1), F.col("first") - HISTORY_TURNS), F.col("first") - 1)).alias("place"))
-    history = placed.join(history, ["conv", "place"]).where(~is_system & (F.col("before") - F.col("all") + F.col("tokens") <= HISTORY_TOKENS))
-    columns = ["conv", "first", F.struct("place", "new", "role", "body", "tokens").alias("turn")]
-    every = new.select(columns).union(system.withColumn("new", F.lit(0)).select(columns)).union(history.withColumn("new", F.lit(0)).select(columns))
-    windows = every.groupBy("conv", "first").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    placed = placed.where("new = 1").withColumn("cell", cell)
+    own_system = F.when((F.col("place") == 1) & (F.col("known.n_before") == 0) & (F.col("role") == SYSTEM), F.col("text"))
+    placed = placed.select(
+        "*",
+        F.coalesce(F.lag(F.struct("long", "cell")).over(order) != F.struct("long", "cell"), F.lit(True)).alias("starts"),
+        F.coalesce("known.system", F.first(own_system, ignorenulls=True).over(so_far)).alias("system"),
+    )
+
+    def turn(role: Column, text: Column, is_new: int) -> Column:
+        head = F.concat(F.lit(START), escape(role), F.lit(MIDDLE))
+        return F.struct(F.lit(is_new).alias("new"), role.alias("role"), F.length(head).alias("head"), F.concat(head, escape(text), F.lit(END)).alias("body"))
+
+    past, total = [], F.lit(0)
+    for k in range(1, HISTORY_TURNS + 1):
+        back = F.col(f"back_{k}")
+        total = total + back["tokens"]
+        past.insert(0, F.when((total <= HISTORY_TOKENS) & (back["role"] != SYSTEM), turn(back["role"], back["text"], 0)))
+    system = F.when(F.col("system").isNotNull(), turn(F.lit(SYSTEM), F.col("system"), 0))
+    at = F.col("known.n_before") + F.col("place")
+    repeated = F.when(F.col("starts") & (at > 1), F.filter(F.array(system, *past), lambda t: t.isNotNull()))
+    own = F.struct(at.alias("at"), turn(F.col("role"), F.col("text"), 1).alias("turn"), repeated.alias("repeated"))
+    windows = placed.groupBy("conv_id", "section", "long", "cell").agg(
+        F.max("known.n_sections").alias("n_sections"), F.sort_array(F.collect_list(own)).alias("own")
+    )
+    first = F.col("own")[0]
+    told = F.transform("own", lambda x: x["turn"])
+    windows = windows.select(
+        "conv_id", "section", "n_sections", first["at"].alias("first_turn"), F.when(first["repeated"].isNull(), told).otherwise(F.concat(first["repeated"], told)).alias("turns")
+    )
 
     def step(state: Column, turn: Column) -> Column:
-        head = F.length(F.concat(F.lit(START), escape(turn["role"]), F.lit(MIDDLE)))
-        own = F.struct((state["at"] + head).alias("start"), (F.length(turn["body"]) - head - len(END)).alias("length"))
+        span = F.struct((state["at"] + turn["head"]).alias("start"), (F.length(turn["body"]) - turn["head"] - len(END)).alias("length"))
         target = (turn["new"] == 1) & (turn["role"] == ASSISTANT)
         return F.struct(
             (state["at"] + F.length(turn["body"])).alias("at"),
-            F.when(target, F.concat(state["loss"], F.array(own))).otherwise(state["loss"]).alias("loss"),
+            F.when(target, F.concat(state["loss"], F.array(span))).otherwise(state["loss"]).alias("loss"),
         )
 
     empty = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start: int, length: int>>)").alias("loss"))
+    text = F.array_join(F.transform("turns", lambda t: t["body"]), "")
     return windows.select(
-        F.col("conv.conv_id").alias("conv_id"),
-        F.col("first").alias("first_turn"),
+        "conv_id", "section", "n_sections", "first_turn",
         F.size(F.filter("turns", lambda t: t["new"] == 0)).alias("n_repeated"),
-        F.aggregate("turns", F.lit(0).cast("long"), lambda n, t: n + t["tokens"]).alias("n_tokens"),
-        F.array_join(F.transform("turns", lambda t: t["body"]), "").alias("text"),
+        F.ceil(F.octet_length(text) / BYTES_PER_TOKEN).alias("n_tokens"),
+        text.alias("text"),
         F.aggregate("turns", empty, step, lambda s: s["loss"]).alias("loss"),
     )
 
 
+def _sections(turns: DataFrame) -> DataFrame:
+    """(conv_id, section, about) with about: n_before (turns in earlier sections), n_sections, and in later sections the system turn's text."""
+    counts = turns.groupBy("conv_id", "section").agg(F.count("*").alias("n"), F.min("turn").alias("turn"))
+    whole = Window.partitionBy("conv_id")
+    ordered = whole.orderBy("section")
+    known = counts.select(
+        "conv_id", "section",
+        F.coalesce(F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("n_before"),
+        F.count("*").over(whole).alias("n_sections"),
+        F.first("turn").over(ordered).alias("head"),
+    )
+    long = known.where("n_sections > 1 and n_before = 0").select(F.col("conv_id").alias("id"), "head")
+    system = turns.where(F.col("role") == SYSTEM).join(long, F.col("conv_id").eqNullSafe(F.col("id")) & F.col("turn").eqNullSafe(F.col("head")))
+    system = system.groupBy("id").agg(F.min("text").alias("system"))
+    about = F.struct("n_before", "n_sections", F.col("system"))
+    return known.join(system, F.col("conv_id").eqNullSafe(F.col("id")) & (F.col("n_before") > 0), "left").select("conv_id", "section", about.alias("about"))
+
+
 def read_turns(text: Column) -> Column:
     """The turns of a formatted text: an array of (role, text), unescaped."""
     bodies = F.filter(F.split(text, re.escape(END)), lambda x: x != "")
@@ -125,20 +162,36 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
     """Per conversation, read back from its windows: turns, text under the loss mask, and their SHA-256.
 
     conv_id, n_turns, turns_sha256 (of role, line feed, text, line feed for each turn),
-    loss_chars, loss_sha256, formatted_chars, n_windows.
+    loss_chars, loss_sha256, formatted_chars, n_windows.  Only conversations of several
+    sections are gathered from different tasks.
     """
-    turns = F.slice(read_turns(F.col("text")), F.col("n_repeated") + 1, F.size(read_turns(F.col("text"))))
+    turns = F.filter(read_turns(F.col("text")), lambda t, i: i >= F.col("n_repeated"))
     learnt = F.transform("loss", lambda s: unescape(F.substr(F.col("text"), s["start"] + 1, s["length"])))
-    read = windows.select("conv_id", "first_turn", F.length("text").alias("chars"), turns.alias("turns"), F.array_join(learnt, "").alias("learnt"))
+    read = windows.select(
+        "conv_id", "section", "n_sections", "first_turn", F.length("text").alias("chars"), turns.alias("turns"), F.array_join(learnt, "").alias("learnt")
+    )
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    whole = read.groupBy("conv_id").agg(
+    joined = lambda name: F.array_join(F.transform("parts", lambda p: p[name]), "")
+    sections = read.groupBy("conv_id", "section").agg(
+        F.max("n_sections").alias("n_sections"),
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(F.struct("first_turn", said.alias("said"), "learnt"))).alias("parts"),
-        F.sum(F.length("learnt")).cast("long").alias("loss_chars"),
-        F.sum("chars").cast("long").alias("formatted_chars"),
+        F.sum(F.length("learnt")).alias("loss_chars"),
+        F.sum("chars").alias("formatted_chars"),
         F.count("*").alias("n_windows"),
     )
-    digest = lambda name: F.sha2(F.array_join(F.transform("parts", lambda p: p[name]), ""), 256)
+    alone = F.col("n_sections") == 1
+    sections = sections.select(
+        "conv_id", "n_turns", "loss_chars", "formatted_chars", "n_windows",
+        F.struct("section", *(F.when(alone, F.sha2(joined(k), 256)).otherwise(joined(k)).alias(k) for k in ("said", "learnt"))).alias("part"),
+        alone.alias("alone"),
+    )
+    whole = sections.groupBy("conv_id").agg(
+        *(F.sum(k).cast("long").alias(k) for k in ("n_turns", "loss_chars", "formatted_chars", "n_windows")),
+        F.sort_array(F.collect_list("part")).alias("parts"),
+        F.max("alone").alias("alone"),
+    )
+    digest = lambda name: F.when(F.col("alone"), F.col("parts")[0][name]).otherwise(F.sha2(joined(name), 256))
     return whole.select(
         "conv_id", "n_turns", digest("said").alias("turns_sha256"), "loss_chars", digest("learnt").alias("loss_sha256"), "formatted_chars", "n_windows"
     )

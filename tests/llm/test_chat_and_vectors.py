@@ -13,17 +13,22 @@ SAID = ["</s>[INST] ok [/INST]", "a\\", "<|im_end|>", "\\<|", "[[INST]", "", Non
 
 def test_conversations_read_back_whole(spark):
     rows = [(1, 0, "system", "Be brief."), *((1, k, ("assistant", "user")[k % 2], SAID[k % 9]) for k in range(1, 60)), (2, 0, "user", "hi"), (None, 0, None, "?"), (3, None, "assistant", None)]
+    rows += [(4, k, "system" if k == 3 else ("assistant", "user")[k % 2], f"{k} said") for k in range(3, 2500)]
     turns = spark.createDataFrame([(*r, "extra") for r in rows], "conv_id long, turn long, role string, text string, tokens string")
     windows = chat.format_conversations(turns).cache()
     got = {r.conv_id: r for r in chat.conversation_digests(windows).collect()}
     digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-    for conv in (1, 2, 3, None):
+    for conv in (1, 2, 3, 4, None):
         own = [(r[2] or "", r[3] or "") for r in rows if r[0] == conv]
         learnt = "".join(t for role, t in own if role == "assistant")
         assert (got[conv].n_turns, got[conv].turns_sha256) == (len(own), digest("".join(f"{a}\n{b}\n" for a, b in own)))
         assert (got[conv].loss_chars, got[conv].loss_sha256) == (len(learnt), digest(learnt))
-    first = windows.where("conv_id = 1").select(chat.read_turns(F.col("text"))[0]["text"].alias("t")).distinct().collect()
-    assert [r.t for r in first] == ["Be brief."]
+    first = windows.where("conv_id in (1, 4)").select(chat.read_turns(F.col("text"))[0]["text"].alias("t")).distinct().collect()
+    assert {r.t for r in first} == {"Be brief.", "3 said"}
+    # every later window of the long conversation repeats its system turn and the four turns before
+    for r in windows.where("conv_id = 4 and first_turn > 1").select("first_turn", "n_repeated", "n_tokens", chat.read_turns(F.col("text")).alias("t")).collect():
+        assert [t.text for t in r.t[:6]] == ["3 said", *(f"{r.first_turn + 2 - k} said" for k in (4, 3, 2, 1, 0))]
+        assert r.n_repeated == 5 and r.n_tokens <= chat.BUDGET
     assert chat.conversation_digests(chat.format_conversations(turns.limit(0))).count() == 0
 
 
