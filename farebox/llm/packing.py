@@ -30,6 +30,8 @@ GROUP_TOKENS = 1 << 22
 KNOWN_WORDS = 2_000_000
 #: Marks that a word may end in; strings with a meaning of their own end in others.
 MARKS = b".,;:!?%$#&*'\"()"
+#: Stands between new words while they are encoded in one go.
+BETWEEN = b" | "
 #: Lengths tried as the middle one of three, and rounds of the least-squares solution.
 MIDDLES = 24
 ROUNDS = 60
@@ -53,12 +55,19 @@ def encoder(path: str):
         by_word = plain("a b\nc") == plain("a") + plain("b") + plain("c")
         _tokenizers[path] = model, by_word, plain("Ab1.,") == plain("ab1") + plain(".,"), {}
     model, by_word, by_stem, known = _tokenizers[path]
+    between = model.encode(BETWEEN.decode(), add_special_tokens=False).ids[-1:]
 
     def parts(word: bytes) -> tuple[bytes, bytes]:
         stem = word.rstrip(MARKS).lower()
         return (stem, word[len(stem) :]) if by_stem and stem[-1:].isalnum() else (word, b"")
 
     def learn(new: list[bytes]) -> None:
+        ids = np.array(model.encode_batch_fast([BETWEEN.join(new).decode()], add_special_tokens=False)[0].ids, dtype="<u4")
+        cuts = np.flatnonzero(ids == between)
+        if len(cuts) == len(new) - 1:  # no word holds the mark itself
+            raw = ids.tobytes()
+            known.update(zip(new, (raw[4 * a : 4 * b] for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True)), strict=True))
+            return
         made = model.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(made.ids, dtype="<u4").tobytes()
         ends = np.searchsorted(np.array(made.word_ids, dtype=np.int64), np.arange(len(new)), side="right")
