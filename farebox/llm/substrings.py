@@ -27,8 +27,8 @@ from farebox.llm.text import documents, words
 WINDOW = 13
 #: Words of the short sequences of the first pass.
 GRAM = 5
-#: Leading words of a suffix that are written out; 128 bits stand for the words below them.
-PREFIX = 2
+#: Leading words of a suffix that are written out; a hash of so many bytes stands for the words below them.
+PREFIX, HASH_BYTES = 1, 12
 #: Suffixes that leave a task at once.
 ROWS = 100_000
 SUFFIX_COLUMNS = ["suffix", "doc_id", "row", "start", "stop"]
@@ -58,7 +58,7 @@ def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The marks of each document, once.
 
     ``known``: another document of the same batch has the mark.  Only the first of these goes
-    where the mark's other owners go; ``place`` spreads the rest.
+    where the mark's other owners go; the rest, ``spread``, may go anywhere.
     """
     for batch in batches:
         own = [np.unique(window_marks(words(t))) for t in batch["text"]]
@@ -67,7 +67,7 @@ def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         order = np.lexsort((doc_id, mark))
         mark, doc_id = mark[order], doc_id[order]
         known, first = _several(mark, doc_id)
-        yield pd.DataFrame({"mark": mark, "doc_id": doc_id, "known": known, "place": np.where(known & ~first, doc_id, mark)})
+        yield pd.DataFrame({"mark": mark, "doc_id": doc_id, "known": known, "spread": known & ~first})
 
 
 def _several(mark: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,10 +99,10 @@ def _owners(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The suffixes, cut to WINDOW words, that may repeat: at the words from ``start`` to before ``stop``.
+    """The suffixes, cut to WINDOW words, that may repeat: at the word ``start``, and ``stop`` is 0.
 
     Those that a smaller document has for certain are settled here and come out without their
-    words: all of an exact copy, and those that a document of the same batch has.  So a
+    words, from ``start`` to before ``stop``: all of an exact copy, and those that a document of the same batch has.  So a
     passage that very many documents share leaves each task once.
     """
     for batch in batches:
@@ -118,9 +118,9 @@ def _suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows += [(None, doc_id, row, 0, n)] * (n > 0)
                 continue
             for i in np.flatnonzero(np.isin(window_marks(found), marks)).tolist():
-                suffix = b" ".join(found[i : i + PREFIX]) + b" " + xxhash.xxh3_128_digest(b" ".join(found[i + PREFIX : i + WINDOW]))
+                suffix = b" ".join(found[i : i + PREFIX]) + b" " + xxhash.xxh3_128_digest(b" ".join(found[i + PREFIX : i + WINDOW]))[:HASH_BYTES]
                 if first.setdefault(suffix, doc_id) == doc_id:
-                    rows.append((suffix, doc_id, row, i, i + 1))
+                    rows.append((suffix, doc_id, row, i, 0))
                 elif rows and rows[-1][:3] == (None, doc_id, row) and rows[-1][4] == i:
                     rows[-1] = (None, doc_id, row, rows[-1][3], i + 1)
                 else:
@@ -145,14 +145,15 @@ def _deep_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if suffix is not None and suffix != node:
                 node, least = suffix, doc_id
             later[k] = suffix is None or doc_id > least
-        yield batch.loc[later, SUFFIX_COLUMNS[1:]]
+        found = batch.loc[later, SUFFIX_COLUMNS[1:]]
+        yield found.assign(stop=np.maximum(found["stop"], found["start"] + 1))
 
 
 def repeats(docs: DataFrame) -> DataFrame:
     """(id, found) of documents with windows that a smaller one has: a list of (row, start, stop); ``docs``: doc_id, text."""
     with_id = docs.where("doc_id is not null")
-    marks = with_id.mapInPandas(_marks, "mark long, doc_id long, known boolean, place long")
-    shared = marks.repartition("place").sortWithinPartitions("mark", "doc_id").mapInPandas(_shared, "doc_id long, mark long")
+    marks = with_id.mapInPandas(_marks, "mark long, doc_id long, known boolean, spread boolean")
+    shared = marks.repartition(F.when(F.col("spread"), F.col("doc_id")).otherwise(F.col("mark"))).sortWithinPartitions("mark", "doc_id").mapInPandas(_shared, "doc_id long, mark long")
     texts = with_id.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_hash"))
     least = texts.groupBy("text_hash").agg(F.min("doc_id").alias("least"))
     copies = texts.join(least, "text_hash").where("doc_id > least")
