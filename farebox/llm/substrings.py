@@ -33,12 +33,14 @@ PREFIX, HASH_BYTES = 1, 12
 ROWS = 100_000
 SUFFIX_COLUMNS = ["suffix", "doc_id", "row", "start", "stop"]
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_MARK_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def window_marks(found: list[bytes]) -> np.ndarray:
     """For each window of WINDOW words: the smallest hash of the GRAM-word sequences in it.
 
     Equal windows have equal marks, so a window whose mark no other document has is unique.
+    The upper 48 bits keep chance matches rare; without the others, marks are smaller to shuffle.
     """
     if len(found) < WINDOW:
         return np.zeros(0, np.int64)
@@ -51,7 +53,7 @@ def window_marks(found: list[bytes]) -> np.ndarray:
     least = grams[:n].copy()
     for i in range(1, WINDOW - GRAM + 1):
         np.minimum(least, grams[i : i + n], out=least)
-    return least.view(np.int64)
+    return (least & _MARK_BITS).view(np.int64)
 
 
 def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -67,7 +69,7 @@ def _marks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         order = np.lexsort((doc_id, mark))
         mark, doc_id = mark[order], doc_id[order]
         known, first = _several(mark, doc_id)
-        yield pd.DataFrame({"mark": mark, "doc_id": doc_id, "known": known, "spread": known & ~first})
+        yield pd.DataFrame({"doc_id": doc_id, "mark": mark, "known": known, "spread": known & ~first})
 
 
 def _several(mark: np.ndarray, doc_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,7 +154,7 @@ def _deep_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def repeats(docs: DataFrame) -> DataFrame:
     """(id, found) of documents with windows that a smaller one has: a list of (row, start, stop); ``docs``: doc_id, text."""
     with_id = docs.where("doc_id is not null")
-    marks = with_id.mapInPandas(_marks, "mark long, doc_id long, known boolean, spread boolean")
+    marks = with_id.mapInPandas(_marks, "doc_id long, mark long, known boolean, spread boolean")
     shared = marks.repartition(F.when(F.col("spread"), F.col("doc_id")).otherwise(F.col("mark"))).sortWithinPartitions("mark", "doc_id").mapInPandas(_shared, "doc_id long, mark long")
     texts = with_id.select("doc_id", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_hash"))
     least = texts.groupBy("text_hash").agg(F.min("doc_id").alias("least"))
