@@ -16,7 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -47,7 +47,7 @@ class Pieces:
         self.bytes = {int(self.texts[i][1:-1], 16): i for i in ids if self.model.is_byte(i)}
         self.longest = max(map(len, self.ids))
         self.raw = [bytes([int(t[1:-1], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else t.replace(SPACE, " ").encode() for i, t in enumerate(self.texts)]
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # 4-byte ids
         self.agree = lru_cache(1 << 20)(lambda a, b: self.merged(a + b) == [a, b])
         self.whole = lru_cache(1 << 17)(lambda a: len(a) == 1 or self.merged(a) == [a])
 
@@ -65,21 +65,22 @@ class Pieces:
         """A token's ids; a character without a piece is spelt in bytes."""
         return [self.ids[token]] if token in self.ids else [self.bytes[b] for b in token.encode()]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The library's ids.  Pieces never span a line feed or a space after another character, so units between them are remembered."""
         if not text or text[0] == " " or "  " in text or SPACE in text:
-            return self.model.encode(text)
+            return np.array(self.model.encode(text), dtype=np.int32)
         units = text.replace("\n", " \n").split(" ")
         new = [u for u in set(units) if u and u not in self.known]
         if len(self.known) + len(new) > KNOWN_UNITS:
             self.known.clear()
             new = [u for u in set(units) if u]
-        self.known[""] = [self.ids[SPACE]]
+        self.known[""] = np.int32(self.ids[SPACE]).tobytes()
         ids = self.model.encode(" ".join(new))
+        raw = np.array(ids, dtype=np.int32).tobytes()
         starts = [k for k, i in enumerate(ids) if self.texts[i][0] == SPACE]  # the space before each unit
         for unit, start, stop in zip(new, starts, [*starts[1:], len(ids)], strict=False):
-            self.known[unit] = ids[start + (unit[0] == "\n") : stop]  # a line feed has no space before it
-        return list(chain.from_iterable(map(self.known.__getitem__, units)))
+            self.known[unit] = raw[4 * (start + (unit[0] == "\n")) : 4 * stop]  # a line feed has no space before it
+        return np.frombuffer(b"".join(map(self.known.__getitem__, units)), dtype=np.int32)
 
     def crossings(self, text: str, cut: int) -> list[tuple[int, int]]:
         """(start, end) of every token that could start before ``cut`` and end there or later."""
@@ -228,7 +229,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def read(parts: pd.Series, ids: pd.Series) -> pd.Series:
         raw = pieces(model_file).raw
-        texts = [b"".join([raw[i] for i in own]).decode(errors="replace") for own in ids]
+        texts = [b"".join(map(raw.__getitem__, own.tolist())).decode(errors="replace") for own in ids]
         return pd.Series([t[1:] if part == 0 else t for part, t in zip(parts, texts, strict=True)], dtype="object")  # less the space put first
 
     return encoded.withColumn("text", F.pandas_udf(read, "string")("part", "ids"))
