@@ -1,4 +1,4 @@
-"""Table-change semantics expressed as joins: Parquet files are rewritten, never edited."""
+"""Table changes, as joins or as overwritten partitions: Parquet files are rewritten, never edited."""
 
 from __future__ import annotations
 
@@ -32,11 +32,14 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     return kept.select(*target.columns).unionByName(source.select(*target.columns))
 
 
-def delete_insert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Delete every target row whose ``key`` value occurs in ``batch``, then add the batch."""
-    batch_keys = batch.select(key).distinct()
-    kept = target.join(batch_keys, on=key, how="left_anti")
-    return kept.select(*target.columns).unionByName(batch.select(*target.columns))
+def delete_insert(batch: DataFrame, table_dir: str, key: str) -> DataFrame:
+    """Delete every stored row whose ``key`` value occurs in ``batch``, then add the batch.
+
+    The table is partitioned by ``key``, so only the files of these values are written.
+    ``batch`` must not read the table itself.  Returns the stored rows.
+    """
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(table_dir)
+    return batch.sparkSession.read.schema(batch.schema).parquet(table_dir).select(*batch.columns)
 
 
 def refresh_interval(
@@ -59,10 +62,11 @@ def rows_after_max(target: DataFrame | None, source: DataFrame, col: str) -> Dat
     no target yet; none when the target exists but is empty)."""
     if target is None:
         return source
-    latest = target.agg(F.max(col).alias("m")).first()["m"]
+    # as text, which Python's time zone can't shift
+    latest = target.agg(F.max(col).cast("string").alias("m")).first()["m"]
     if latest is None:
         return source.limit(0)
-    return source.filter(F.col(col) > F.lit(latest))
+    return source.filter(F.col(col) > F.lit(latest).cast(source.schema[col].dataType))
 
 
 def delete_where(df: DataFrame, cond: Column) -> DataFrame:

@@ -381,16 +381,10 @@ def run_orphan_location_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone IDs of the fact missing from the zone dimension, with their row counts."""
     f = fact(spark, tables_dir)
     known = dim_zones(tables.zones(spark, tables_dir)).select("location_id").distinct()
-    parts = []
-    for col in ("pickup_location_id", "dropoff_location_id"):
-        ids = f.select(F.col(col).alias("location_id")).filter(F.col("location_id").isNotNull())
-        orphans = ids.join(known, "location_id", "left_anti")
-        parts.append(
-            orphans.groupBy("location_id")
-            .agg(F.count("*").alias("row_count"))
-            .select(F.lit(col).alias("column_name"), "location_id", "row_count")
-        )
-    return parts[0].unionByName(parts[1])
+    ids = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("location_id")) for c in ("pickup_location_id", "dropoff_location_id")]
+    counts = f.select(F.inline(F.array(*ids))).groupBy("column_name", "location_id").agg(F.count("*").alias("row_count"))
+    orphans = counts.filter(F.col("location_id").isNotNull()).join(known, "location_id", "left_anti")
+    return orphans.select("column_name", "location_id", "row_count")
 
 
 def run_schema_contract_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -385,10 +385,10 @@ def run_delete_insert_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "fare_amount", "total_amount", "source_file"]
     yellow = tables.yellow(spark, tables_dir).select(*cols)
     target_dir = work_path(spark, "raw", "yellow_reload")
-    storage.replace(yellow, target_dir)
+    delete_insert(yellow, target_dir, "source_file")
     batch = read_month(yellow, "yellow", "2024-03").withColumn("fare_amount", F.col("fare_amount") * 2)
     for _ in range(2):
-        out = storage.replace(delete_insert(storage.read(spark, target_dir), batch, "source_file"), target_dir)
+        out = delete_insert(batch, target_dir, "source_file")
     return out
 
 

@@ -443,34 +443,23 @@ def run_hourly_zone_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly_zone_revenue(tables.green(spark, tables_dir), "lpep_pickup_datetime", HOURLY_SINCE)
 
 
-def compare_services_hourly(green_hourly: DataFrame, yellow_hourly: DataFrame, zones: DataFrame) -> DataFrame:
-    """Green and yellow hourly results side by side, then named by zone."""
-    g = green_hourly.select(
-        "hour", "zone", F.col("amount").alias("green_amount"), F.col("number_records").alias("green_number_records")
+def join_services_hourly(green_hourly: DataFrame, yellow_hourly: DataFrame) -> DataFrame:
+    """Green and yellow hourly results side by side."""
+    g, y = (
+        hourly.withColumnsRenamed({"amount": f"{service}_amount", "number_records": f"{service}_number_records"})
+        for service, hourly in (("green", green_hourly), ("yellow", yellow_hourly))
     )
-    y = yellow_hourly.select(
-        "hour", "zone", F.col("amount").alias("yellow_amount"), F.col("number_records").alias("yellow_number_records")
-    )
-    joined = g.join(y, ["hour", "zone"], "full").withColumnRenamed("zone", "_zone")
-    z = (
-        zones.select(
-            F.col("locationid").alias("LocationID"),
-            F.col("borough").alias("Borough"),
-            F.col("zone").alias("Zone"),
-            "service_zone",
-        )
+    return g.join(y, ["hour", "zone"], "full")
+
+
+def name_hourly_zones(joined: DataFrame, zones: DataFrame) -> DataFrame:
+    """The joined hourly results of known zones, with the lookup's columns."""
+    z = zones.select(
+        F.col("locationid").alias("LocationID"), F.col("borough").alias("Borough"), F.col("zone").alias("Zone"), "service_zone"
     )
-    out = joined.join(z, joined["_zone"] == z["LocationID"])
-    return out.select(
-        "hour",
-        "green_amount",
-        "green_number_records",
-        "yellow_amount",
-        "yellow_number_records",
-        "LocationID",
-        "Borough",
-        "Zone",
-        "service_zone",
+    joined = joined.withColumnRenamed("zone", "_zone")
+    return joined.join(z, joined["_zone"] == z["LocationID"]).select(
+        "hour", "green_amount", "green_number_records", "yellow_amount", "yellow_number_records", *z.columns
     )
 
 
@@ -490,27 +479,10 @@ FROM j JOIN taxi_zones z ON j.zone = z.locationid
 
 def run_compare_services_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stores the joined hourly result (cutting the lineage) before the zone join."""
-    from farebox.operators import storage
-    from farebox.session import work_path
-
     g = hourly_zone_revenue(tables.green(spark, tables_dir), "lpep_pickup_datetime", HOURLY_SINCE)
     y = hourly_zone_revenue(tables.yellow(spark, tables_dir), "tpep_pickup_datetime", HOURLY_SINCE)
-    zones = tables.zones(spark, tables_dir)
-    joined_dir = work_path(spark, "revenue_hourly_joined")
-    ga = g.select("hour", "zone", F.col("amount").alias("green_amount"), F.col("number_records").alias("green_number_records"))
-    ya = y.select("hour", "zone", F.col("amount").alias("yellow_amount"), F.col("number_records").alias("yellow_number_records"))
-    stored = storage.replace(ga.join(ya, ["hour", "zone"], "full"), joined_dir).withColumnRenamed("zone", "_zone")
-    z = (
-        zones.select(
-            F.col("locationid").alias("LocationID"), F.col("borough").alias("Borough"),
-            F.col("zone").alias("Zone"), "service_zone",
-        )
-    )
-    out = stored.join(z, stored["_zone"] == z["LocationID"])
-    return out.select(
-        "hour", "green_amount", "green_number_records", "yellow_amount", "yellow_number_records",
-        "LocationID", "Borough", "Zone", "service_zone",
-    )
+    joined = storage.replace(join_services_hourly(g, y), work_path(spark, "revenue_hourly_joined"))
+    return name_hourly_zones(joined, tables.zones(spark, tables_dir))
 
 
 # --- for-hire ------------------------------------------------------------------------

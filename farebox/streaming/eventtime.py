@@ -17,7 +17,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.operators import storage
 from farebox.operators.windows import neighbours
+from farebox.session import work_path
 from farebox.streaming.decode import ARRIVAL_ORDER
 
 
@@ -61,11 +63,11 @@ def with_arrival_watermark(
 ) -> DataFrame:
     """Add ``watermark`` = (largest event time among earlier arrivals) - delay; NULL for
     the first arrival.  ``initial_max`` carries the largest event time of earlier
-    micro-batches into this one."""
+    micro-batches into this one, in microseconds since 1970."""
     # minute buckets of arrival time: one task holds at most a minute of the log
     w = running_aggregate(events, event_time, ARRIVAL_ORDER, "_w_max", how="max", bucket_unit="minute")
     if initial_max is not None:
-        w = w.withColumn("_w_max", F.greatest(F.col("_w_max"), F.lit(initial_max)))
+        w = w.withColumn("_w_max", F.greatest(F.col("_w_max"), F.timestamp_micros(F.lit(initial_max))))
     return w.withColumn("watermark", F.col("_w_max") - F.make_dt_interval(secs=F.lit(delay_seconds))).drop(
         "_w_max"
     )
@@ -77,14 +79,10 @@ def late(window_end: Column, lateness_seconds: float = 0.0) -> Column:
     return F.coalesce(end <= F.col("watermark"), F.lit(False))
 
 
-def final_watermark(events: DataFrame, event_time: str, delay_seconds: float):
-    """Watermark after the whole log: largest event time minus the delay (a scalar)."""
-    latest = events.agg(F.max(event_time).alias("m")).first()["m"]
-    if latest is None:
-        return None
-    import datetime as dt
-
-    return latest - dt.timedelta(seconds=delay_seconds)
+def final_watermark(events: DataFrame, event_time: str, delay_seconds: float) -> Column | None:
+    """Watermark after the whole log: largest event time minus the delay (a constant)."""
+    latest = events.agg(F.unix_micros(F.max(event_time)).alias("m")).first()["m"]
+    return None if latest is None else F.timestamp_micros(F.lit(latest - int(delay_seconds * 1e6)))
 
 
 def tumbling_closed(
@@ -113,7 +111,7 @@ def tumbling_closed(
         closing = final_watermark(events, event_time, delay_seconds)
         if closing is None:
             return out.limit(0)
-        out = out.filter(F.col("window_end") <= F.lit(closing))
+        out = out.filter(F.col("window_end") <= closing)
     return out
 
 
@@ -141,7 +139,9 @@ def sessions_closed(
         return out.select("window_start", "window_end", *[F.col("_key")[k].alias(k) for k in keys], "num_trips")
     gap = F.make_dt_interval(secs=F.lit(gap_seconds))
     flagged = with_arrival_watermark(events.select(key, event_time, *ARRIVAL_ORDER), event_time, delay_seconds)
-    kept = flagged.filter(~late(F.col(event_time) + gap)).select(key, event_time, *ARRIVAL_ORDER)
+    kept = flagged.filter(~late(F.col(event_time) + gap)).select(key, event_time)
+    # stored, as every step below reads them
+    kept = storage.replace(kept, work_path(events.sparkSession, "streams", "session_events"))
     times = kept.select(key, event_time).distinct()
     with_prev = neighbours(times, key, event_time, "_prev", "_next")
     starts = with_prev.withColumn(
@@ -162,4 +162,4 @@ def sessions_closed(
     closing = final_watermark(events, event_time, delay_seconds)
     if closing is None:
         return out.limit(0).drop("_session")
-    return out.filter(F.col("window_end") <= F.lit(closing)).select("window_start", "window_end", key, "num_trips")
+    return out.filter(F.col("window_end") <= closing).select("window_start", "window_end", key, "num_trips")

@@ -14,7 +14,6 @@ does not depend on where a stream was stopped and resumed.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -63,7 +62,7 @@ class EventWindowProcessor:
     Windows that can take no more events are appended to ``state_dir/closed`` under
     their batch id (re-running a batch overwrites just its own part).  The state
     snapshot under ``state_dir/open`` holds only the open partial windows and a
-    ``progress`` row with the last batch id and the largest event time seen, so each
+    ``progress`` row with the last batch id and the largest event time seen (in microseconds), so each
     batch rewrites state proportional to the open windows, not to the stream's history.
     A batch id at or below the committed one is a replay and is ignored.
     """
@@ -91,7 +90,7 @@ class EventWindowProcessor:
                 return  # replay of a committed batch
             prior_max = progress["max_event_time"]
 
-        events = spec.prepare(batch).withColumn("_win", F.window(spec.event_time, spec.size))
+        events = spec.prepare(batch).withColumn("_win", F.window(spec.event_time, spec.size)).persist()
         flagged = with_arrival_watermark(events, spec.event_time, spec.delay_seconds, prior_max)
         fresh = self._windows(flagged.filter(~late(F.col("_win.end"), spec.lateness_seconds)))
         names = [n for n, _ in spec.sums]
@@ -100,7 +99,7 @@ class EventWindowProcessor:
             fresh = fresh.unionByName(prev).groupBy("window_start", "window_end", *spec.keys).agg(
                 *[F.sum(n).alias(n) for n in names]
             )
-        batch_max = events.agg(F.max(spec.event_time).alias("m")).first()["m"]
+        batch_max = events.agg(F.unix_micros(F.max(spec.event_time)).alias("m")).first()["m"]
         known = [t for t in (prior_max, batch_max) if t is not None]
         new_max = max(known) if known else None
         if new_max is None:
@@ -108,24 +107,25 @@ class EventWindowProcessor:
         else:
             # A window can take no more events once its end plus the allowed lateness
             # is at or below the watermark.
-            horizon = new_max - dt.timedelta(seconds=spec.delay_seconds + spec.lateness_seconds)
-            settled = F.col("window_end") <= F.lit(horizon)
+            horizon = new_max - int((spec.delay_seconds + spec.lateness_seconds) * 1e6)
+            settled = F.col("window_end") <= F.timestamp_micros(F.lit(horizon))
         windows = (
             fresh.withColumn("kind", F.when(settled, "closed").otherwise("open"))
             .withColumn("batch_id", F.lit(None).cast("long"))
-            .withColumn("max_event_time", F.lit(None).cast("timestamp"))
+            .withColumn("max_event_time", F.lit(None).cast("long"))
         )
         types = dict(windows.dtypes)
         special = {"kind": F.lit("progress"), "batch_id": F.lit(batch_id), "max_event_time": F.lit(new_max)}
-        progress_row = spark.range(1).select(
+        progress_row = spark.range(0, 1, 1, 1).select(
             *[special.get(c, F.lit(None)).cast(types[c]).alias(c) for c in windows.columns]
         )
         windows = windows.persist()
         closed = windows.filter("kind = 'closed'").drop("kind", "batch_id", "max_event_time")
         closed.write.mode("overwrite").parquet(f"{self.closed_dir}/batch_id={batch_id}")
         still_open = windows.filter("kind = 'open'")
-        storage.write(still_open.unionByName(progress_row).coalesce(1), self.open_dir, prune=True)
+        storage.write(still_open.unionByName(progress_row), self.open_dir, prune=True)
         windows.unpersist()
+        events.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         """The keyed result: closed windows, plus still-open ones with ``emit_open``."""
@@ -139,8 +139,8 @@ class EventWindowProcessor:
             latest = state.filter("kind = 'progress'").select("max_event_time").first()["max_event_time"]
             if latest is None:
                 return out.limit(0)
-            closing = latest - dt.timedelta(seconds=spec.delay_seconds)
-            out = out.filter(F.col("window_end") <= F.lit(closing))
+            closing = latest - int(spec.delay_seconds * 1e6)
+            out = out.filter(F.col("window_end") <= F.timestamp_micros(F.lit(closing)))
         return out
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.expressions import round_half_up
 from farebox.operators.windows import top_k
+from farebox.session import configure, work_path
 from farebox.sources import tables
 from farebox.streaming import decode
 from farebox.streaming.eventtime import late_events, sessions_closed, tumbling_closed
@@ -204,7 +205,10 @@ def session_counts_view(green: DataFrame, gap_seconds: int = 300) -> DataFrame:
 
 
 def run_stream_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return session_counts_view(decode.decode_green_rides(_topic(spark, tables_dir, "green-trips")))
+    """Appends the closed sessions of the log to a sink table and returns the table."""
+    sink = work_path(spark, "streams", "session_counts")
+    session_counts_view(decode.decode_green_rides(_topic(spark, tables_dir, "green-trips"))).write.mode("append").parquet(sink)
+    return spark.read.parquet(sink)
 
 
 def sliding_vendor_counts_view(rides_csv: DataFrame) -> DataFrame:
@@ -388,8 +392,6 @@ def publish_in_order(messages: DataFrame, topic_dir: str, order: str = "pickup_d
 
 
 def run_publish_trips_to_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from farebox.session import configure, work_path
-
     configure(spark)
     msgs = trip_messages(
         tables.green(spark, tables_dir),

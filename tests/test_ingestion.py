@@ -3,7 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from farebox.operators import storage
-from farebox.operators.merge import merge_insert_only, merge_upsert, rows_after_max, DuplicateKeyError
+from farebox.operators.merge import delete_insert, merge_insert_only, merge_upsert, rows_after_max, DuplicateKeyError
 from farebox.plans import ingestion as ing
 from farebox.session import work_path
 from farebox.sources import tables
@@ -158,3 +158,14 @@ def test_monthly_load_leaves_files_of_other_months(spark, sf0001):
     ing.load_month(spark, raw, "yellow", "2024-01", target, f"{target}_staging")
     after = set(spark.read.parquet(target).inputFiles())
     assert before < after and all("2024-02" in f for f in after - before)
+
+
+def test_reloading_a_key_leaves_the_files_of_others(spark):
+    table = work_path(spark, "reloaded")
+    rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b")], "n int, source_file string")
+    files = lambda: {f for f in delete_insert(rows.limit(0), table, "source_file").inputFiles() if "source_file=b" in f}
+    delete_insert(rows, table, "source_file")
+    before = files()
+    got = delete_insert(rows.filter("n = 1").withColumn("n", F.lit(9)), table, "source_file")
+    assert sorted(map(tuple, got.collect())) == [(3, "b"), (9, "a")]
+    assert files() == before != set()
