@@ -1,9 +1,10 @@
 """Removing runs of lines that occurred before, by winnowing.
 
-Every window of ``RUN`` lines picks its smallest line hash as a fingerprint, so two places that
-share a run of that length are sure to share a fingerprint.  Fingerprints that occur at
-several positions are joined back to these, the match is extended by the lines on both sides,
-and every run but its first occurrence is deleted.
+A run counts if it has ``RUN`` lines or ``WORDS`` words, or is a whole document.  Every such
+window of at most ``RUN`` lines picks its smallest line hash as a fingerprint, so two places that
+share a run are sure to share a fingerprint.  Fingerprints that occur at several positions are
+joined back to these, the match is extended by the lines on both sides, and every run but its
+first occurrence is deleted.
 """
 
 from __future__ import annotations
@@ -11,26 +12,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.text import documents, stored
+from farebox.llm.text import WORD_SPACES, documents, stored
 
 #: Lines that must repeat in a row.  Single short lines recur in good prose too.
 RUN = 3
+#: Words that make fewer lines count as well; two common short lines that meet by chance have fewer.
+WORDS = 25
+WORD = f"[^{WORD_SPACES}]+"
 BLANK = r"^[ \t\x0b\f\r]*$"
+#: Stands for the lines that a document lacks to ``RUN``; no hash is larger, so it is no fingerprint.
+END = 2**63 - 1
 
 
-def repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
+def repeated_lines(docs: DataFrame, run: int = RUN, words: int = WORDS) -> DataFrame:
     """(doc, gone): the numbers of the lines to delete, from 0; ``docs``: doc, text."""
-    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("at"), F.when(~x.rlike(BLANK), F.xxhash64(x)).alias("hash")))
-    hashed = docs.select("doc", F.filter(lines, lambda x: x["hash"].isNotNull()).alias("full")).where(F.size("full") >= run)
 
-    def window(i: Column) -> Column:
-        own = F.slice("full", i + 1, run)
-        return F.struct(i.alias("start"), F.array_min(own["hash"]).alias("fingerprint"), own["hash"].alias("lines"), own["at"].alias("at"))
+    def line(x: Column, i: Column) -> Column:
+        return F.struct(i.alias("at"), F.when(~x.rlike(BLANK), F.xxhash64(x)).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words"))
 
-    windows = stored(
-        hashed.select("doc", F.explode(F.transform(F.sequence(F.lit(0), F.size("full") - run), window)).alias("w")).select("doc", "w.*"),
-        "line_windows",
-    )
+    lines = F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["hash"].isNotNull())
+    end = F.struct(F.lit(None).cast("int").alias("at"), F.lit(END).alias("hash"), F.lit(0).alias("words"))
+    hashed = docs.select("doc", lines.alias("full")).where(F.size("full") > 0)
+    # a short document matches as a whole: its end is part of the run
+    hashed = hashed.select("doc", F.concat("full", F.array_repeat(end, F.greatest(F.lit(0), run - F.size("full")))).alias("full"))
+
+    def window(i: Column, n: int) -> Column:
+        own = F.slice("full", i + 1, n)
+        long = sum((F.get("full", i + k)["words"] for k in range(n)), F.lit(0)) >= words
+        made = F.struct(i.alias("start"), F.array_min(own["hash"]).alias("fingerprint"), own["hash"].alias("lines"), own["at"].alias("at"))
+        return F.when((i + n <= F.size("full")) & (F.lit(n == run) | long), made)
+
+    starts = F.sequence(F.lit(0), F.size("full") - 1)
+    found = F.flatten(F.transform(starts, lambda i: F.array(*(window(i, n) for n in range(1, run + 1)))))
+    windows = stored(hashed.select("doc", F.explode(F.filter(found, lambda w: w.isNotNull())).alias("w")).select("doc", "w.*"), "line_windows")
     place = F.struct("doc", "start")
     # only a fingerprint found at several positions can belong to a repeat
     several = windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("fingerprint")
@@ -42,17 +56,20 @@ def repeated_lines(docs: DataFrame, run: int = RUN) -> DataFrame:
     return gone.groupBy("doc").agg(F.collect_set("line").alias("gone"))
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = RUN, into: str = "deduplicated") -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run: int = RUN, into: str = "deduplicated", words: int = WORDS
+) -> DataFrame:
     """``docs`` with a struct column ``into``: n_lines, n_removed and the text that is left.
 
-    A line goes if it lies in a run of ``run`` lines that occurred before: in a document with
-    a smaller id, or further up in the same one.  Blank lines neither count nor interrupt a
-    run, and stay.  Null and empty texts stay as they are.  A null id comes before all others.
+    A line goes if it lies in a run of ``run`` lines, or of fewer with ``words`` words, that
+    occurred before: in a document with a smaller id, or further up in the same one.  A shorter
+    document goes if all of it equals an earlier one.  Blank lines neither count nor interrupt
+    a run, and stay.  Null and empty texts stay as they are.  A null id comes before all others.
     Rows that repeat an id are ordered by a hash of their texts; rows that repeat both are one
     document and lose the same lines.  All columns of ``docs`` stay; ``into`` must be a new name.
     """
     doc = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    found = repeated_lines(docs.select(doc.alias("doc"), F.col(text_col).alias("text")), run)
+    found = repeated_lines(docs.select(doc.alias("doc"), F.col(text_col).alias("text")), run, words)
     found = found.select(F.col("doc").alias("_lines_doc"), F.col("gone").alias("_lines_gone"))
     joined = docs.join(found, doc.eqNullSafe(F.col("_lines_doc")), "left")
     joined = joined.withColumn("_lines", F.split(text_col, "\n"))  # a column, so that each text is split once

@@ -55,6 +55,16 @@ def test_repeated_runs_of_lines_go(docs):
     assert got[10].text == "zero\nfive" and got[6].text is None and got[7].text == "" and got[8].text == " \n\t\n"
 
 
+def test_long_lines_and_short_documents_count_as_runs(spark):
+    # Made up: one long line, a long and a short one, and short documents.
+    long, half = " ".join(WORDS + WORDS[:5]), " ".join(WORDS[:12])
+    texts = [f"a\n{long}\nb", f"c\n\n{long}\nd", f"{half}\n{half} x\ne", f"f\n{half}\n{half} x", "a", "one\ntwo", "two", " \none\ntwo", f"g\n{long}\nb"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.new.text for r in lines.remove_repeated_lines(rows, into="new").collect()}
+    expected = {1: "c\n\nd", 3: "f", 7: " ", 8: "g"}
+    assert got == dict(enumerate(texts)) | expected
+
+
 def test_trie_finds_all_near_fingerprints():
     rng = np.random.default_rng(0)
     base = rng.integers(0, 2**63, 300, dtype=np.uint64)
