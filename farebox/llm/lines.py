@@ -1,10 +1,11 @@
 """Removing runs of lines that occurred before, by winnowing.
 
-A run counts if it has ``RUN`` lines or ``WORDS`` words, or is a whole document.  Every such
-window of at most ``RUN`` lines picks its smallest line hash as a fingerprint, so two places that
-share a run are sure to share a fingerprint.  Fingerprints that occur at several positions are
-joined back to these, the match is extended by the lines on both sides, and every run but its
-first occurrence is deleted.
+A run counts if it has ``RUN`` lines or ``WORDS`` words, or is a whole document.  The shortest run
+from every line picks its smallest line hash as a fingerprint, so two places that share a run are
+sure to share a fingerprint.  Each document keeps its different fingerprints with their places.
+Those that occur at several places are extended by the lines on both sides, and every run but
+its first occurrence is deleted.  Extended places are grouped by their lines, not compared in
+pairs, so a line that is very common costs no more than others.
 """
 
 from __future__ import annotations
@@ -28,30 +29,48 @@ def repeated_lines(docs: DataFrame, run: int = RUN, words: int = WORDS) -> DataF
     """(doc, gone): the numbers of the lines to delete, from 0; ``docs``: doc, text."""
 
     def line(x: Column, i: Column) -> Column:
-        return F.struct(i.alias("at"), F.when(~x.rlike(BLANK), F.xxhash64(x)).alias("hash"), F.regexp_count(x, F.lit(WORD)).alias("words"))
+        return F.struct(F.when(~x.rlike(BLANK), F.xxhash64(x)).alias("hash"), i.alias("at"), F.regexp_count(x, F.lit(WORD)).alias("words"))
 
-    lines = F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["hash"].isNotNull())
-    end = F.struct(F.lit(None).cast("int").alias("at"), F.lit(END).alias("hash"), F.lit(0).alias("words"))
-    hashed = docs.select("doc", lines.alias("full")).where(F.size("full") > 0)
+    found = F.filter(F.transform(F.split("text", "\n"), line), lambda x: x["hash"].isNotNull())
+    end = F.struct(F.lit(END).alias("hash"), F.lit(None).cast("int").alias("at"), F.lit(0).alias("words"))
+    full = docs.select("doc", found.alias("full")).where(F.size("full") > 0)
     # a short document matches as a whole: its end is part of the run
-    hashed = hashed.select("doc", F.concat("full", F.array_repeat(end, F.greatest(F.lit(0), run - F.size("full")))).alias("full"))
-
-    def window(i: Column, n: int) -> Column:
-        own = F.slice("full", i + 1, n)
-        long = sum((F.get("full", i + k)["words"] for k in range(n)), F.lit(0)) >= words
-        made = F.struct(i.alias("start"), F.array_min(own["hash"]).alias("fingerprint"), own["hash"].alias("lines"), own["at"].alias("at"))
-        return F.when((i + n <= F.size("full")) & (F.lit(n == run) | long), made)
-
-    starts = F.sequence(F.lit(0), F.size("full") - 1)
-    found = F.flatten(F.transform(starts, lambda i: F.array(*(window(i, n) for n in range(1, run + 1)))))
-    windows = stored(hashed.select("doc", F.explode(F.filter(found, lambda w: w.isNotNull())).alias("w")).select("doc", "w.*"), "line_windows")
-    place = F.struct("doc", "start")
-    # only a fingerprint found at several positions can belong to a repeat
-    several = windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("fingerprint")
-    matched = windows.join(several, "fingerprint")
-    # the lines on both sides of it decide: of equal windows around it, the first one stays
-    first = matched.groupBy("lines").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
-    later = matched.join(first, "lines").where(place > F.col("first"))
+    full = full.select("doc", F.concat("full", F.array_repeat(end, F.greatest(F.lit(0), run - F.size("full")))).alias("full"))
+    full = stored(full, "lines")
+
+    def counts(start: Column, n: int) -> Column:
+        """Whether the ``n`` lines from ``start`` are a run."""
+        long = sum((F.get("full", start + k)["words"] for k in range(n)), F.lit(0)) >= words
+        return (start >= 0) & (start + n <= F.size("full")) & (F.lit(n == run) | long)
+
+    def smallest(start: Column) -> Column:
+        """The place of the smallest hash in the shortest run from ``start``; null if there is none."""
+        places = [F.struct(F.get("full", start + k)["hash"].alias("hash"), (start + k).alias("place")) for k in range(run)]
+        return F.coalesce(*(F.when(counts(start, n), F.array_min(F.array(*places[:n]))["place"]) for n in range(1, run + 1)))
+
+    def taken(place: Column) -> Column:
+        return F.struct(place.alias("place"), F.get("full", place)["hash"].alias("fingerprint"))
+
+    minima = F.array_compact(F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("full") - 1), smallest)))
+    prints = full.select("doc", F.explode(F.transform(minima, taken)).alias("p")).select("doc", "p.*")
+    place = F.struct("doc", "place")
+    # only a fingerprint found at several places can belong to a repeat
+    several = prints.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("fingerprint")
+    matched = prints.join(several, "fingerprint").groupBy("doc").agg(F.collect_set("place").alias("places"))
+
+    # all runs of up to ``run`` lines around a match, as start * run + lines - 1, so that each is listed once
+    def around(p: Column) -> Column:
+        return F.array(*(F.when(counts(p - k, n), (p - k) * run + n - 1) for n in range(1, run + 1) for k in range(n)))
+
+    near = full.join(matched.withColumnRenamed("doc", "_doc"), F.col("doc").eqNullSafe(F.col("_doc")))
+    codes = F.array_compact(F.array_distinct(F.flatten(F.transform("places", around))))
+    own = F.transform(codes, lambda c: F.slice("full", F.floor(c / run).cast("int") + 1, c % run + 1))
+    runs = near.select("doc", F.explode(own).alias("own")).select("doc", F.col("own.hash").alias("lines"), F.col("own.at").alias("at"))
+    runs = stored(runs, "line_runs")
+    # of equal runs, the first one stays
+    place = F.struct("doc", F.col("at")[0].alias("at"))
+    first = runs.groupBy("lines").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last").select("lines", "first")
+    later = runs.join(first, "lines").where(place > F.col("first"))
     gone = later.select("doc", F.explode("at").alias("line"))
     return gone.groupBy("doc").agg(F.collect_set("line").alias("gone"))
 

@@ -65,6 +65,27 @@ def test_long_lines_and_short_documents_count_as_runs(spark):
     assert got == dict(enumerate(texts)) | expected
 
 
+def test_removed_lines_match_brute_force(spark):
+    # Made up: few different lines, so that runs of all lengths repeat, overlap and meet.
+    rng = random.Random(5)
+    pool = [" ".join(WORDS[:n] * 2) + f" {n}" for n in (1, 2, 5, 8, 11, 12, 13)] + ["", " "]
+    texts = [[rng.choice(pool) for _ in range(rng.choice([1, 2, 3, 6, 12]))] for _ in range(60)]
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        full = [k for k, x in enumerate(text) if x.strip()]
+        runs = [full[a:b] for a in range(len(full)) for b in range(a + 1, min(a + 3, len(full)) + 1)]
+        runs = [r for r in runs if len(r) == 3 or r == full or sum(len(text[k].split()) for k in r) >= lines.WORDS]
+        gone = set()
+        for run in runs:
+            short = len(full) < 3 and run == full and sum(len(text[k].split()) for k in run) < lines.WORDS
+            key = (short, *(text[k] for k in run))
+            gone |= set(run) if key in seen else set()
+            seen.add(key)
+        expected[i] = "\n".join(x for k, x in enumerate(text) if k not in gone)
+    rows = spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string").repartition(4)
+    assert {r.doc_id: r.new.text for r in lines.remove_repeated_lines(rows, into="new").collect()} == expected
+
+
 def test_trie_finds_all_near_fingerprints():
     rng = np.random.default_rng(0)
     base = rng.integers(0, 2**63, 300, dtype=np.uint64)
