@@ -38,7 +38,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates, once."""
-    return _with_ids(docs, simhash.near_duplicates(docs).where("doc_id = component_id")).dropDuplicates(["doc_id"])
+    return simhash.without_near_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

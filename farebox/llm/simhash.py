@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.graph import components, local_roots
@@ -210,6 +210,31 @@ def _by_node(pairs: list[tuple[int, int]], n: int) -> list[np.ndarray]:
     return [np.array(x, np.int32) for x in own]
 
 
+def _signed(source: DataFrame, shingle: int) -> DataFrame:
+    """``source`` (doc_id and text among its columns) with the fingerprint in place of the text."""
+    own = [c for c in source.columns if c != "text"]
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            values = np.array([fingerprint(t, shingle) for t in batch["text"]], dtype=np.uint64).view(np.int64)
+            yield pd.DataFrame({c: batch[c] for c in own} | {"fingerprint": values})
+
+    return stored(source.mapInPandas(sign, ", ".join(f"{c} long" for c in [*own, "fingerprint"])), "fingerprints")
+
+
+def _with_least(signed: DataFrame, row: Column, max_bits: int) -> DataFrame:
+    """``signed`` with ``component_id``: the smallest ``row`` of all that links reach."""
+    prints = signed.groupBy("fingerprint").agg(F.min(row).alias("least"))
+    found = components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
+    linked = stored(prints.join(found, "fingerprint"), "linked")
+    least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
+    linked = linked.join(least, "component").select("fingerprint", F.struct("component_id").alias("linked"))
+    own = prints.join(linked, "fingerprint", "left").select(
+        "fingerprint", F.when(F.col("linked").isNull(), F.col("least")).otherwise(F.col("linked.component_id")).alias("component_id")
+    )
+    return signed.join(own, "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS
 ) -> DataFrame:
@@ -221,23 +246,22 @@ def near_duplicates(
     their own fingerprints.  A null id stays null and never names a component, so a component
     without any id has a null one.  Other columns are ignored.
     """
+    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return _with_least(_signed(source, shingle), F.col("doc_id"), max_bits).select("doc_id", "fingerprint", "component_id")
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = np.array([fingerprint(t, shingle) for t in batch["text"]], dtype=np.uint64).view(np.int64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": values})
 
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    signed = stored(source.mapInPandas(sign, "doc_id long, fingerprint long"), "fingerprints")
-    prints = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
-    found = components(fingerprint_links(prints, max_bits)).withColumnRenamed("node", "fingerprint")
-    linked = stored(prints.join(found, "fingerprint"), "linked")
-    least = linked.groupBy("component").agg(F.min("least").alias("component_id"))
-    linked = linked.join(least, "component").select("fingerprint", F.struct("component_id").alias("linked"))
-    own = prints.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.when(F.col("linked").isNull(), F.col("least")).otherwise(F.col("linked.component_id")).alias("component_id")
-    )
-    return signed.join(own, "fingerprint").select("doc_id", "fingerprint", "component_id")
+def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` (doc_id, text and any others) that come first in their component, once.
+
+    Rows are ordered by id, and by a hash of their texts where an id repeats, so different texts
+    under one id are judged each.  Rows without an id are dropped.
+    """
+    text_hash = F.xxhash64("text")
+    signed = _signed(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", text_hash.alias("text_hash")).where("doc_id is not null"), shingle)
+    row = F.struct("doc_id", "text_hash")
+    first = _with_least(signed, row, max_bits).where(row == F.col("component_id")).select("doc_id", F.col("text_hash").alias("_text_hash")).distinct()
+    kept = docs.withColumn("_text_hash", text_hash).join(first, ["doc_id", "_text_hash"], "left_semi")
+    return kept.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
 
 
 def run_simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

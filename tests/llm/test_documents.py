@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from farebox.llm import classifier, licenses, lines, packing, pieces, quality_rules, simhash, substrings
 
 SCHEMA = "doc_id long, text string, source string, n_words string, row int, gone string"
@@ -121,6 +122,14 @@ def test_near_duplicates_name_their_smallest_id(docs):
     assert got[11].fingerprint % 2**64 == xxhash.xxh64_intdigest(b"a b", 42)
 
 
+def test_different_texts_under_one_id_are_judged_each(spark):
+    # Made up: id 2 stands on a copy of 1 and on two texts of its own, one of them twice.
+    own, other = prose(60), prose(60)
+    rows = spark.createDataFrame([(1, LONG), (2, LONG), (2, own), (2, own), (2, other), (3, other)], "doc_id long, text string")
+    got = corpus_pipeline.remove_near_duplicates(spark, rows, "").collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted([(1, LONG), (2, own), (2, other)])
+
+
 def test_rules_count_and_hosts_are_judged(spark, docs):
     assert quality_rules.profile("a b c a b c # x\nq\n \nq") == (10, 10, 1, 1, 6)
     assert quality_rules.profile(None) == (0, 0, 0, 0, 0)
