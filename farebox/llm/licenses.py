@@ -149,9 +149,11 @@ def classify(paragraph: str, model: Model) -> tuple[str, float, float]:
 
 def fit(docs: DataFrame, text_col: str = "text", rows: int = TRAIN_PARAGRAPHS) -> Model:
     """A model of the notices against at most ``rows`` different paragraphs of ``docs``."""
-    lines = docs.select(F.explode(F.split(text_col, "\n")).alias("line"))
-    chosen = lines.select(F.xxhash64("line").alias("h"), "line").where("line <> ''").orderBy("h", "line").limit(rows)
-    return train(sorted({x["line"] for x in chosen.collect()}))
+    lines = docs.select(F.explode(F.split(text_col, "\n")).alias("line")).where("line <> ''").select(F.xxhash64("line").alias("h"), "line")
+    # only hashes are merged over the whole table; the lines are read again up to the last hash chosen
+    last = lines.select("h").distinct().orderBy("h").limit(rows).agg(F.max("h")).first()[0]
+    chosen = lines.where(F.col("h") <= F.lit(last)).distinct().orderBy("h", "line").limit(rows)
+    return train(sorted(x["line"] for x in chosen.collect()))
 
 
 def scan(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -184,6 +184,14 @@ def test_notices_are_named_and_prose_is_not(spark, docs):
     assert got[2].families == [] and got[3].n_paragraphs == 0
 
 
+def test_frequent_lines_leave_room_for_others(spark, monkeypatch):
+    # Made up: every line but the last stands there 50 times.
+    rows = spark.createDataFrame([(f"line {i}\n" * 50,) for i in range(9)] + [("line 9",)], "text string")
+    monkeypatch.setattr(licenses, "train", lambda paragraphs: paragraphs)
+    assert licenses.fit(rows, rows=10) == [f"line {i}" for i in range(10)]
+    assert len(licenses.fit(rows, rows=4)) == 4 and licenses.fit(rows.limit(0)) == []
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
