@@ -1 +1 @@
-"""Generic DataFrame transforms: dedup, lookups, top-k, merges, quality checks, storage."""
+"""Generic DataFrame transforms: dedup, lookups, top-k, merges, quality checks, partitioned tables."""

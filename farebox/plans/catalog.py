@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from farebox.functions.expressions import round_half_up
-from farebox.operators import storage
+from farebox.operators.partitioned import stored
 from farebox.operators.dedup import first_per_key
 from farebox.operators.windows import top_k
 from farebox.session import configure, work_path
@@ -93,27 +93,27 @@ def normalize_books(spark: SparkSession, docs: DataFrame, dataset_dir: str, load
     parent_flat = flatten_structs(docs).withColumn(
         "row_id", _hash_id(F.lit(load_id), F.lit("books"), F.monotonically_increasing_id())
     ).withColumn("load_id", F.lit(load_id))
-    stored_flat = storage.replace(parent_flat, f"{dataset_dir}/_books_flat")
+    stored_flat = stored(parent_flat, f"{dataset_dir}/_books_flat")
     parts = _split(stored_flat, "books")
-    stored = {}
+    written = {}
     audit = []
     for table, frame in parts.items():
         if table == "books":
             frame = frame.select(*BOOK_FIELDS, "row_id", "load_id")
-        stored[table] = storage.replace(frame, f"{dataset_dir}/{table}")
-        audit.append((table, stored[table].count(), load_id))
+        written[table] = stored(frame, f"{dataset_dir}/{table}")
+        audit.append((table, written[table].count(), load_id))
     from farebox.plans.ingestion import drop_table
 
     drop_table(spark, f"{dataset_dir}/_books_flat")
     audit_df = spark.createDataFrame(audit, "table_name string, row_count long, load_id string")
     audit_df.write.mode("append").parquet(f"{dataset_dir}/_load_audit")
-    return stored
+    return written
 
 
 def run_normalize_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    stored = normalize_books(spark, tables.load(spark, tables_dir, "book_docs"), work_path(spark, "datasets", "open_library"))
-    return stored["books"]
+    written = normalize_books(spark, tables.load(spark, tables_dir, "book_docs"), work_path(spark, "datasets", "open_library"))
+    return written["books"]
 
 
 def _book_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

@@ -23,10 +23,11 @@ from pyspark.sql.types import (
 )
 
 from farebox.functions.expressions import MONEY, duration_minutes, map_codes, surrogate_key, to_money
-from farebox.operators import quality, storage
+from farebox.operators import quality
 from farebox.operators.contract import enforce_contract
 from farebox.operators.dedup import first_per_key
-from farebox.operators.merge import merge_upsert, rows_after_max
+from farebox.operators.merge import rows_after_max
+from farebox.operators.partitioned import PartitionedTable, month_of, stored
 from farebox.session import work_path
 from farebox.sources import tables
 
@@ -226,16 +227,17 @@ def load_fact_incremental(
     """Store the fact under its contract.
 
     First build (or ``full_refresh``): every candidate row.  Later runs: only trips picked
-    up strictly after the stored maximum, upserted on ``trip_id``.  Returns the stored table.
+    up strictly after the stored maximum, upserted on ``trip_id``.  The table is partitioned by
+    pickup month; a load writes only the months of its trips, and no file if it has none.
+    Returns the stored table.
     """
     candidate = enforce_contract(candidate, FACT_CONTRACT)
-    if full_refresh or not storage.exists(spark, fact_dir):
-        return storage.replace(candidate, fact_dir)
-    current = storage.read(spark, fact_dir)
-    fresh = rows_after_max(current, candidate, "pickup_datetime")
-    if fresh.limit(1).count() == 0:
-        return current
-    return storage.replace(merge_upsert(current, fresh, ["trip_id"]), fact_dir)
+    table = PartitionedTable(spark, fact_dir, FACT_CONTRACT, month_of("pickup_datetime"))
+    if full_refresh or not table.exists():
+        return table.create(candidate)
+    # the filter reaches the raw files; what is left is read several times
+    fresh = rows_after_max(table.read(), candidate, "pickup_datetime")
+    return table.upsert(stored(fresh, work_path(spark, "fact_trips_new")), ["trip_id"])
 
 
 def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
@@ -354,13 +356,13 @@ def build_trip_marts(
     clean = clean_trips(spark.table("int_trips_unioned"), tables.payment_types(spark, tables_dir))
     clean.createOrReplaceTempView("int_trips")
 
-    zones_dim = storage.replace(dim_zones(tables.zones(spark, tables_dir)), f"{target_dir}/dim_zones")
+    zones_dim = stored(dim_zones(tables.zones(spark, tables_dir)), f"{target_dir}/dim_zones")
     fact_df = load_fact_incremental(
         spark, f"{target_dir}/fct_trips", fact_trips(spark.table("int_trips"), zones_dim), full_refresh
     )
-    storage.replace(dim_vendors(fact_df), f"{target_dir}/dim_vendors")
-    mart = storage.replace(monthly_zone_revenue(fact_df), f"{target_dir}/fct_monthly_zone_revenue")
-    report = storage.replace(quality.quality_report(spark, fact_df, fact_checks(fact_df, zones_dim, mart)), f"{target_dir}/check_report")
+    stored(dim_vendors(fact_df), f"{target_dir}/dim_vendors")
+    mart = stored(monthly_zone_revenue(fact_df), f"{target_dir}/fct_monthly_zone_revenue")
+    report = stored(quality.quality_report(spark, fact_df, fact_checks(fact_df, zones_dim, mart)), f"{target_dir}/check_report")
     if fail_on_violation:
         quality.enforce(report)
     return mart, report

@@ -3,8 +3,8 @@ fingerprints, backfills, multi-service ingestion, a partitioned Parquet lake, a
 date-partitioned warehouse table, and row-level changes (upsert, delete+insert,
 conditional delete, interval refresh).
 
-Stored tables are snapshot folders (:mod:`farebox.operators.storage`) below the
-checkpoint root; every change is a join followed by a rewrite, never an in-place edit.
+Stored tables lie below the checkpoint root; a change rewrites the partitions that it touches
+(:mod:`farebox.operators.partitioned`), never a file in place.
 """
 
 from __future__ import annotations
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from farebox.functions.expressions import MONEY, row_fingerprint
-from farebox.operators import quality, storage
+from farebox.operators import quality
 from farebox.operators.dedup import first_per_key
-from farebox.operators.merge import delete_insert, delete_where, merge_insert_only, merge_upsert, refresh_interval
+from farebox.operators.merge import delete_insert, merge_insert_only
+from farebox.operators.partitioned import PartitionedTable, day_of, month_of, stored
 from farebox.session import configure, work_path
 from farebox.sources import tables
 from farebox.sources.files import path_exists
@@ -79,12 +80,12 @@ def load_month(spark: SparkSession, raw: DataFrame, service: str, month: str, ta
     files to its own month.  Returns the target after the load.
     """
     staging_dir = f"{staging_root}/{service}_{month.replace('-', '_')}_staging"
-    staged = storage.replace(fingerprint_rows(read_month(raw, service, month), service), staging_dir)
-    stored = spark.read.schema(StructType([*staged.schema, StructField("file_month", StringType())]))
-    fresh = merge_insert_only(stored.parquet(target_dir), staged, "unique_row_id") if path_exists(spark, target_dir) else staged
+    staged = stored(fingerprint_rows(read_month(raw, service, month), service), staging_dir)
+    target = spark.read.schema(StructType([*staged.schema, StructField("file_month", StringType())]))
+    fresh = merge_insert_only(target.parquet(target_dir), staged, "unique_row_id") if path_exists(spark, target_dir) else staged
     fresh.withColumn("file_month", F.lit(month)).write.mode("append").partitionBy("file_month").parquet(target_dir)
     drop_table(spark, staging_dir)
-    return stored.parquet(target_dir).drop("file_month")
+    return target.parquet(target_dir).drop("file_month")
 
 
 def drop_table(spark: SparkSession, table_dir: str) -> None:
@@ -314,7 +315,7 @@ def publish_partitioned(raw: DataFrame, table_dir: str, ts: str, cluster_by: Seq
     out = raw.withColumn("pickup_date", F.to_date(ts))
     keys = ["pickup_date", *cluster_by, ts]  # the time splits a busy day of one key
     out = out.repartitionByRange(parts, *keys) if parts else out.repartitionByRange(*keys)
-    return storage.replace(out, table_dir, partition_by=["pickup_date"], sort_within=cluster_by)
+    return stored(out, table_dir, partition_by=["pickup_date"], sort_within=cluster_by)
 
 
 def run_warehouse_partitioned_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -410,9 +411,10 @@ def run_delete_matching_trips(spark: SparkSession, tables_dir: str) -> DataFrame
     configure(spark)
     cols = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance", "PULocationID", "DOLocationID", "total_amount", "source_file"]
     target_dir = work_path(spark, "raw", "yellow_cleaned")
-    storage.replace(tables.yellow(spark, tables_dir).select(*cols), target_dir)
-    cond = (F.col("passenger_count") == 0) | (F.col("trip_distance") == 0)
-    return storage.replace(delete_where(storage.read(spark, target_dir), cond), target_dir)
+    trips = tables.yellow(spark, tables_dir).select(*cols)
+    table = PartitionedTable(spark, target_dir, trips.schema, month_of("tpep_pickup_datetime"))
+    table.create(trips)
+    return table.replace_where((F.col("passenger_count") == 0) | (F.col("trip_distance") == 0))
 
 
 # Reference SQL: the rows a delete keeps (the predicate is not true; NULL keeps the row).
@@ -433,13 +435,14 @@ def run_merge_upsert_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     july = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
     mid_june = dt.datetime(2024, 6, 15, tzinfo=dt.timezone.utc)
     target_dir = work_path(spark, "marts", "trips_upserted")
-    storage.replace(trips.filter(F.col("pickup_datetime") < F.lit(july)), target_dir)
+    table = PartitionedTable(spark, target_dir, trips.schema, month_of("pickup_datetime"))
+    table.create(trips.filter(F.col("pickup_datetime") < F.lit(july)))
     source = trips.filter(F.col("pickup_datetime") >= F.lit(mid_june)).withColumn(
         "total_amount", (F.col("total_amount") + 1).cast(MONEY)
     )
-    source = storage.replace(source, work_path(spark, "marts", "trips_batch"))
+    source = stored(source, work_path(spark, "marts", "trips_batch"))
     for _ in range(2):
-        out = storage.replace(merge_upsert(storage.read(spark, target_dir), source, ["trip_id"]), target_dir)
+        out = table.upsert(source, ["trip_id"])
     return out
 
 
@@ -491,10 +494,10 @@ def stage_interval(yellow: DataFrame, green: DataFrame, payment_names: DataFrame
     return first_per_key(labelled, INTERVAL_KEY, ["taxi_type", "payment_type_name"])
 
 
-def interval_checks(staged: DataFrame) -> list[quality.Check]:
+def interval_checks(table: DataFrame) -> list[quality.Check]:
     return [
         quality.not_null("pickup_datetime_not_null", "pickup_datetime"),
-        quality.scalar("table_not_empty", staged, F.count("*") > 0, True),
+        quality.scalar("table_not_empty", table, F.count("*") > 0, True),
     ]
 
 
@@ -504,18 +507,17 @@ MARCH = (dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 4, 1
 
 
 def refresh_staged(spark: SparkSession, tables_dir: str, target_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Delete ``[start, end)`` from the staged table and insert its recomputed rows.  The
-    table's checks run first: on a violation the job fails and the stored table stays."""
+    """Delete ``[start, end)`` from the staged table and insert its recomputed rows.  These are
+    stored and checked first: on a violation the job fails and the table stays.  The table is
+    partitioned by pickup day, and only the days of the interval are written."""
     fresh = stage_interval(
         tables.yellow(spark, tables_dir), tables.green(spark, tables_dir), tables.payment_names(spark, tables_dir), start, end
     )
-    if storage.exists(spark, target_dir):
-        merged = refresh_interval(storage.read(spark, target_dir), fresh, "pickup_datetime", start, end)
-    else:
-        merged = fresh
-    checked = storage.replace(merged, f"{target_dir}_candidate")
-    quality.enforce(quality.quality_report(spark, checked, interval_checks(checked)))
-    return storage.replace(checked, target_dir)
+    checked = stored(fresh, work_path(spark, "staging", "trips_candidate"))
+    table = PartitionedTable(spark, target_dir, checked.schema, day_of("pickup_datetime"))
+    interval = (F.col("pickup_datetime") >= F.lit(start)) & (F.col("pickup_datetime") < F.lit(end))
+    quality.enforce(quality.quality_report(spark, checked, interval_checks(checked.unionByName(table.read().where(~interval)))))
+    return table.replace_where(interval, checked)
 
 
 def run_stage_trips_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -561,17 +563,15 @@ def daily_payment_report(staged: DataFrame) -> DataFrame:
 
 
 def refresh_report(spark: SparkSession, staged: DataFrame, report_dir: str, first: dt.date, end: dt.date) -> DataFrame:
-    """Replace report dates ``[first, end)`` with their recomputed rows; check counts."""
+    """Replace report dates ``[first, end)`` with their recomputed rows, once their counts are
+    checked.  The table is partitioned by month."""
     fresh = daily_payment_report(
         staged.filter((F.to_date("pickup_datetime") >= F.lit(first)) & (F.to_date("pickup_datetime") < F.lit(end)))
     )
-    if storage.exists(spark, report_dir):
-        merged = refresh_interval(storage.read(spark, report_dir), fresh, "trip_date", first, end)
-    else:
-        merged = fresh
-    out = storage.replace(merged, report_dir)
-    quality.enforce(quality.quality_report(spark, out, [quality.sign("trip_count_non_negative", "trip_count", strict=False)]))
-    return out
+    checked = stored(fresh, work_path(spark, "reports", "trips_report_candidate"))
+    quality.enforce(quality.quality_report(spark, checked, [quality.sign("trip_count_non_negative", "trip_count", strict=False)]))
+    table = PartitionedTable(spark, report_dir, checked.schema, month_of("trip_date"))
+    return table.replace_where((F.col("trip_date") >= F.lit(first)) & (F.col("trip_date") < F.lit(end)), checked)
 
 
 def run_daily_payment_report(spark: SparkSession, tables_dir: str) -> DataFrame:

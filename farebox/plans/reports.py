@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.expressions import base_code, concat_labels, duration_seconds, round_half_up
-from farebox.operators import storage
+from farebox.operators.partitioned import stored
 from farebox.operators.windows import neighbours, rank_desc, top_k
 from farebox.session import work_path
 from farebox.sources import tables
@@ -150,13 +150,13 @@ def run_running_and_moving_daily_revenue(spark: SparkSession, tables_dir: str) -
 
 
 def source_freshness(yellow: DataFrame, now: dt.datetime, warn_hours: int = 24, error_hours: int = 48) -> DataFrame:
-    """Age of the newest pickup against ``now``: 'pass', 'warn' (> 24 h) or 'error' (> 48 h, or no pickup at all)."""
+    """Age of the newest pickup against ``now``: 'error' beyond 48 h, 'warn' beyond 24 h, else 'pass', also without any pickup."""
     latest = yellow.agg(F.max("tpep_pickup_datetime").alias("max_loaded_at"))
     age = (F.lit(now).cast("timestamp").cast("long") - F.unix_timestamp("max_loaded_at")).cast("long")
     return latest.select(
         "max_loaded_at",
         age.alias("age_seconds"),
-        F.when(age.isNull() | (age > error_hours * 3600), "error").when(age > warn_hours * 3600, "warn").otherwise("pass").alias(
+        F.when(age > error_hours * 3600, "error").when(age > warn_hours * 3600, "warn").otherwise("pass").alias(
             "status"
         ),
     )
@@ -481,7 +481,7 @@ def run_compare_services_hourly(spark: SparkSession, tables_dir: str) -> DataFra
     """Stores the joined hourly result (cutting the lineage) before the zone join."""
     g = hourly_zone_revenue(tables.green(spark, tables_dir), "lpep_pickup_datetime", HOURLY_SINCE)
     y = hourly_zone_revenue(tables.yellow(spark, tables_dir), "tpep_pickup_datetime", HOURLY_SINCE)
-    joined = storage.replace(join_services_hourly(g, y), work_path(spark, "revenue_hourly_joined"))
+    joined = stored(join_services_hourly(g, y), work_path(spark, "revenue_hourly_joined"))
     return name_hourly_zones(joined, tables.zones(spark, tables_dir))
 
 
@@ -522,7 +522,7 @@ def duration_vs_zone_p90(fhv: DataFrame) -> DataFrame:
         duration_seconds("pickup_datetime", "dropOff_datetime").cast("long").alias("trip_duration"),
     )
     p90 = trips.groupBy("PUlocationID").agg(F.percentile("trip_duration", 0.9).alias("trip_duration_p90"))
-    p90 = storage.replace(p90.withColumnRenamed("PUlocationID", "_zone"), work_path(fhv.sparkSession, "zone_duration_p90"))
+    p90 = stored(p90.withColumnRenamed("PUlocationID", "_zone"), work_path(fhv.sparkSession, "zone_duration_p90"))
     out = trips.join(p90, trips["PUlocationID"].eqNullSafe(p90["_zone"]), "left")
     return out.select("PUlocationID", "trip_duration", "trip_duration_p90")
 

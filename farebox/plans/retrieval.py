@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.operators import storage
+from farebox.operators.partitioned import stored
 from farebox.session import configure, work_path
 from farebox.sources import tables
 
@@ -49,7 +49,7 @@ def run_embed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilds the stored document vectors (replacing the previous store)."""
     configure(spark)
     vectors = embed_documents(tables.load(spark, tables_dir, "documents"))
-    return storage.replace(vectors, work_path(spark, "vectors", "documents", unique=False))
+    return stored(vectors, work_path(spark, "vectors", "documents", unique=False))
 
 
 def _valid_vectors(vectors: DataFrame, id_col: str, vec_col: str) -> DataFrame:

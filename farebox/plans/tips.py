@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebox.operators import storage
+from farebox.operators.partitioned import stored
 from farebox.session import configure, work_path
 from farebox.sources import tables
 
@@ -57,7 +57,7 @@ FROM yellow_trips WHERE fare_amount <> 0
 def store_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the stored feature table and return it."""
     configure(spark)
-    return storage.replace(tip_features(tables.yellow(spark, tables_dir)), work_path(spark, "ml", "tip_features"))
+    return stored(tip_features(tables.yellow(spark, tables_dir)), work_path(spark, "ml", "tip_features"))
 
 
 def run_tip_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:

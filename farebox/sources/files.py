@@ -24,6 +24,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+
+
 def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str) -> DataFrame:
     """Typed CSV (plain or gzip) with a header; empty fields are NULL and timestamps parse
     as ``yyyy-MM-dd HH:mm:ss``.  Gzip files cannot be split, so a single large file is one

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.operators import storage
+from farebox.operators.partitioned import stored
 from farebox.operators.windows import neighbours
 from farebox.session import work_path
 from farebox.streaming.decode import ARRIVAL_ORDER
@@ -141,7 +141,7 @@ def sessions_closed(
     flagged = with_arrival_watermark(events.select(key, event_time, *ARRIVAL_ORDER), event_time, delay_seconds)
     kept = flagged.filter(~late(F.col(event_time) + gap)).select(key, event_time)
     # stored, as every step below reads them
-    kept = storage.replace(kept, work_path(events.sparkSession, "streams", "session_events"))
+    kept = stored(kept, work_path(events.sparkSession, "streams", "session_events"))
     times = kept.select(key, event_time).distinct()
     with_prev = neighbours(times, key, event_time, "_prev", "_next")
     starts = with_prev.withColumn(

@@ -5,45 +5,60 @@ decoders only need ``key``, ``value``, ``topic``, ``partition``, ``offset`` and
 ``timestamp``).  Every query has its own checkpoint folder under
 ``spark.checkpoint.dir``, so a restarted job resumes where it stopped.
 
-``EventWindowProcessor`` is a ``foreachBatch`` sink that applies the per-arrival
-watermark rule exactly whatever the micro-batch boundaries: the largest event time and
-the open windows are carried from batch to batch in a stored state table, written as one
-committed snapshot per batch, and a replayed batch id is ignored.  The result therefore
-does not depend on where a stream was stopped and resumed.
+Windows take two queries.  The first marks each message with the watermark that it met on
+arrival, which Spark's own watermark, moved between micro-batches, doesn't tell, and appends it
+to a log of arrivals.  The second leaves out the late ones and aggregates the rest in Spark's
+windows and sessions, whose state Spark keeps.  Its watermark is never ahead of the one that a
+message met, so it drops nothing more, and the result doesn't depend on where batches end.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
-from farebox.operators import storage
+from farebox.operators.partitioned import PartitionedTable, bucket_of, day_of, stored
 from farebox.session import configure, work_path
-from farebox.sources.streams import read_parquet_stream
+from farebox.sources.files import make_folder, path_exists
+from farebox.sources.streams import Start, read_parquet_stream, read_topic
 from farebox.streaming import decode
 from farebox.streaming.eventtime import late, with_arrival_watermark
 
-def run_to_end(query: StreamingQuery) -> None:
+#: Process what is there, then stop.  ``{"processingTime": "1 minute"}`` looks again at that interval.
+ALL_THERE_IS = {"availableNow": True}
+MESSAGE_SCHEMA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+
+
+def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return query
+
+
+def stop_cleanly(query: StreamingQuery) -> None:
+    """Stop a query that runs at intervals, once it has processed everything that has arrived."""
+    query.processAllAvailable()
+    query.stop()
 
 
 @dataclass(frozen=True)
 class WindowSpec:
-    """A tumbling event-time aggregate.
+    """An event-time aggregate in windows of ``size``, or in sessions with that gap.
 
-    ``prepare`` turns a micro-batch of raw messages into events carrying ``event_time``,
-    the ``keys``, the summed columns and the arrival-order columns.  ``sums`` maps output
-    name to input column (``None`` counts events).  ``lateness_seconds`` keeps windows open
-    for late events after they are first emitted; with ``emit_open`` the result also holds
-    windows the watermark has not closed yet (the corrected-windows table).
+    ``prepare`` turns raw messages into events carrying ``event_time``, the ``keys``, the summed
+    columns and the arrival-order columns.  ``sums`` maps output name to input column (``None``
+    counts events).  With ``lateness_seconds``, windows take late events for that long after
+    they closed, and their rows change with each; else closed windows are final.  ``emit`` then
+    says which changes are published: all ("updates"), or from a window's closing on ("closed").
     """
 
     prepare: Callable[[DataFrame], DataFrame]
@@ -53,125 +68,153 @@ class WindowSpec:
     sums: tuple[tuple[str, str | None], ...]
     delay_seconds: float = 5.0
     lateness_seconds: float = 0.0
-    emit_open: bool = False
+    sessions: bool = False
+    emit: str = "closed"
 
+    def window_end(self) -> Column:
+        """End of the window that an event falls in, or of a session that it starts."""
+        return F.col(self.event_time) + F.expr(f"INTERVAL {self.size}") if self.sessions else F.window(self.event_time, self.size).end
 
-class EventWindowProcessor:
-    """``foreachBatch`` sink applying the per-arrival watermark rule exactly.
+    def arrivals(self, events: DataFrame, latest: int | None = None) -> DataFrame:
+        """What is kept of each event, with the watermark that it met and whether it was late."""
+        columns = dict.fromkeys([*decode.ARRIVAL_ORDER, self.event_time, *self.keys, *[c for _, c in self.sums if c]])
+        framed = events.select(*columns, self.window_end().alias("_end"))
+        flagged = with_arrival_watermark(framed, self.event_time, self.delay_seconds, latest)
+        return flagged.select(*columns, "watermark", late(F.col("_end"), self.lateness_seconds).alias("late"))
 
-    Windows that can take no more events are appended to ``state_dir/closed`` under
-    their batch id (re-running a batch overwrites just its own part).  The state
-    snapshot under ``state_dir/open`` holds only the open partial windows and a
-    ``progress`` row with the last batch id and the largest event time seen (in microseconds), so each
-    batch rewrites state proportional to the open windows, not to the stream's history.
-    A batch id at or below the committed one is a replay and is ignored.
-    """
+    def aggregate(self, arrivals: DataFrame) -> DataFrame:
+        """Windows over a stream of ``arrivals``; its progress reports how many were ``dropped``."""
+        counted = arrivals.observe("arrivals", F.count(F.lit(1)).alias("events"), F.count_if("late").alias("dropped"))
+        open_for = round((self.delay_seconds + self.lateness_seconds) * 1000)
+        kept = counted.where(~F.col("late")).withWatermark(self.event_time, f"{open_for} milliseconds")
+        frame = F.session_window(self.event_time, self.size) if self.sessions else F.window(self.event_time, self.size)
+        sums = [(F.count("*") if column is None else F.sum(column)).alias(name) for name, column in self.sums]
+        grouped = kept.groupBy(frame.alias("_w"), *self.keys).agg(*sums, F.max(self.event_time).alias("latest"))
+        return grouped.select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), *self.keys, *[n for n, _ in self.sums], "latest")
 
-    def __init__(self, spec: WindowSpec, state_dir: str):
-        self.spec = spec
-        self.open_dir = f"{state_dir}/open"
-        self.closed_dir = f"{state_dir}/closed"
-
-    def _windows(self, events: DataFrame) -> DataFrame:
-        spec = self.spec
-        aggs = [(F.count("*") if col is None else F.sum(col)).alias(name) for name, col in spec.sums]
-        return events.groupBy(
-            F.col("_win.start").alias("window_start"), F.col("_win.end").alias("window_end"), *spec.keys
-        ).agg(*aggs)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        spec = self.spec
-        state = storage.read(spark, self.open_dir) if storage.exists(spark, self.open_dir) else None
-        prior_max = None
-        if state is not None:
-            progress = state.filter("kind = 'progress'").select("batch_id", "max_event_time").first()
-            if progress["batch_id"] >= batch_id:
-                return  # replay of a committed batch
-            prior_max = progress["max_event_time"]
-
-        events = spec.prepare(batch).withColumn("_win", F.window(spec.event_time, spec.size)).persist()
-        flagged = with_arrival_watermark(events, spec.event_time, spec.delay_seconds, prior_max)
-        fresh = self._windows(flagged.filter(~late(F.col("_win.end"), spec.lateness_seconds)))
-        names = [n for n, _ in spec.sums]
-        if state is not None:
-            prev = state.filter("kind = 'open'").select(*fresh.columns)
-            fresh = fresh.unionByName(prev).groupBy("window_start", "window_end", *spec.keys).agg(
-                *[F.sum(n).alias(n) for n in names]
-            )
-        batch_max = events.agg(F.unix_micros(F.max(spec.event_time)).alias("m")).first()["m"]
-        known = [t for t in (prior_max, batch_max) if t is not None]
-        new_max = max(known) if known else None
-        if new_max is None:
-            settled = F.lit(False)
-        else:
-            # A window can take no more events once its end plus the allowed lateness
-            # is at or below the watermark.
-            horizon = new_max - int((spec.delay_seconds + spec.lateness_seconds) * 1e6)
-            settled = F.col("window_end") <= F.timestamp_micros(F.lit(horizon))
-        windows = (
-            fresh.withColumn("kind", F.when(settled, "closed").otherwise("open"))
-            .withColumn("batch_id", F.lit(None).cast("long"))
-            .withColumn("max_event_time", F.lit(None).cast("long"))
-        )
-        types = dict(windows.dtypes)
-        special = {"kind": F.lit("progress"), "batch_id": F.lit(batch_id), "max_event_time": F.lit(new_max)}
-        progress_row = spark.range(0, 1, 1, 1).select(
-            *[special.get(c, F.lit(None)).cast(types[c]).alias(c) for c in windows.columns]
-        )
-        windows = windows.persist()
-        closed = windows.filter("kind = 'closed'").drop("kind", "batch_id", "max_event_time")
-        closed.write.mode("overwrite").parquet(f"{self.closed_dir}/batch_id={batch_id}")
-        still_open = windows.filter("kind = 'open'")
-        storage.write(still_open.unionByName(progress_row), self.open_dir, prune=True)
-        windows.unpersist()
-        events.unpersist()
-
-    def result(self, spark: SparkSession) -> DataFrame:
-        """The keyed result: closed windows, plus still-open ones with ``emit_open``."""
-        spec = self.spec
-        cols = ["window_start", "window_end", *spec.keys, *[n for n, _ in spec.sums]]
-        state = storage.read(spark, self.open_dir)
-        open_rows = state.filter("kind = 'open'").select(*cols)
-        closed = spark.read.parquet(self.closed_dir).select(*cols)
-        out = closed.unionByName(open_rows)
-        if not spec.emit_open:
-            latest = state.filter("kind = 'progress'").select("max_event_time").first()["max_event_time"]
-            if latest is None:
-                return out.limit(0)
-            closing = latest - int(spec.delay_seconds * 1e6)
-            out = out.filter(F.col("window_end") <= F.timestamp_micros(F.lit(closing)))
-        return out
-
-
-def start_windows(
-    spark: SparkSession, spec: WindowSpec, topic: str, source_path: str, state_dir: str, checkpoint_dir: str
-) -> StreamingQuery:
-    """Start (or resume from ``checkpoint_dir``) a windowed stream over every file
-    available now in ``source_path``."""
+
+class LatestSeen:
+    """The largest event time (in microseconds) up to each batch, in a small file for each."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def until(self, batch_id: int) -> int | None:
+        own = f"{self.path}/{batch_id}"
+        return self.spark.read.parquet(own).first()["latest"] if path_exists(self.spark, own) else None
+
+    def put(self, batch_id: int, batch: DataFrame, column: str) -> int | None:
+        """Add the batch's; a repeated batch leaves the same."""
+        own = batch.agg(F.unix_micros(F.max(column)).alias("latest")).first()["latest"]
+        latest = max((t for t in (own, self.until(batch_id - 1)) if t is not None), default=None)
+        stored(self.spark.createDataFrame([(latest,)], "latest long"), f"{self.path}/{batch_id}")
+        return latest
+
+
+def start_arrivals(spark: SparkSession, spec: WindowSpec, messages: DataFrame, root: str, trigger: dict = ALL_THERE_IS) -> StreamingQuery:
+    """Start (or resume) the query that appends a stream of ``messages`` to the log of arrivals below ``root``."""
+    seen = LatestSeen(spark, f"{root}/latest_arrivals")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        own = f"{root}/arrivals/batch_id={batch_id}"
+        # a batch is repeated after a failure; the next query may have read what it wrote
+        if not path_exists(spark, f"{own}/_SUCCESS"):
+            spec.arrivals(spec.prepare(batch), seen.until(batch_id - 1)).write.mode("overwrite").parquet(own)
+        seen.put(batch_id, spark.read.parquet(own), spec.event_time)
+
+    return messages.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint_arrivals").trigger(**trigger).start()
+
+
+def read_arrivals(spark: SparkSession, spec: WindowSpec, root: str) -> DataFrame:
+    """The log of arrivals as a stream."""
+    schema = spec.arrivals(spec.prepare(spark.createDataFrame([], MESSAGE_SCHEMA))).schema
+    make_folder(spark, f"{root}/arrivals")
+    return spark.readStream.schema(StructType([*schema, StructField("batch_id", LongType())])).parquet(f"{root}/arrivals")
+
+
+def window_table(spark: SparkSession, spec: WindowSpec, root: str) -> PartitionedTable:
+    """The keyed table of a window stream, partitioned by day."""
+    arrivals = spec.arrivals(spec.prepare(spark.createDataFrame([], MESSAGE_SCHEMA)))
+    schema = spec.aggregate(arrivals).drop("latest").schema
+    return PartitionedTable(spark, f"{root}/table", StructType([StructField(f.name, f.dataType) for f in schema]), day_of("window_start"))
+
+
+def start_windows(spark: SparkSession, spec: WindowSpec, root: str, trigger: dict = ALL_THERE_IS) -> StreamingQuery:
+    """Start (or resume) the query that aggregates the arrivals into the keyed table below ``root``.
+
+    Each batch rewrites only the days that its windows lie in.  What it publishes goes to its own
+    part of the folder ``topic``, as messages whose key holds the window's bounds.
+    """
+    table = window_table(spark, spec, root)
+    seen = LatestSeen(spark, f"{root}/latest_windows")
+    keys = ["window_start", "window_end", *spec.keys]
+    delay = round(spec.delay_seconds * 1e6)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changed = stored(batch, f"{root}/changes/{batch_id}")
+        table.upsert(changed.drop("latest"), keys)
+        due = changed.drop("latest")
+        if spec.lateness_seconds and spec.emit == "closed":
+            before, now = seen.until(batch_id - 1), seen.put(batch_id, changed, "latest")
+            end, low = F.unix_micros("window_end"), (before or 0) - delay
+            # windows that closed with this batch, and earlier ones that it corrected
+            closing = table.read().where((end > low) & (end <= (now or 0) - delay))
+            due = closing.unionByName(due.where(end <= low))
+        message = due.select(F.to_json(F.struct(*keys)).alias("key"), F.to_json(F.struct(*[n for n, _ in spec.sums])).alias("value"))
+        message.write.mode("overwrite").parquet(f"{root}/topic/batch_id={batch_id}")
+
+    windows = spec.aggregate(read_arrivals(spark, spec, root))
+    writer = windows.writeStream.outputMode("update" if spec.lateness_seconds else "append")
+    return writer.foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint_windows").trigger(**trigger).start()
+
+
+def run_windows(spark: SparkSession, spec: WindowSpec, topic: str, log_path: str, root: str, start: Start = "earliest") -> DataFrame:
+    """Take a window stream over everything in the log that it hasn't read yet; return its table.
+
+    All its tables and checkpoints lie below ``root``; with the same one it resumes.
+    """
     configure(spark)
-    messages = read_parquet_stream(spark, source_path).filter(F.col("topic") == topic)
-    return (
-        messages.writeStream.foreachBatch(EventWindowProcessor(spec, state_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    messages = read_topic(spark, log_path, topic, start, f"{root}/start")
+    run_to_end(start_arrivals(spark, spec, messages, root))
+    run_to_end(start_windows(spark, spec, root))
+    return window_table(spark, spec, root).read()
 
 
-def run_windows(spark: SparkSession, spec: WindowSpec, topic: str, log_path: str, name: str) -> DataFrame:
-    """Run a windowed stream over the whole log; return its result table."""
-    root = work_path(spark, "streams", name)
-    run_to_end(start_windows(spark, spec, topic, log_path, f"{root}/state", f"{root}/checkpoint"))
-    return EventWindowProcessor(spec, f"{root}/state").result(spark)
+def recover_windows(spark: SparkSession, spec: WindowSpec, topic: str, log_path: str, root: str, since: dt.datetime) -> DataFrame:
+    """Rebuild the table of a window stream from a point in time on, after its checkpoints are lost.
 
+    The topic is read anew from the first message that arrived at or after ``since``, and the
+    windows from ``since`` on are replaced; earlier ones, for which messages are missing, stay.
+    Return the table.
+    """
+    anew = run_windows(spark, spec, topic, log_path, work_path(spark, "streams", "recovered"), since)
+    affected = F.col("window_start") >= F.lit(since)
+    return window_table(spark, spec, root).replace_where(affected, anew.where(affected))
 
-def _rides(batch: DataFrame) -> DataFrame:
-    return decode.decode_rides(batch)
 
+def run_sessions(spark: SparkSession, spec: WindowSpec, topic: str, log_path: str, root: str) -> DataFrame:
+    """Append the sessions that close to a table, for everything in the log not read yet.
 
-def _green(batch: DataFrame) -> DataFrame:
-    return decode.decode_green_rides(batch)
+    A session that has closed isn't opened again by a later batch.
+    """
+    configure(spark)
+    run_to_end(start_arrivals(spark, spec, read_topic(spark, log_path, topic), root))
+    sessions = spec.aggregate(read_arrivals(spark, spec, root)).drop("latest")
+    writer = sessions.writeStream.format("parquet").option("path", f"{root}/table").option("checkpointLocation", f"{root}/checkpoint_sessions")
+    run_to_end(writer.trigger(**ALL_THERE_IS).start())
+    return spark.read.schema(sessions.schema).parquet(f"{root}/table")
+
+
+def late_arrivals(spark: SparkSession, spec: WindowSpec, topic: str, log_path: str, root: str) -> tuple[DataFrame, int]:
+    """(table of the late messages, how many the query's progress reports)."""
+    configure(spark)
+    run_to_end(start_arrivals(spark, spec, read_topic(spark, log_path, topic), root))
+    arrivals = read_arrivals(spark, spec, root).observe("arrivals", F.count_if("late").alias("dropped"))
+    dropped = arrivals.where("late").select("partition", "offset", F.col(spec.event_time).alias("event_time"), "watermark")
+    writer = dropped.writeStream.format("parquet").option("path", f"{root}/late").option("checkpointLocation", f"{root}/checkpoint_late")
+    query = run_to_end(writer.trigger(**ALL_THERE_IS).start())
+    reported = sum(p.observedMetrics["arrivals"]["dropped"] for p in query.recentProgress if "arrivals" in p.observedMetrics)
+    return spark.read.schema(dropped.schema).parquet(f"{root}/late"), reported
 
 
 def _keyed_messages(batch: DataFrame) -> DataFrame:
@@ -180,51 +223,32 @@ def _keyed_messages(batch: DataFrame) -> DataFrame:
 
 
 REVENUE_SUMS = (("num_trips", None), ("total_revenue", "total_amount"))
-HOURLY_ZONE_REVENUE = WindowSpec(_rides, "pickup_datetime", "1 hour", ("PULocationID",), REVENUE_SUMS)
-HOURLY_ZONE_CORRECTIONS = WindowSpec(
-    _rides, "pickup_datetime", "1 hour", ("PULocationID",), REVENUE_SUMS, lateness_seconds=3600.0, emit_open=True
-)
-HOURLY_TIPS = WindowSpec(_green, "pickup_datetime", "1 hour", (), (("total_tips", "tip_amount"),))
-ZONE_FIVE_MINUTES = WindowSpec(_green, "pickup_datetime", "5 minutes", ("PULocationID",), (("num_trips", None),))
+HOURLY_ZONE_REVENUE = WindowSpec(decode.decode_rides, "pickup_datetime", "1 hour", ("PULocationID",), REVENUE_SUMS)
+HOURLY_ZONE_CORRECTIONS = WindowSpec(decode.decode_rides, "pickup_datetime", "1 hour", ("PULocationID",), REVENUE_SUMS, lateness_seconds=3600.0)
+HOURLY_TIPS = WindowSpec(decode.decode_green_rides, "pickup_datetime", "1 hour", (), (("total_tips", "tip_amount"),))
+ZONE_TEN_SECONDS = WindowSpec(decode.decode_rides, "pickup_datetime", "10 seconds", ("PULocationID",), (("num_trips", None),))
+ZONE_FIVE_MINUTES = WindowSpec(decode.decode_green_rides, "pickup_datetime", "5 minutes", ("PULocationID",), (("num_trips", None),))
+ZONE_SESSIONS = WindowSpec(decode.decode_green_rides, "pickup_datetime", "5 minutes", ("PULocationID",), (("num_trips", None),), sessions=True)
 KEY_COUNTS_WITH_GRACE = WindowSpec(
-    _keyed_messages, "msg_time", "10 seconds", ("key",), (("count", None),),
-    delay_seconds=0.0, lateness_seconds=5.0, emit_open=True,
+    _keyed_messages, "msg_time", "10 seconds", ("key",), (("count", None),), delay_seconds=0.0, lateness_seconds=5.0, emit="updates"
 )
 
 
-def start_hourly_zone_revenue(
-    spark: SparkSession, source_path: str, state_dir: str, checkpoint_dir: str
-) -> StreamingQuery:
-    """The hourly trips-and-revenue stream over the 'rides' topic."""
-    return start_windows(spark, HOURLY_ZONE_REVENUE, "rides", source_path, state_dir, checkpoint_dir)
-
-
-def hourly_zone_revenue_result(spark: SparkSession, state_dir: str) -> DataFrame:
-    out = EventWindowProcessor(HOURLY_ZONE_REVENUE, state_dir).result(spark)
-    return out.select("window_start", "PULocationID", "num_trips", "total_revenue")
-
-
-def hourly_zone_revenue(spark: SparkSession, log_path: str) -> DataFrame:
-    """Run the stream over the whole log and return its keyed result table."""
-    out = run_windows(spark, HOURLY_ZONE_REVENUE, "rides", log_path, "hourly_zone_revenue")
-    return out.select("window_start", "PULocationID", "num_trips", "total_revenue")
-
-
-def pass_through(spark: SparkSession, log_path: str) -> DataFrame:
-    """Append decoded rides to a Parquet sink table (exactly once through the checkpoint)."""
+def start_pass_through(spark: SparkSession, source_path: str, root: str, start: Start = "earliest", trigger: dict = ALL_THERE_IS) -> StreamingQuery:
+    """Start (or resume) appending decoded rides to the table below ``root``, each exactly once."""
     configure(spark)
-    root = work_path(spark, "streams", "rides_pass_through")
-    rides = decode.decode_rides(read_parquet_stream(spark, log_path).filter(F.col("topic") == "rides"))
+    rides = decode.decode_rides(read_topic(spark, source_path, "rides", start, f"{root}/start"))
     view = rides.select(
         "partition", "offset", "PULocationID", "DOLocationID", "trip_distance", "total_amount", "pickup_datetime"
     )
-    run_to_end(
-        view.writeStream.format("parquet")
-        .option("path", f"{root}/table")
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = view.writeStream.format("parquet").option("path", f"{root}/table").option("checkpointLocation", f"{root}/checkpoint")
+    return writer.trigger(**trigger).start()
+
+
+def pass_through(spark: SparkSession, log_path: str) -> DataFrame:
+    """Append all decoded rides of the log to a Parquet sink table and return it."""
+    root = work_path(spark, "streams", "rides_pass_through")
+    run_to_end(start_pass_through(spark, log_path, root))
     return spark.read.parquet(f"{root}/table")
 
 
@@ -288,7 +312,7 @@ def vendor_counts_to_topic(spark: SparkSession, log_path: str) -> DataFrame:
     counts = sliding_vendor_counts_view(rides)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        storage.write(vendor_count_messages(batch), topic_dir)
+        stored(vendor_count_messages(batch), topic_dir)
 
     run_to_end(
         counts.writeStream.outputMode("complete")
@@ -297,39 +321,38 @@ def vendor_counts_to_topic(spark: SparkSession, log_path: str) -> DataFrame:
         .trigger(availableNow=True)
         .start()
     )
-    return storage.read(spark, topic_dir)
+    return spark.read.parquet(topic_dir)
+
+
+def vendor_table(spark: SparkSession, table_dir: str) -> PartitionedTable:
+    """The keyed table of running counts, in buckets of vendors."""
+    return PartitionedTable(spark, table_dir, StructType.fromDDL("vendor_id int, count long"), bucket_of(["vendor_id"]))
 
 
 def start_vendor_running_count(
-    spark: SparkSession, source_path: str, table_dir: str, changelog_dir: str, checkpoint_dir: str
+    spark: SparkSession, source_path: str, table_dir: str, changelog_dir: str, checkpoint_dir: str, trigger: dict = ALL_THERE_IS
 ) -> StreamingQuery:
     """Unbounded ride count per vendor in update mode.
 
     Each micro-batch emits only the keys whose count changed, with their new count; the
     changes are written to the batch's own part of a changelog topic folder and upserted
-    into the keyed table.  A batch that is replayed after a failure repeats both writes with
-    the same result, wherever the failure was.
+    into the keyed table, of which only their buckets are rewritten.  A batch that is replayed
+    after a failure repeats both writes with the same result, wherever the failure was.
     """
-    from farebox.operators.merge import merge_upsert
     from farebox.streaming.rides import vendor_running_count_view
 
     configure(spark)
-    rides = decode.decode_delimited(read_parquet_stream(spark, source_path).filter(F.col("topic") == "rides_csv"))
-    counts = vendor_running_count_view(rides)
+    rides = decode.decode_delimited(read_topic(spark, source_path, "rides_csv"))
+    table = vendor_table(spark, table_dir)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        own = f"{changelog_dir}/batch_id={batch_id}"
-        batch.select("vendor_id", "count").write.mode("overwrite").parquet(own)
-        changes = spark.read.schema(batch.select("vendor_id", "count").schema).parquet(own)
-        current = storage.read(spark, table_dir) if storage.exists(spark, table_dir) else None
-        merged = changes if current is None else merge_upsert(current, changes, ["vendor_id"])
-        storage.write(merged, table_dir)
+        table.upsert(stored(batch.select("vendor_id", "count"), f"{changelog_dir}/batch_id={batch_id}"), ["vendor_id"])
 
     return (
-        counts.writeStream.outputMode("update")
+        vendor_running_count_view(rides).writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
 
@@ -340,7 +363,7 @@ def vendor_running_count(spark: SparkSession, log_path: str) -> DataFrame:
     run_to_end(
         start_vendor_running_count(spark, log_path, f"{root}/table", f"{root}/changelog", f"{root}/checkpoint")
     )
-    return storage.read(spark, f"{root}/table")
+    return vendor_table(spark, f"{root}/table").read()
 
 
 def pickup_dropoff_join(spark: SparkSession, log_path: str) -> DataFrame:

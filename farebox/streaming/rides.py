@@ -125,7 +125,9 @@ def run_stream_hourly_zone_revenue(spark: SparkSession, tables_dir: str) -> Data
     """Runs the Structured Streaming query over the log into its keyed upsert table."""
     from farebox.streaming import live
 
-    return live.hourly_zone_revenue(spark, tables.table_path(tables_dir, "ride_messages"))
+    return live.run_windows(
+        spark, live.HOURLY_ZONE_REVENUE, "rides", tables.table_path(tables_dir, "ride_messages"), work_path(spark, "streams", "hourly_zone_revenue")
+    ).select("window_start", "PULocationID", "num_trips", "total_revenue")
 
 
 def run_stream_late_window_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +135,7 @@ def run_stream_late_window_corrections(spark: SparkSession, tables_dir: str) ->
     from farebox.streaming import live
 
     out = live.run_windows(
-        spark, live.HOURLY_ZONE_CORRECTIONS, "rides", tables.table_path(tables_dir, "ride_messages"), "late_corrections"
+        spark, live.HOURLY_ZONE_CORRECTIONS, "rides", tables.table_path(tables_dir, "ride_messages"), work_path(spark, "streams", "late_corrections")
     )
     return out.select("window_start", "PULocationID", "num_trips", "total_revenue")
 
@@ -144,7 +146,13 @@ def late_rides_view(rides: DataFrame) -> DataFrame:
 
 
 def run_stream_late_events_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return late_rides_view(decode.decode_rides(_topic(spark, tables_dir, "rides")))
+    """Runs the stream that lists late rides and counts them in its progress."""
+    from farebox.streaming import live
+
+    late, _ = live.late_arrivals(
+        spark, live.ZONE_TEN_SECONDS, "rides", tables.table_path(tables_dir, "ride_messages"), work_path(spark, "streams", "late_rides")
+    )
+    return late
 
 
 def window_counts_with_grace_view(rides_msgs: DataFrame) -> DataFrame:
@@ -163,7 +171,7 @@ def run_stream_window_counts_with_grace(spark: SparkSession, tables_dir: str) ->
     from farebox.streaming import live
 
     out = live.run_windows(
-        spark, live.KEY_COUNTS_WITH_GRACE, "rides", tables.table_path(tables_dir, "ride_messages"), "key_counts"
+        spark, live.KEY_COUNTS_WITH_GRACE, "rides", tables.table_path(tables_dir, "ride_messages"), work_path(spark, "streams", "key_counts")
     )
     return out.select("key", "window_start", "window_end", "count")
 
@@ -180,7 +188,7 @@ def run_stream_zone_window_counts(spark: SparkSession, tables_dir: str) -> DataF
     from farebox.streaming import live
 
     out = live.run_windows(
-        spark, live.ZONE_FIVE_MINUTES, "green-trips", tables.table_path(tables_dir, "ride_messages"), "zone_windows"
+        spark, live.ZONE_FIVE_MINUTES, "green-trips", tables.table_path(tables_dir, "ride_messages"), work_path(spark, "streams", "zone_windows")
     )
     return out.select("window_start", "PULocationID", "num_trips")
 
@@ -195,7 +203,7 @@ def run_stream_hourly_tips(spark: SparkSession, tables_dir: str) -> DataFrame:
     from farebox.streaming import live
 
     out = live.run_windows(
-        spark, live.HOURLY_TIPS, "green-trips", tables.table_path(tables_dir, "ride_messages"), "hourly_tips"
+        spark, live.HOURLY_TIPS, "green-trips", tables.table_path(tables_dir, "ride_messages"), work_path(spark, "streams", "hourly_tips")
     )
     return out.select("window_start", "total_tips")
 
@@ -205,10 +213,12 @@ def session_counts_view(green: DataFrame, gap_seconds: int = 300) -> DataFrame:
 
 
 def run_stream_session_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Appends the closed sessions of the log to a sink table and returns the table."""
-    sink = work_path(spark, "streams", "session_counts")
-    session_counts_view(decode.decode_green_rides(_topic(spark, tables_dir, "green-trips"))).write.mode("append").parquet(sink)
-    return spark.read.parquet(sink)
+    """Runs the session stream, appending closed sessions to its table."""
+    from farebox.streaming import live
+
+    return live.run_sessions(
+        spark, live.ZONE_SESSIONS, "green-trips", tables.table_path(tables_dir, "ride_messages"), work_path(spark, "streams", "session_counts")
+    )
 
 
 def sliding_vendor_counts_view(rides_csv: DataFrame) -> DataFrame:

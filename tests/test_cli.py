@@ -1,7 +1,6 @@
 from pyspark.sql import functions as F
 
 from farebox import cli
-from farebox.operators import storage
 from farebox.plans.reports import monthly_revenue_raw
 from farebox.session import work_path
 from farebox.sources import tables
@@ -16,5 +15,5 @@ def test_cli_jobs(spark, sf0001):
     target = work_path(spark, "cli_raw")
     cli.main(["ingest-month", "--tables", sf0001, "--target", target, "--service", "yellow", "--trigger-date", "2024-03-01"])
     cli.main(["ingest-month", "--tables", sf0001, "--target", target, "--service", "yellow", "--month", "2024-03"])
-    loaded = storage.read(spark, f"{target}/yellow_tripdata")
+    loaded = spark.read.parquet(f"{target}/yellow_tripdata")
     assert loaded.count() == tables.yellow(spark, sf0001).filter(F.col("source_file").contains("2024-03")).count()

@@ -3,7 +3,6 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from farebox.operators import storage
 from farebox.plans import dimensional as d
 from farebox.session import work_path
 from tests.compare import assert_same, duck
@@ -76,15 +75,18 @@ def test_later_loads_of_the_fact_take_only_later_trips(spark):
     table = work_path(spark, "fact_loads")
 
     def load(*trips, **options):
-        """Load trips made up for the test: (id, pickup day in January 2024, total)."""
+        """Load trips made up for the test: (id, pickup day of 2024, total)."""
         none = dict.fromkeys(d.FACT_CONTRACT.names)
-        rows = [none | {"trip_id": i, "pickup_datetime": dt.datetime(2024, 1, day), "total_amount": Decimal(total)} for i, day, total in trips]
+        rows = [none | {"trip_id": i, "pickup_datetime": dt.datetime(2024, 1, 1) + dt.timedelta(days=day - 1), "total_amount": Decimal(total)} for i, day, total in trips]
         candidate = spark.createDataFrame([tuple(r.values()) for r in rows], d.FACT_CONTRACT)
         return sorted((r["trip_id"], int(r["total_amount"])) for r in d.load_fact_incremental(spark, table, candidate, **options).collect())
 
     assert load(("a", 1, 10), ("b", 2, 20)) == [("a", 10), ("b", 20)]
     assert load(("a", 1, 11), ("b", 2, 20), ("c", 3, 30)) == [("a", 10), ("b", 20), ("c", 30)]
-    stored = storage.current_path(spark, table)
+    files = lambda: set(spark.read.parquet(table).inputFiles())
+    first = files()
     assert load(("a", 1, 11), ("c", 3, 30)) == [("a", 10), ("b", 20), ("c", 30)]
-    assert storage.current_path(spark, table) == stored
+    assert files() == first  # nothing later, so nothing written
+    assert load(("a", 1, 11), ("d", 45, 40)) == [("a", 10), ("b", 20), ("c", 30), ("d", 40)]
+    assert first < files()  # February's file is new, January's stay
     assert load(("a", 1, 11), full_refresh=True) == [("a", 11)]

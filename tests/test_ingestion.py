@@ -2,7 +2,6 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from farebox.operators import storage
 from farebox.operators.merge import delete_insert, merge_insert_only, merge_upsert, rows_after_max, DuplicateKeyError
 from farebox.plans import ingestion as ing
 from farebox.session import work_path

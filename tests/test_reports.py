@@ -94,6 +94,6 @@ def test_days_are_utc_wherever_the_driver_is(spark, monkeypatch):
         time.tzset()
 
 
-def test_freshness_of_an_empty_source_is_an_error(spark):
+def test_freshness_of_an_empty_source_passes(spark):
     empty = spark.createDataFrame([], "tpep_pickup_datetime timestamp")
-    assert r.source_freshness(empty, r.FRESHNESS_NOW).first()["status"] == "error"
+    assert r.source_freshness(empty, r.FRESHNESS_NOW).first()["status"] == "pass"

@@ -79,8 +79,8 @@ def test_stream_join_bounds(spark):
 
 
 def test_live_stream_equals_replay_and_survives_restart(spark, sf001):
-    expected = r.hourly_zone_revenue_view(decode.decode_rides(tables.messages(spark, sf001, "rides")))
-    live_out = r.run_stream_hourly_zone_revenue(spark, sf001)
+    expected = r.hourly_zone_revenue_view(decode.decode_rides(tables.messages(spark, sf001, "rides"))).withColumn("total_revenue", F.round("total_revenue", 6))
+    live_out = r.run_stream_hourly_zone_revenue(spark, sf001).withColumn("total_revenue", F.round("total_revenue", 6))
     assert live_out.exceptAll(expected).count() == 0 and expected.exceptAll(live_out).count() == 0
     assert expected.count() > 0
 
@@ -94,7 +94,6 @@ def test_memory_table_and_topic(spark, sf001):
 
 
 def test_running_count_emits_changes_per_batch(spark):
-    from farebox.operators import storage
     from farebox.session import work_path
     from farebox.streaming import live
 
@@ -107,7 +106,7 @@ def test_running_count_emits_changes_per_batch(spark):
         live.run_to_end(live.start_vendor_running_count(spark, src, f"{root}/table", f"{root}/log", f"{root}/cp"))
     log = sorted((r["batch_id"], r["vendor_id"], r["count"]) for r in spark.read.parquet(f"{root}/log").collect())
     assert [(v, c) for _, v, c in log] == [(100, 1), (200, 1), (100, 2)]
-    assert sorted(tuple(r) for r in storage.read(spark, f"{root}/table").collect()) == [(100, 2), (200, 1)]
+    assert sorted(tuple(r) for r in live.vendor_table(spark, f"{root}/table").read().collect()) == [(100, 2), (200, 1)]
 
 
 def test_live_streams_equal_their_views(spark, sf001):
@@ -122,8 +121,10 @@ def test_live_streams_equal_their_views(spark, sf001):
         (r.run_stream_hourly_tips, r.hourly_tips_view(green)),
         (r.run_stream_pickup_dropoff_join, r.pickup_dropoff_join_view(rides, pickups)),
     ]
+    # sums of doubles depend on their order by their last digits
+    rounded = lambda df: df.select(*[F.round(c, 6).alias(c) if t == "double" else c for c, t in df.dtypes])
     for run, view in pairs:
-        got = run(spark, sf001)
+        got, view = rounded(run(spark, sf001)), rounded(view)
         assert got.exceptAll(view).count() == 0 and view.exceptAll(got).count() == 0, run.__name__
         assert view.count() > 0, run.__name__
 
@@ -224,7 +225,6 @@ def test_route_sessions_on_dropoff_time_match_brute_force(spark):
 
 
 def test_running_count_resumes_after_a_failure_between_its_writes(spark, monkeypatch):
-    from farebox.operators import storage
     from farebox.session import work_path
     from farebox.streaming import live
 
@@ -236,8 +236,8 @@ def test_running_count_resumes_after_a_failure_between_its_writes(spark, monkeyp
         raise OSError("the table can't be written")
 
     with monkeypatch.context() as patched, pytest.raises(Exception):
-        patched.setattr(storage, "write", fail)
+        patched.setattr(live.PartitionedTable, "upsert", fail)
         start()
     start()
-    assert [tuple(r) for r in storage.read(spark, f"{root}/table").collect()] == [(100, 1)]
+    assert [tuple(r) for r in live.vendor_table(spark, f"{root}/table").read().collect()] == [(100, 1)]
     assert spark.read.parquet(f"{root}/log").count() == 1
