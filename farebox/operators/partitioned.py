@@ -62,9 +62,10 @@ class PartitionedTable:
     def _parts(rows: DataFrame) -> set[str | None]:
         return {r[0] for r in rows.select(PART).distinct().collect()}
 
-    def _in(self, parts: set[str | None]) -> DataFrame:
+    @staticmethod
+    def _in(rows: DataFrame, parts: set[str | None]) -> DataFrame:
         known = [p for p in parts if p is not None]
-        return self._rows().where(F.col(PART).isin(known) | (F.col(PART).isNull() if None in parts else F.lit(False)))
+        return rows.where(F.col(PART).isin(known) | (F.col(PART).isNull() if None in parts else F.lit(False)))
 
     def _write(self, rows: DataFrame, mode: str = "dynamic") -> None:
         # by ranges of the first column too, so that a large partition has several writers
@@ -87,15 +88,16 @@ class PartitionedTable:
         if parts:
             named = fresh.select(*[F.col(k).alias(f"_{k}") for k in keys])
             same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-            self._write(self._in(parts).join(named, same, "left_anti").unionByName(fresh))
+            self._write(self._in(self._rows(), parts).join(named, same, "left_anti").unionByName(fresh))
         return self.read()
 
     def replace_where(self, condition: Column, fresh: DataFrame | None = None) -> DataFrame:
         """Remove the rows for which ``condition`` is true, and add ``fresh``."""
-        new = self._named(fresh if fresh is not None else self.read().limit(0))
-        touched = self._parts(self._rows().where(condition)) | self._parts(new)
+        held = self._rows()
+        new = self._named(fresh) if fresh is not None else held.limit(0)
+        touched = self._parts(held.where(condition)) | self._parts(new)
         if touched:
-            rows = self._in(touched).where(~F.coalesce(condition, F.lit(False))).unionByName(new)
+            rows = self._in(held, touched).where(~F.coalesce(condition, F.lit(False))).unionByName(new)
             emptied = touched - self._parts(rows)
             self._write(rows)
             for part in emptied:
