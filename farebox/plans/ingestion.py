@@ -21,7 +21,7 @@ from farebox.functions.expressions import MONEY, row_fingerprint
 from farebox.operators import quality
 from farebox.operators.dedup import first_per_key
 from farebox.operators.merge import delete_insert, merge_insert_only
-from farebox.operators.partitioned import PartitionedTable, day_of, month_of, stored
+from farebox.operators.partitioned import PartitionedTable, month_of, stored
 from farebox.session import configure, work_path
 from farebox.sources import tables
 from farebox.sources.files import path_exists
@@ -509,12 +509,12 @@ MARCH = (dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 4, 1
 def refresh_staged(spark: SparkSession, tables_dir: str, target_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Delete ``[start, end)`` from the staged table and insert its recomputed rows.  These are
     stored and checked first: on a violation the job fails and the table stays.  The table is
-    partitioned by pickup day, and only the days of the interval are written."""
+    partitioned by pickup month, as intervals are months, and only theirs are written."""
     fresh = stage_interval(
         tables.yellow(spark, tables_dir), tables.green(spark, tables_dir), tables.payment_names(spark, tables_dir), start, end
     )
     checked = stored(fresh, work_path(spark, "staging", "trips_candidate"))
-    table = PartitionedTable(spark, target_dir, checked.schema, day_of("pickup_datetime"))
+    table = PartitionedTable(spark, target_dir, checked.schema, month_of("pickup_datetime"))
     interval = (F.col("pickup_datetime") >= F.lit(start)) & (F.col("pickup_datetime") < F.lit(end))
     quality.enforce(quality.quality_report(spark, checked, interval_checks(checked.unionByName(table.read().where(~interval)))))
     return table.replace_where(interval, checked)
