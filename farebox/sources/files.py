@@ -5,12 +5,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+#: Quotes are doubled within quotes.  The character for NULL occurs in no text, so that only bare empty fields are NULL.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "nullValue": "\0", "timestampFormat": f"{TIMESTAMP_FORMAT}[.SSSSSS]"}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -29,19 +32,53 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(hpath)
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str) -> DataFrame:
-    """Typed CSV (plain or gzip) with a header; empty fields are NULL and timestamps parse
-    as ``yyyy-MM-dd HH:mm:ss``.  Gzip files cannot be split, so a single large file is one
-    task - repartition after reading when it feeds heavy work."""
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str, line_breaks: bool = False) -> DataFrame:
+    """Typed CSV (plain or gzip) with a header.
+
+    Empty fields are NULL, quoted empty fields are empty texts, and everything else is text as it
+    stands: quotes are doubled, spaces and backslashes stay, 'NA' is no NULL.  Timestamps read
+    ``yyyy-MM-dd HH:mm:ss``, with up to six digits after the second.  ``line_breaks`` allows line
+    breaks within quotes; a file is then read by one task, as a gzip file always is, so
+    repartition after reading when it feeds heavy work."""
     return (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("mode", "PERMISSIVE")
+        .options(**CSV_FORMAT, multiLine=line_breaks, mode="PERMISSIVE")
         .csv(paths if isinstance(paths, str) else list(paths))
     )
 
 
+def infer_csv_types(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """One row (column_name, inferred_type, empty_values) for each column of CSV files with one header.
+
+    The type is the first of int, bigint, double, timestamp and string that every non-empty value
+    of every file fits; string for a column without values.  All files, and the folders below a
+    path, are read in one pass, in which tasks only keep the widest type that they saw.  A file
+    with another header is refused.
+    """
+    reader = spark.read.options(**CSV_FORMAT, multiLine=True, recursiveFileLookup=True)
+    files = paths if isinstance(paths, str) else list(paths)
+    names = reader.csv(files).columns
+    text = reader.schema(StructType([StructField(n, StringType()) for n in names])).option("enforceSchema", False).csv(files)
+
+    def width(name: str) -> Column:
+        value = F.nullif(F.col(f"`{name}`"), F.lit(""))
+        whole = value.rlike(r"^[+-]?\d+\z")
+        number = value.rlike(r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|[+-]?Infinity|NaN)\z")
+        time = value.rlike(r"^\d{4,6}-\d\d-\d\d \d\d:\d\d:\d\d(\.\d{1,6})?\z") & value.try_cast("timestamp").isNotNull()
+        fits = [whole & value.try_cast("int").isNotNull(), whole & value.try_cast("bigint").isNotNull(), number, time, value.isNotNull()]
+        kind = F.lit(None)
+        for rank, fit in reversed(list(enumerate(fits))):
+            kind = F.when(fit, rank).otherwise(kind)
+        return kind
+
+    seen = [F.struct(F.min(width(n)).alias("least"), F.max(width(n)).alias("most"), F.count_if(F.coalesce(F.col(f"`{n}`"), F.lit("")) == "").alias("empty")).alias(str(i)) for i, n in enumerate(names)]
+    columns = [F.struct(F.lit(n).alias("column_name"), F.col(str(i)).alias("seen")) for i, n in enumerate(names)]
+    types = F.array(*map(F.lit, ("int", "bigint", "double", "timestamp", "string")))
+    # a column that holds both times and numbers is text
+    most = F.when((F.col("seen.most") == 3) & (F.col("seen.least") < 3), 4).otherwise(F.coalesce("seen.most", F.lit(4)))
+    return text.agg(*seen).select(F.inline(F.array(*columns))).select("column_name", F.get(types, most).alias("inferred_type"), F.col("seen.empty").alias("empty_values"))
+
+
 def read_csv_inferred(spark: SparkSession, paths: str | Sequence[str], sampling_ratio: float = 1.0) -> DataFrame:
     """CSV with column types inferred from a sample of the rows."""
     return (
@@ -149,7 +186,7 @@ def external_table(spark: SparkSession, name: str, location: str, schema: Struct
 
 def load_seed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A small lookup shipped as CSV, typed by ``schema``."""
-    return read_csv(spark, path, schema)
+    return read_csv(spark, path, schema, line_breaks=True)
 
 
 def ensure_table(spark: SparkSession, name: str, schema: StructType | str, location: str) -> DataFrame:
@@ -196,6 +233,22 @@ def write_table(df: DataFrame, name: str, path: str, fmt: str = "parquet", mode:
     df.write.format(fmt).mode(mode).option("path", path).saveAsTable(name)
 
 
+def copy_tables(sources: Mapping[str, DataFrame], schema: str, location: str) -> DataFrame:
+    """Copy whole tables into a schema of Spark's catalog, in place of earlier copies.
+
+    The schema is created at ``location`` if it doesn't exist.  Returns one row (table_name,
+    row_count, column_count) for each copy, as read back.
+    """
+    spark = next(iter(sources.values())).sparkSession
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
+    arrived = []
+    for name, rows in sources.items():
+        rows.write.mode("overwrite").saveAsTable(f"{schema}.{name}")
+        copy = spark.table(f"{schema}.{name}")
+        arrived.append(copy.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), F.lit(len(copy.columns)).alias("column_count")))
+    return reduce(DataFrame.unionAll, arrived)
+
+
 def write_dataset(tables: Mapping[str, DataFrame], root: str, schema: str, mode: str = "overwrite") -> dict[str, str]:
     """Write several tables under a ``root/schema/table`` layout; returns their paths."""
     out = {}

@@ -366,6 +366,50 @@ def vendor_running_count(spark: SparkSession, log_path: str) -> DataFrame:
     return vendor_table(spark, f"{root}/table").read()
 
 
+UNIQUE_RIDE = (
+    "ride string, partition int, offset long, arrived_at timestamp, copies long, pickup_datetime timestamp, dropoff_datetime timestamp, "
+    "PULocationID int, DOLocationID int, trip_distance double, total_amount double"
+)
+
+
+def unique_rides_table(spark: SparkSession, root: str) -> PartitionedTable:
+    """One row for each ride, in buckets; ``ride`` is the hash of its message."""
+    return PartitionedTable(spark, f"{root}/table", StructType.fromDDL(UNIQUE_RIDE), bucket_of(["ride"]))
+
+
+def start_unique_rides(spark: SparkSession, source_path: str, root: str, trigger: dict = ALL_THERE_IS) -> StreamingQuery:
+    """Start (or resume) keeping one row for each ride, though producers send messages again.
+
+    Messages equal in key and value are one ride, which keeps the place of its first arrival and
+    the number of its copies.  Spark holds these for every ride, as a copy may come at any time;
+    a batch emits the rides that it changed with their new values, so repeating it is harmless.
+    """
+    configure(spark)
+    rides = decode.decode_rides(read_topic(spark, source_path, "rides"))
+    # the length keeps a key apart from the value after it
+    message = F.sha2(F.concat(F.coalesce(F.length("key"), F.lit(-1)).cast("string").cast("binary"), F.lit(b":"), F.coalesce("key", F.lit(b"")), "value"), 256)
+    names = StructType.fromDDL(UNIQUE_RIDE).names
+    first = F.min(F.struct(F.col("timestamp").alias("arrived_at"), "partition", "offset", *names[5:])).alias("first")
+    known = rides.groupBy(message.alias("ride")).agg(first, F.count("*").alias("copies")).select("ride", "copies", "first.*").select(*names)
+    table = unique_rides_table(spark, root)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(stored(batch, f"{root}/changes/{batch_id}"), ["ride"])
+
+    return known.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{root}/checkpoint").trigger(**trigger).start()
+
+
+def with_zone_names(rides: DataFrame, zones: DataFrame) -> DataFrame:
+    """Rides with the borough and zone of both ends, null where a zone is unknown."""
+    named = rides
+    for end, column in (("pickup", "PULocationID"), ("dropoff", "DOLocationID")):
+        named = named.join(zones.select(F.col("locationid").alias(column), F.col("borough").alias(f"{end}_borough"), F.col("zone").alias(f"{end}_zone")), column, "left")
+    return named.select(
+        "partition", "offset", "arrived_at", "copies", "pickup_datetime", "dropoff_datetime", "PULocationID", "pickup_borough", "pickup_zone",
+        "DOLocationID", "dropoff_borough", "dropoff_zone", "trip_distance", "total_amount",
+    )
+
+
 def pickup_dropoff_join(spark: SparkSession, log_path: str) -> DataFrame:
     """Stream-stream join of drop-offs to pickups in the same zone, published to an
     output topic folder.

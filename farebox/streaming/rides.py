@@ -20,7 +20,7 @@ from farebox.operators.windows import top_k
 from farebox.session import configure, work_path
 from farebox.sources import tables
 from farebox.streaming import decode
-from farebox.streaming.eventtime import late_events, sessions_closed, tumbling_closed
+from farebox.streaming.eventtime import final_watermark, late_events, sessions_closed, tumbling_closed
 
 WATERMARK_DELAY = 5.0
 
@@ -254,6 +254,36 @@ def run_stream_vendor_counts_to_topic(spark: SparkSession, tables_dir: str) -> D
     return live.vendor_counts_to_topic(spark, tables.table_path(tables_dir, "ride_messages"))
 
 
+def reconcile_with_log(stream: DataFrame, rides: DataFrame) -> DataFrame:
+    """Each window of the hourly revenue stream beside what the whole log says: 'match',
+    'late_lost' where the stream dropped late rides, or 'open'."""
+    log = rides.where(F.col("pickup_datetime").isNotNull()).groupBy(F.date_trunc("hour", "pickup_datetime").alias("window_start"), "PULocationID").agg(
+        F.count("*").alias("log_trips"), F.sum("total_amount").alias("log_revenue")
+    )
+    side = stream.select(F.col("window_start").alias("_start"), F.col("PULocationID").alias("_zone"), "num_trips", "total_revenue")
+    both = log.join(side, (F.col("window_start") == F.col("_start")) & F.col("PULocationID").eqNullSafe(F.col("_zone")), "left")
+    trips = F.coalesce("num_trips", F.lit(0))
+    closing = final_watermark(rides, "pickup_datetime", WATERMARK_DELAY)
+    still_open = F.col("window_start") + F.expr("INTERVAL 1 HOUR") > (F.lit(None) if closing is None else closing)
+    status = F.when(still_open, "open").when(trips == F.col("log_trips"), "match").otherwise("late_lost")
+    return both.select(
+        "window_start", "PULocationID", trips.alias("stream_trips"), "log_trips", F.col("total_revenue").alias("stream_revenue"), "log_revenue", status.alias("status")
+    )
+
+
+def run_reconcile_stream_with_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconcile_with_log(run_stream_hourly_zone_revenue(spark, tables_dir), decode.decode_rides(_topic(spark, tables_dir, "rides")))
+
+
+def run_stream_unique_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the stream that keeps one row for each ride, however often it was sent, with its zones."""
+    from farebox.streaming import live
+
+    log, root = tables.table_path(tables_dir, "ride_messages"), work_path(spark, "streams", "unique_rides")
+    live.run_to_end(live.start_unique_rides(spark, log, root))
+    return live.with_zone_names(live.unique_rides_table(spark, root).read(), tables.zones(spark, tables_dir))
+
+
 # --- stream join ---------------------------------------------------------------------
 
 JOIN_MESSAGE_BOUND = dt.timedelta(minutes=20)
@@ -597,3 +627,21 @@ w AS (SELECT *, epoch_ms(CAST(floor(epoch_ms(ts) / 10000) * 10000 AS BIGINT)) AS
 SELECT k AS key, ws AS window_start, ws + INTERVAL 10 SECOND AS window_end, count(*) AS count
 FROM w WHERE NOT coalesce(ws + INTERVAL 15 SECOND <= wm, false) GROUP BY 1, 2, 3
 """
+
+RECONCILE_STREAM_WITH_LOG_SQL = _RIDES_DECODED_SQL + ", s AS (" + STREAM_HOURLY_ZONE_REVENUE_SQL + """),
+l AS (SELECT date_trunc('hour', et) ws, PULocationID z, count(*) n, sum(total_amount) r FROM d WHERE et IS NOT NULL GROUP BY 1, 2)
+SELECT ws, z, coalesce(num_trips, 0), n, total_revenue, r,
+       CASE WHEN ws + INTERVAL 1 HOUR > (SELECT max(et) FROM d) - INTERVAL 5 SECOND THEN 'open' WHEN coalesce(num_trips, 0) = n THEN 'match' ELSE 'late_lost' END
+FROM l LEFT JOIN s ON ws = window_start AND z IS NOT DISTINCT FROM PULocationID
+"""
+
+STREAM_UNIQUE_RIDES_SQL = """
+WITH m AS (SELECT *, timezone('UTC', "timestamp") ts, decode(value) AS v FROM ride_messages WHERE topic = 'rides' AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'),
+f AS (SELECT *, count(*) OVER w copies, row_number() OVER (w ORDER BY ts, "partition", "offset") n FROM m WINDOW w AS (PARTITION BY key, value)),
+r AS (SELECT "partition", "offset", ts, copies, epoch_ms(TRY_CAST(json_extract(v, '$.tpep_pickup_datetime') AS BIGINT)) pickup,
+             epoch_ms(TRY_CAST(json_extract(v, '$.tpep_dropoff_datetime') AS BIGINT)) dropoff, TRY_CAST(json_extract(v, '$.PULocationID') AS INTEGER) pu,
+             TRY_CAST(json_extract(v, '$.DOLocationID') AS INTEGER) "do", TRY_CAST(json_extract(v, '$.trip_distance') AS DOUBLE) distance, TRY_CAST(json_extract(v, '$.total_amount') AS DOUBLE) total
+      FROM f WHERE n = 1)
+SELECT "partition", "offset", ts, copies, pickup, dropoff, pu, p.borough, p.zone, "do", q.borough, q.zone, distance, total
+FROM r LEFT JOIN taxi_zones p ON p.locationid = pu LEFT JOIN taxi_zones q ON q.locationid = "do"
+"""

@@ -95,3 +95,27 @@ def test_external_csv_table(spark, sf0001):
     src.write.option("header", True).option("timestampFormat", fl.TIMESTAMP_FORMAT).csv(root)
     t = fl.external_table(spark, f"ext_{uuid.uuid4().hex[:8]}", root, YELLOW_DDL)
     assert t.count() == src.count()
+
+
+def _write_text(spark, path, *lines):
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(path)
+
+
+def test_csv_fields_keep_every_character(spark):
+    root = work_path(spark, "files_quoted")
+    _write_text(spark, root, "a,b,t", 'NA,"say ""x"", y",2024-01-31 08:15:00', ' null ,"two\nlines \\",2024-01-31 08:15:00.000001', ',"",2024-01-31 08:15:00.5', 'é\\,"\r",')
+    rows = fl.read_csv(spark, root, "a string, b string, t timestamp", line_breaks=True).collect()
+    assert [(r.a, r.b) for r in rows] == [("NA", 'say "x", y'), (" null ", "two\nlines \\"), (None, ""), ("é\\", "\r")]
+    assert [r.t and r.t.microsecond for r in rows] == [0, 1, 500_000, None]
+
+
+def test_types_fit_every_value_of_every_file(spark):
+    root = work_path(spark, "files_types")
+    header = "i,l,d,t,mixed,spaced,none,day,wide"
+    _write_text(spark, f"{root}/m=1", header, "1,1,1,2024-01-01 00:00:00,1,5,,2024-01-01,9223372036854775808", "-7,2147483648,2.5,2024-01-01 00:00:00.25,,6,,,1")
+    _write_text(spark, f"{root}/m=2", header, "2147483647,,1e9,,2024-01-01 00:00:00, 7,\"\",,", "3,,NaN,2024-02-30 00:00:00,,,,,")
+    got = {r.column_name: (r.inferred_type, r.empty_values) for r in fl.infer_csv_types(spark, root).collect()}
+    assert got == {"i": ("int", 0), "l": ("bigint", 2), "d": ("double", 0), "t": ("string", 1), "mixed": ("string", 2),
+                   "spaced": ("string", 1), "none": ("string", 4), "day": ("string", 3), "wide": ("double", 2)}
+    one = {r.column_name: r.inferred_type for r in fl.infer_csv_types(spark, f"{root}/m=1").collect()}
+    assert one["t"] == "timestamp" and one["spaced"] == "int"
