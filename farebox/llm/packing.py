@@ -10,6 +10,7 @@ rounded solution says how often to use each.  The rest is laid end to end and cu
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,7 +46,8 @@ def encoder(path: str):
     """A function from a text to its ids (unsigned 32-bit, little-endian bytes) under a ``tokenizers`` file.
 
     If the tokenizer drops white space, no token spans two words, and each worker encodes a
-    word once and remembers it.  If it also ignores case and splits off marks, so do the words.
+    word once and remembers it.  If it also ignores case and splits off marks, so do the words,
+    and words of the letters a to z go straight to its model if that gives the same ids.
     """
     if path not in _tokenizers:
         from tokenizers import Tokenizer
@@ -53,14 +55,24 @@ def encoder(path: str):
         model = Tokenizer.from_file(path)
         plain = lambda text: model.encode(text, add_special_tokens=False).ids
         by_word = plain("a b\nc") == plain("a") + plain("b") + plain("c")
-        _tokenizers[path] = model, by_word, plain("Ab1.,") == plain("ab1") + plain(".,"), {}
-    model, by_word, by_stem, known = _tokenizers[path]
+        by_stem = plain("Ab1.,") == plain("ab1") + plain(".,")
+        direct = by_stem and all([t.id for t in model.model.tokenize(w)] == plain(w) for w in ("a", "the", "quere", "ieschung", "zzqx"))
+        _tokenizers[path] = model, by_word, by_stem, direct, {}
+    model, by_word, by_stem, direct, known = _tokenizers[path]
+    split_up = model.model.tokenize
     between = model.encode(BETWEEN.decode(), add_special_tokens=False).ids[-1:]
 
     def parts(word: bytes) -> tuple[bytes, bytes]:
         stem = word.rstrip(MARKS).lower()
         return (stem, word[len(stem) :]) if by_stem and stem[-1:].isalnum() else (word, b"")
 
+    def learn_letters(new: set[bytes]) -> None:
+        """Learn the words of ``new`` that are plain letters, and take them out."""
+        if direct:
+            letters = [w for w in new if w.isalpha() and w.islower()]
+            known.update([(w, array("I", [t.id for t in split_up(w.decode())]).tobytes()) for w in letters])
+            new.difference_update(letters)
+
     def learn(new: list[bytes]) -> None:
         ids = np.array(model.encode_batch_fast([BETWEEN.join(new).decode()], add_special_tokens=False)[0].ids, dtype="<u4")
         cuts = np.flatnonzero(ids == between)
@@ -86,8 +98,11 @@ def encoder(path: str):
             if len(known) + 2 * len(new) > KNOWN_WORDS:
                 known.clear()
                 new = set(found)
+            learn_letters(new)
             split = {w: parts(w) for w in new}
-            if unseen := {x for pair in split.values() for x in pair if x}.difference(known):
+            unseen = {x for pair in split.values() for x in pair if x}.difference(known)
+            learn_letters(unseen)
+            if unseen:
                 learn(list(unseen))
             known[b""] = b""
             for word, (stem, marks) in split.items():
