@@ -20,6 +20,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,12 @@ MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Characters of a chunk; longer texts are split.
 CHUNK = 1 << 16
-#: Units of text whose ids a Python worker remembers.
-KNOWN_UNITS = 1_000_000
+#: Units of text whose ids a Python worker remembers, some 60 MB.
+KNOWN_UNITS = 300_000
+#: Texts encoded before their ids are handed on.
+ROWS = 256
+#: Most tasks for the chunks of giant texts.
+MOST_TASKS = 10_000
 
 
 class Pieces:
@@ -48,7 +53,7 @@ class Pieces:
         self.longest = max(map(len, self.ids))
         self.raw = [bytes([int(t[1:-1], 16)]) if self.model.is_byte(i) else b"" if self.model.is_control(i) else t.replace(SPACE, " ").encode() for i, t in enumerate(self.texts)]
         self.known: dict[str, bytes] = {}  # 4-byte ids
-        self.agree = lru_cache(1 << 20)(lambda a, b: self.merged(a + b) == [a, b])
+        self.agree = lru_cache(1 << 17)(lambda a, b: self.merged(a + b) == [a, b])
         self.whole = lru_cache(1 << 17)(lambda a: len(a) == 1 or self.merged(a) == [a])
 
     def merged(self, text: str) -> list[str]:
@@ -82,6 +87,11 @@ class Pieces:
             self.known[unit] = raw[4 * (start + (unit[0] == "\n")) : 4 * stop]  # a line feed has no space before it
         return np.frombuffer(b"".join(map(self.known.__getitem__, units)), dtype=np.int32)
 
+    def text(self, part: int, ids: np.ndarray) -> str:
+        """The text of a part's ids, less the space put before a whole text."""
+        text = b"".join(map(self.raw.__getitem__, ids.tolist())).decode(errors="replace")
+        return text[1:] if part == 0 else text
+
     def crossings(self, text: str, cut: int) -> list[tuple[int, int]]:
         """(start, end) of every token that could start before ``cut`` and end there or later."""
         spans = [(s, e) for s in range(max(0, cut - self.longest), cut) for e in range(cut, min(len(text), s + self.longest) + 1)]
@@ -164,19 +174,28 @@ def choose(matrices: list[np.ndarray]) -> list[int]:
     return [int((before[k][0] + after[k + 1][:, 0]).argmax()) for k in range(len(matrices) - 1)]
 
 
-def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK) -> DataFrame:
+def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK, read_back: bool = False) -> DataFrame:
     """Rows (doc_id, part, ids): the ids of each text, in one part, or in several if it has over ``chunk`` characters.
 
     The parts of a document, in order, hold the ids that the library gives for the whole text.
     Null and empty texts have one part without ids.  Rows that repeat an id are encoded each,
     and their parts repeat.  The model must be a byte-pair model that leaves texts as they are.
-    Other columns are ignored.
+    With ``read_back``, a column ``text`` holds what the ids decode to.  Other columns are ignored.
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
-    def short(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encoded(doc_ids: pa.Array, parts: list[int], ids: list[np.ndarray]) -> pa.RecordBatch:
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        columns = [doc_ids, pa.array(parts, pa.int32()), pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))]
+        if read_back:
+            columns.append(pa.array(map(pieces(model_file).text, parts, ids), pa.string()))
+        return pa.RecordBatch.from_arrays(columns, names[: len(columns)])
+
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "part": 0, "ids": [pieces(model_file).encode(t or "") for t in batch["text"]]})
+            for top in range(0, len(batch), ROWS):
+                part = batch.slice(top, ROWS)
+                yield encoded(part.column("doc_id"), [0] * len(part), [pieces(model_file).encode(t or "") for t in part.column("text").to_pylist()])
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         margin = pieces(model_file).longest
@@ -199,26 +218,30 @@ def encode(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: s
         across = choose([np.frombuffer(m).reshape(-1, w) for m, w in zip(group["matrix"], group["width"], strict=True)])
         return group[["row", "part"]].assign(enter=[0, *across], leave=[*across, 0])
 
-    def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = pieces(model_file)
         for batch in batches:
-            ids = []
-            for c in batch.itertuples():
+            ids, table = [], batch.to_pandas()
+            for c in table.itertuples():
                 enter = model.crossings(c.text, c.start)[c.enter] if c.part else None
                 leave = len(c.text) if c.part == c.parts - 1 else model.crossings(c.text, c.stop)[c.leave][1]
-                ids.append(trace(model, c.text, enter, leave))
-            yield batch[["doc_id", "part"]].assign(ids=ids)
+                ids.append(np.array(trace(model, c.text, enter, leave), dtype=np.int32))
+            yield encoded(batch.column("doc_id"), table["part"].tolist(), ids)
 
     giant = F.length("text") > chunk
-    result = "doc_id long, part int, ids array<int>"
+    names = ["doc_id", "part", "ids", "text"]
+    result = "doc_id long, part int, ids array<int>" + (", text string" if read_back else "")
     # stored, so that row numbers hold
     chunks = stored(
         source.where(giant).withColumn("row", F.monotonically_increasing_id()).mapInPandas(split, "doc_id long, row long, part int, parts int, text string, start int, stop int"),
         "chunks",
-    ).repartition("row", "part")
+    )
+    # with a number, as these few rows are much work
+    tasks = min(max(chunks.count(), 1), MOST_TASKS)
+    chunks = chunks.repartition(tasks, "row", "part")
     chosen = chunks.mapInPandas(matrices, "row long, part int, matrix binary, width int").groupBy("row").applyInPandas(join, "row long, part int, enter int, leave int")
-    whole = source.where(~F.coalesce(giant, F.lit(False))).mapInPandas(short, result)
-    return whole.union(chunks.join(chosen, ["row", "part"]).mapInPandas(follow, result))
+    whole = source.where(~F.coalesce(giant, F.lit(False))).mapInArrow(short, result)
+    return whole.union(chunks.join(chosen, ["row", "part"]).repartition(tasks, "row", "part").mapInArrow(follow, result))
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -228,9 +251,7 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     """
 
     def read(parts: pd.Series, ids: pd.Series) -> pd.Series:
-        raw = pieces(model_file).raw
-        texts = [b"".join(map(raw.__getitem__, own.tolist())).decode(errors="replace") for own in ids]
-        return pd.Series([t[1:] if part == 0 else t for part, t in zip(parts, texts, strict=True)], dtype="object")  # less the space put first
+        return pd.Series(map(pieces(model_file).text, parts, ids), dtype="object")
 
     return encoded.withColumn("text", F.pandas_udf(read, "string")("part", "ids"))
 
@@ -238,4 +259,4 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 def run_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ids of every document and the text they decode to, with the model in the folder TOKENIZER_DIR."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
-    return decode(encode(documents(spark, tables_dir), path), path)
+    return encode(documents(spark, tables_dir), path, read_back=True)
