@@ -26,8 +26,8 @@ HASH_SEED = 42
 
 #: Fingerprints in one subtree, the unit of work of a task.
 SUBTREE = 131_072
-#: Bits by which a subtree that is too large is counted more finely.
-STEP = 12
+#: Bits by which the whole trie, and then each subtree that is too large, is counted more finely.
+FIRST_STEP, STEP = 12, 3
 #: Node pairs taken down together; more wait on a stack.
 FRONTIER = 1 << 18
 
@@ -107,13 +107,13 @@ def trie_pairs(left: np.ndarray, right: np.ndarray | None, max_bits: int) -> tup
 def subtrees(prints: DataFrame, limit: int = SUBTREE) -> list[tuple[int, int]]:
     """(depth, prefix) of the trie nodes that hold at most ``limit`` of the distinct fingerprints each, in order.
 
-    Only counts reach the driver: 2**STEP for each node that was too large, of which there are
-    at most one per ``limit`` fingerprints.
+    Only counts reach the driver: 2**FIRST_STEP, then 2**STEP for each node that was too large,
+    of which there are at most one per ``limit`` fingerprints.
     """
     done: list[tuple[int, int]] = []
     large, depth = [0], 0
     while large:
-        deeper = min(depth + STEP, 64)
+        deeper = min(depth + (STEP if depth else FIRST_STEP), 64)
         part = prints if not depth else prints.where(F.shiftrightunsigned("fingerprint", 64 - depth).isin(large))
         counts = dict(part.groupBy(F.shiftrightunsigned("fingerprint", 64 - deeper).alias("p")).count().collect())
         unsigned = (1 << deeper) - 1

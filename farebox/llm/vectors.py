@@ -20,12 +20,12 @@ from farebox.llm.text import stored
 from farebox.sources.tables import load
 
 MIN_COSINE = 0.95
-#: Vectors in one tile; a task compares two tiles.
-TILE = 4096
-#: Rows of a tile multiplied at once, and pairs computed again at once.
-ROWS = 1024
+#: Vectors in one tile; a task compares two tiles, and each vector is sent once for every tile.
+TILE = 1 << 16
+#: Products held at once, and pairs computed again at once.
+PRODUCTS = 1 << 23
 PAIRS = 1 << 18
-#: Covers the rounding of 32-bit products after scaling.
+#: Covers the rounding of exact products when they are scaled in 32 bits: three roundings of numbers up to 2.
 ROUNDING = 1e-5
 
 
@@ -42,9 +42,11 @@ def similar_pairs(left: np.ndarray, right: np.ndarray, least: float) -> Iterator
     codes_l, scale_l, error_l = quantise(left)
     codes_r, scale_r, error_r = quantise(right)
     codes_r, scale_r = codes_r.astype(exact).T, scale_r.astype(exact)
-    for top in range(0, len(left), ROWS):
-        part = slice(top, top + ROWS)
-        most = (codes_l[part].astype(exact) * scale_l[part, None].astype(exact)) @ codes_r
+    rows = max(1, PRODUCTS // len(right))
+    for top in range(0, len(left), rows):
+        part = slice(top, top + rows)
+        most = codes_l[part].astype(exact) @ codes_r  # whole numbers, without rounding
+        most *= scale_l[part, None].astype(exact)
         most *= scale_r
         # |x.y - x'.y'| <= |x - x'| |y| + |x'| |y - y'|
         most += ((1 + error_l[part].max()) * error_r).astype(exact)
@@ -62,14 +64,17 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     rows linked directly, ``component_id`` is the smallest id reachable and ``kept`` marks its
     row.  Vectors that are null, empty, all zero or hold a null or non-finite number link with
     nothing, as do rows without an id and vectors of different lengths.  Equal vectors are
-    compared once and counted as often as they occur.  Other columns are ignored.
+    compared once and counted as often as they occur.  Where an id stands on different vectors,
+    each row has the links of its own.  Other columns are ignored.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"))
     usable = "vec_id is not null and size(v) > 0 and forall(v, x -> x is not null and abs(x) < double('infinity')) and exists(v, x -> x <> 0)"
     distinct = stored(
         rows.where(usable).groupBy("v").agg(F.min("vec_id").alias("first"), F.count("*").alias("copies")), "vectors"
     )
-    tiles = max(1, math.ceil(distinct.count() / TILE))
+    n = distinct.count()
+    # a small table still has a pair of tiles for every core
+    tiles = max(1, math.ceil(n / TILE), min(math.ceil(n / 1024), math.isqrt(4 * distinct.sparkSession.sparkContext.defaultParallelism)))
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -184,6 +184,20 @@ def test_notices_are_named_and_prose_is_not(spark, docs):
     assert got[2].families == [] and got[3].n_paragraphs == 0
 
 
+def test_notices_are_found_in_wordings_that_training_lacks():
+    prose_lines = [prose(n) for n in range(3, 200)] + ["The license to fish was granted in 1920.", "Under the terms of the contract the public may use the hall."]
+    model = licenses.train(prose_lines)
+    # Made up: sentences that no training example has.
+    wordings = ["You can use this library under the terms of the {}", "{} applies to every file", "Made available under the {}", "Copyright 2020 Ann Example, {}"]
+    cases = [(family, w.format(name)) for family, (names, _) in licenses.NAMES.items() for name in names for w in wordings]
+    found = [licenses.classify(text, model)[0] for _, text in cases]
+    assert sum(a == b for a, (b, _) in zip(found, cases)) >= 0.9 * len(cases)
+    assert all(a in (b, "unknown") for a, (b, _) in zip(found, cases))
+    assert {licenses.classify(x, model)[0] for x in prose_lines} == {"unknown"}
+    for text, family in (("MIT License", "MIT"), ("# SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL"), ("obtaining a copy of this software and associated documentation files", "MIT")):
+        assert licenses.classify(text, model)[0] == family
+
+
 def test_frequent_lines_leave_room_for_others(spark, monkeypatch):
     # Made up: every line but the last stands there 50 times.
     rows = spark.createDataFrame([(f"line {i}\n" * 50,) for i in range(9)] + [("line 9",)], "text string")
