@@ -241,3 +241,18 @@ def test_running_count_resumes_after_a_failure_between_its_writes(spark, monkeyp
     start()
     assert [tuple(r) for r in live.vendor_table(spark, f"{root}/table").read().collect()] == [(100, 1)]
     assert spark.read.parquet(f"{root}/log").count() == 1
+
+
+def test_published_trips_have_defaults_for_missing_values(spark):
+    # made-up trips, the later one first and without most values
+    at = lambda minute: T0 + dt.timedelta(minutes=minute)
+    rows = [(at(5), at(9), 1, None, None, None, None, float("nan")), (at(0), at(4), None, 7, 2, 1.5, 0.25, 9.75), (at(60 * 24 * 40), at(0), 1, 1, 1, 1.0, 1.0, 1.0)]
+    green = spark.createDataFrame(rows, "lpep_pickup_datetime timestamp, lpep_dropoff_datetime timestamp, PULocationID int, DOLocationID int, passenger_count int, trip_distance double, tip_amount double, total_amount double")
+    from farebox.session import work_path
+
+    sent = r.publish_in_order(r.trip_messages(green, T0, T0 + dt.timedelta(days=31)), work_path(spark, "test_topic")).collect()
+    first, second = (json.loads(m.value) for m in sent)
+    assert first == {"lpep_pickup_datetime": "2024-10-01 00:00:00", "lpep_dropoff_datetime": "2024-10-01 00:04:00", "DOLocationID": 7,
+                     "passenger_count": 2, "trip_distance": 1.5, "tip_amount": 0.25, "total_amount": 9.75}
+    assert {k: second[k] for k in ("passenger_count", "trip_distance", "tip_amount", "total_amount")} == {"passenger_count": 0, "trip_distance": -1.0, "tip_amount": 0.0, "total_amount": 0.0}
+    assert [m.key for m in sent] == [None, None]
