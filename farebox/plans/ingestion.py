@@ -506,13 +506,10 @@ YEAR_END = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 MARCH = (dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc))
 
 
-def refresh_staged(spark: SparkSession, tables_dir: str, target_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
-    """Delete ``[start, end)`` from the staged table and insert its recomputed rows.  These are
+def replace_staged(spark: SparkSession, fresh: DataFrame, target_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Delete ``[start, end)`` from the staged table and insert ``fresh``, its recomputed rows.  These are
     stored and checked first: on a violation the job fails and the table stays.  The table is
     partitioned by pickup month, as intervals are months, and only theirs are written."""
-    fresh = stage_interval(
-        tables.yellow(spark, tables_dir), tables.green(spark, tables_dir), tables.payment_names(spark, tables_dir), start, end
-    )
     checked = stored(fresh, work_path(spark, "staging", "trips_candidate"))
     table = PartitionedTable(spark, target_dir, checked.schema, month_of("pickup_datetime"))
     interval = (F.col("pickup_datetime") >= F.lit(start)) & (F.col("pickup_datetime") < F.lit(end))
@@ -520,6 +517,14 @@ def refresh_staged(spark: SparkSession, tables_dir: str, target_dir: str, start:
     return table.replace_where(interval, checked)
 
 
+def refresh_staged(spark: SparkSession, tables_dir: str, target_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Restage the trips of the raw tables that were picked up in ``[start, end)``."""
+    fresh = stage_interval(
+        tables.yellow(spark, tables_dir), tables.green(spark, tables_dir), tables.payment_names(spark, tables_dir), start, end
+    )
+    return replace_staged(spark, fresh, target_dir, start, end)
+
+
 def run_stage_trips_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole-year build, then a March refresh; equals a single whole-year build."""
     configure(spark)
