@@ -22,8 +22,8 @@ CONTROL = (
 )
 ASSISTANT, SYSTEM = "assistant", "system"
 
-#: Tokens of a window, and how many of them are kept for the system turn and for repeated turns.
-BUDGET, SYSTEM_TOKENS, HISTORY_TOKENS = 2048, 256, 512
+#: Tokens of a window, and how many of them are kept for repeated turns.
+BUDGET, HISTORY_TOKENS = 2048, 512
 HISTORY_TURNS = 4
 #: Tokens are reckoned from a turn's UTF-8 length.
 BYTES_PER_TOKEN = 3
@@ -53,11 +53,11 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
 
     Turns are taken in the order of ``turn``, then role and text; repeated rows are turns of
     their own, and nulls come first.  A null role or text is empty, and rows without a conv_id
-    are one conversation.  A turn over half of the room for new turns has a window of its own,
-    which exceeds ``budget`` only if that turn does or the system turn is long.  Other columns
-    are ignored.
+    are one conversation.  The system turn takes its own length from the room for new turns; one
+    over half of that room is told once and not repeated.  A turn over half of what is left has a
+    window of its own, which exceeds ``budget`` only if that turn leaves no room for what is
+    repeated.  Other columns are ignored.
     """
-    room = budget - SYSTEM_TOKENS - HISTORY_TOKENS
     turns = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"), F.floor(F.col("turn") / BLOCK).alias("section")
     )
@@ -67,9 +67,7 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     rows = turns.select("conv_id", F.posexplode(sections).alias("old", "section"), "turn", "role", "text")
     # one shuffle of the texts: every later step works within a section
     rows = rows.unionByName(_sections(turns), allowMissingColumns=True).repartition("conv_id", "section")
-    tokens = F.ceil((F.octet_length("role") + F.octet_length("text") + len(START + MIDDLE + END)) / BYTES_PER_TOKEN)
-    new = F.coalesce(F.col("old") == 0, F.lit(False)).cast("int")
-    rows = rows.withColumn("tokens", tokens).withColumn("new", new).withColumn("alone", F.when(F.col("tokens") > room // 2, F.col("new")).otherwise(0))
+    rows = rows.withColumn("tokens", _tokens("role", "text")).withColumn("new", F.coalesce(F.col("old") == 0, F.lit(False)).cast("int"))
 
     order = Window.partitionBy("conv_id", "section").orderBy(F.col("about").isNull(), "turn", "role", "text")
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
@@ -77,20 +75,25 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     placed = rows.select(
         "*",
         F.sum("new").over(so_far).alias("place"),
-        F.sum("alone").over(so_far).alias("long"),
-        F.sum(F.when(F.col("alone") == 0, F.col("tokens") * F.col("new")).otherwise(0)).over(so_far).alias("short"),
         F.first("about", ignorenulls=True).over(so_far).alias("known"),
         *(F.lag(earlier, k).over(order).alias(f"back_{k}") for k in range(1, HISTORY_TURNS + 1)),
     )
-    # a short turn goes by where it starts; after each long turn a new window begins
-    cell = F.when(F.col("alone") == 1, -1).otherwise(F.floor((F.col("short") - F.col("tokens")) / (room - room // 2)))
-    placed = placed.where("new = 1").withColumn("cell", cell)
     own_system = F.when((F.col("place") == 1) & (F.col("known.n_before") == 0) & (F.col("role") == SYSTEM), F.col("text"))
+    placed = placed.where("new = 1").withColumn("system", F.coalesce("known.system", F.first(own_system, ignorenulls=True).over(so_far)))
+    most = budget - HISTORY_TOKENS
+    taken = _tokens(F.lit(SYSTEM), "system")
+    placed = placed.withColumn("system", F.when(taken <= most // 2, F.col("system"))).withColumn("room", most - F.when(F.col("system").isNull(), 0).otherwise(taken))
+    placed = placed.withColumn("alone", (F.col("tokens") > F.floor(F.col("room") / 2)).cast("int")).withColumn("brief", F.when(F.col("alone") == 0, F.col("tokens")).otherwise(0))
     placed = placed.select(
         "*",
-        F.coalesce(F.lag(F.struct("long", "cell")).over(order) != F.struct("long", "cell"), F.lit(True)).alias("starts"),
-        F.coalesce("known.system", F.first(own_system, ignorenulls=True).over(so_far)).alias("system"),
+        F.sum("alone").over(so_far).alias("long"),
+        F.sum("brief").over(so_far).alias("short"),
+        F.max("brief").over(Window.partitionBy("conv_id", "section")).alias("longest"),
     )
+    # a short turn goes by where it starts, and may reach beyond the cell by its own length; after each long turn a new window begins
+    cell = F.when(F.col("alone") == 1, -1).otherwise(F.floor((F.col("short") - F.col("tokens")) / (F.col("room") - F.col("longest"))))
+    placed = placed.withColumn("cell", cell)
+    placed = placed.withColumn("starts", F.coalesce(F.lag(F.struct("long", "cell")).over(order) != F.struct("long", "cell"), F.lit(True)))
 
     def turn(role: Column, text: Column, is_new: int) -> Column:
         head = F.concat(F.lit(START), escape(role), F.lit(MIDDLE))
@@ -133,6 +136,10 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET) -> DataFrame:
     )
 
 
+def _tokens(role: Column | str, text: Column | str) -> Column:
+    return F.ceil((F.octet_length(role) + F.octet_length(text) + len(START + MIDDLE + END)) / BYTES_PER_TOKEN)
+
+
 def _sections(turns: DataFrame) -> DataFrame:
     """(conv_id, section, about) with about: n_before (turns in earlier sections), n_sections, and in later sections the system turn's text."""
     counts = turns.groupBy("conv_id", "section").agg(F.count("*").alias("n"), F.min("turn").alias("turn"))

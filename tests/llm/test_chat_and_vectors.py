@@ -32,6 +32,23 @@ def test_conversations_read_back_whole(spark):
     assert chat.conversation_digests(chat.format_conversations(turns.limit(0))).count() == 0
 
 
+def test_windows_are_filled_within_their_budget(spark):
+    # Made up: the same turns after no system turn, a middling one, and one too long to repeat.
+    turns = [("user", "assistant")[k % 2] for k in range(400)]
+    rows = [(c, k, role, "word " * (20 + k % 7)) for c in range(3) for k, role in enumerate(turns, 1)]
+    rows += [(1, 0, "system", "s" * 1500), (2, 0, "system", "s" * 3000)]
+    windows = chat.format_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    found = windows.select("conv_id", "n_tokens", "n_repeated", "first_turn", chat.read_turns(F.col("text")).alias("t")).collect()
+    size = lambda turn: (len(turn.role + turn.text) + len(chat.START + chat.MIDDLE + chat.END)) / chat.BYTES_PER_TOKEN
+    for conv, repeated in ((0, False), (1, True), (2, False)):
+        own = sorted((r for r in found if r.conv_id == conv), key=lambda r: r.first_turn)
+        assert max(r.n_tokens for r in own) <= chat.BUDGET
+        assert all((r.t[0].role == "system") == repeated for r in own[1:])
+        # what the system turn and the history leave is filled but for three turns, except at the ends and next to a long turn
+        room = chat.BUDGET - chat.HISTORY_TOKENS - (size(own[1].t[0]) if repeated else 0)
+        assert all(room - 3 * 60 < sum(map(size, r.t[r.n_repeated :])) <= room for r in own[2:-1]) and len(own) > 5
+
+
 def test_vector_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(vectors, "TILE", 40)
     rng = np.random.default_rng(0)
