@@ -5,18 +5,21 @@ frequencies -> IDF weights -> L2-normalised dense vector), entirely JVM-side.
 
 ``nearest_neighbours`` is exact cosine top-k for every stored vector.  Vectors are hashed
 into G groups, G set so that a group stays under ``group_rows`` vectors; task (i, j)
-receives query group i and stored group j, so every vector is copied G times (not once
-per small block) and G^2 tasks share the work.  Inside a task the groups are scored tile
-by tile with matrix products, keeping a running top-k per query, so task memory is
-bounded by the group and tile sizes.  A final per-query top-k merges the G partial
-winners of each query.
+receives query group i and stored group j, so every vector is copied at most 2 G times (not
+once per small block) and G^2 tasks share the work, one pair of groups each.  Inside a task
+the groups are compared tile by tile with matrix products in single precision.  Only pairs
+that could, within its rounding, be among a query's k best so far are scored again in double
+precision, so task memory is bounded by the group and tile sizes.  A final per-query top-k
+merges the G partial winners of each query.
 """
 
 from __future__ import annotations
 
 import math
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
@@ -53,74 +56,67 @@ def run_embed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _valid_vectors(vectors: DataFrame, id_col: str, vec_col: str) -> DataFrame:
-    """Vectors that have a similarity: not NULL, no NULL element, non-zero norm."""
+    """Vectors that have a similarity: not NULL, no NULL element, non-zero finite norm."""
     v = F.col(vec_col)
     norm = F.sqrt(F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
     ok = v.isNotNull() & ~F.exists(v, lambda x: x.isNull())
-    return vectors.filter(ok).withColumn("norm", norm).filter(F.col("norm") > 0).select(
+    return vectors.filter(ok).withColumn("norm", norm).filter((F.col("norm") > 0) & (F.col("norm") < math.inf)).select(
         F.col(id_col).alias("id"), F.col(vec_col).alias("vec"), "norm"
     )
 
 
 GROUP_ROWS = 65_536
 TILE_ROWS = 2_048
+#: Numbers gathered at once when candidates are scored in double precision.
+GATHERED = 1 << 22
+WINNERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "similarity": pa.float64()})
 
 
-def _top_k(sims: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per row, the ``k`` largest ``sims`` ordered by similarity descending then id
-    ascending (exact under ties); returns (ids, sims), -inf where a row has fewer."""
-    take = min(k, sims.shape[1])
-    part = np.argpartition(-sims, take - 1, axis=1)[:, :take]
-    vals = np.take_along_axis(sims, part, axis=1)
-    kth = vals.min(axis=1)
-    order = np.lexsort((np.take_along_axis(ids, part, axis=1), -vals), axis=1)
-    idx = np.take_along_axis(part, order, axis=1)
-    # rows with more candidates than places at the boundary value: order the whole row
-    for r in np.nonzero((sims >= kth[:, None]).sum(axis=1) > take)[0]:
-        idx[r] = np.lexsort((ids[r], -sims[r]))[:take]
-    return np.take_along_axis(ids, idx, axis=1), np.take_along_axis(sims, idx, axis=1)
+def _unit(vecs: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    return (vecs / norms[:, None]).astype(np.float32)
 
 
 def _group_pair_top_k(k: int, tile_rows: int):
-    def score(frame: pd.DataFrame) -> pd.DataFrame:
-        q = frame[frame["side"] == 0]
-        s = frame[frame["side"] == 1]
-        empty = pd.DataFrame({"query_id": [], "vec_id": [], "similarity": []}).astype(
-            {"query_id": "int64", "vec_id": "int64", "similarity": "float64"}
-        )
-        if q.empty or s.empty:
-            return empty
-        q_ids = q["id"].to_numpy(np.int64)
-        s_ids = s["id"].to_numpy(np.int64)
-        qv = np.stack(q["vec"].to_numpy()).astype(np.float32)
-        sv = np.stack(s["vec"].to_numpy()).astype(np.float32)
-        q_norm = q["norm"].to_numpy(np.float64)
-        s_norm = s["norm"].to_numpy(np.float64)
+    def columns(side: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # a missing id counts as the smallest
+        ids = pc.fill_null(side["id"].cast(pa.int64()), np.iinfo(np.int64).min)
+        return ids.to_numpy(), np.stack(side["vec"].to_numpy()), side["norm"].to_numpy()
+
+    def score(frame: pa.Table) -> pa.Table:
+        queries, stored_rows = (frame.filter(pc.field("side") == side) for side in (0, 1))
+        if not len(queries) or not len(stored_rows):
+            return WINNERS.empty_table()
+        (q_ids, qv, q_norm), (s_ids, sv, s_norm) = columns(queries), columns(stored_rows)
+        stored_unit = _unit(sv, s_norm)
+        # how far a product of two rounded unit vectors can be from their similarity
+        error = (qv.shape[1] + 8) * 2.0**-23
+        gathered = max(1, GATHERED // max(1, qv.shape[1]))
         parts = []
         for a in range(0, len(q_ids), tile_rows):
-            qt = qv[a : a + tile_rows].astype(np.float64)
-            qid = q_ids[a : a + tile_rows]
-            best_ids = np.empty((len(qid), 0), np.int64)
-            best_sims = np.empty((len(qid), 0), np.float64)
+            qid, qt, norm = q_ids[a : a + tile_rows], qv[a : a + tile_rows], q_norm[a : a + tile_rows]
+            unit = _unit(qt, norm)
+            best = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float64)  # query's row, id, similarity
+            least = np.full(len(qid), -np.inf)  # each query's k-th best similarity so far
             for b in range(0, len(s_ids), tile_rows):
-                st = sv[b : b + tile_rows].astype(np.float64)
-                sid = s_ids[b : b + tile_rows]
-                sims = (qt @ st.T) / np.outer(q_norm[a : a + tile_rows], s_norm[b : b + tile_rows])
-                sims[qid[:, None] == sid[None, :]] = -np.inf
-                cand_ids = np.concatenate([best_ids, np.broadcast_to(sid, sims.shape)], axis=1)
-                cand_sims = np.concatenate([best_sims, sims], axis=1)
-                best_ids, best_sims = _top_k(cand_sims, cand_ids, k)
-            keep = np.isfinite(best_sims)
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "query_id": np.broadcast_to(qid[:, None], best_ids.shape)[keep],
-                        "vec_id": best_ids[keep],
-                        "similarity": best_sims[keep],
-                    }
-                )
-            )
-        return pd.concat(parts, ignore_index=True) if parts else empty
+                near = unit @ stored_unit[b : b + tile_rows].T
+                floor = least - error
+                if b == 0 and near.shape[1] > k:
+                    near[qid[:, None] == s_ids[None, :tile_rows]] = -np.inf
+                    floor = np.partition(near, -k, axis=1)[:, -k] - 2 * error
+                found = np.flatnonzero(near >= floor.astype(np.float32)[:, None])
+                for at in range(0, len(found), gathered):
+                    i, j = np.divmod(found[at : at + gathered], near.shape[1])
+                    j += b
+                    exact = np.einsum("ij,ij->i", qt[i].astype(np.float64), sv[j].astype(np.float64)) / (norm[i] * s_norm[j])
+                    keep = (exact >= least[i]) & (qid[i] != s_ids[j])
+                    best = tuple(map(np.append, best, (i[keep], s_ids[j[keep]], exact[keep])))
+                    order = np.lexsort((best[1], -best[2], best[0]))
+                    row, _, sims = best = tuple(x[order] for x in best)
+                    place = np.arange(len(row)) - np.searchsorted(row, row)
+                    least[row[place == k - 1]] = sims[place == k - 1]
+                    best = tuple(x[place < k] for x in best)
+            parts.append(pa.table([qid[best[0]], *best[1:]], schema=WINNERS))
+        return pa.concat_tables(parts)
 
     return score
 
@@ -142,13 +138,17 @@ def nearest_neighbours(
     # larger than one tile, so a small store still spreads over the cores
     groups = max(math.ceil(n / group_rows), min(math.isqrt(parallelism), math.ceil(n / tile_rows)), 1)
     grid = F.sequence(F.lit(0), F.lit(groups - 1))
-    keyed = valid.withColumn("g", F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int"))
-    query_tasks = F.transform(grid, lambda j: F.col("g") * groups + j)
-    stored_tasks = F.transform(grid, lambda i: i * groups + F.col("g"))
-    as_query = keyed.select(F.explode(query_tasks).alias("task"), F.lit(0).alias("side"), "id", "vec", "norm")
-    as_stored = keyed.select(F.explode(stored_tasks).alias("task"), F.lit(1).alias("side"), "id", "vec", "norm")
-    pairs = as_query.unionByName(as_stored).repartition(groups * groups, "task")
-    winners = pairs.groupBy("task").applyInPandas(
+    group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("int")
+    query_tasks = F.transform(grid, lambda j: group * groups + j)
+    stored_tasks = F.transform(grid, lambda i: i * groups + group)
+    as_query = valid.select(F.explode(query_tasks).alias("task"), F.lit(0).alias("side"), "id", "vec", "norm")
+    # of equal vectors, only those with the k + 1 smallest ids can be among the k best of another id
+    copies = Window.partitionBy("vec").orderBy("id")
+    findable = valid.withColumn("copy", F.dense_rank().over(copies)).filter(F.col("copy") <= k + 1)
+    as_stored = findable.select(F.explode(stored_tasks).alias("task"), F.lit(1).alias("side"), "id", "vec", "norm")
+    # each pair of groups has a partition of its own
+    pairs = as_query.unionByName(as_stored).repartitionById(groups * groups, F.col("task"))
+    winners = pairs.groupBy("task").applyInArrow(
         _group_pair_top_k(k, tile_rows), "query_id long, vec_id long, similarity double"
     )
     w = Window.partitionBy("query_id").orderBy(F.desc("similarity"), F.asc("vec_id"))

@@ -2,6 +2,9 @@ import os
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from farebox.plans import retrieval as r
@@ -31,6 +34,41 @@ def test_nearest_neighbours_exact(spark, data_root):
             assert all(abs(g[3] - w[3]) < 1e-9 for g, w in zip(got, want))
 
 
+def _with_copies():
+    # made-up vectors: one of them 60 times, an id on two rows, and one that isn't finite
+    rng = np.random.default_rng(5)
+    vecs = [*rng.normal(size=(60, 8)), *[rng.normal(size=8)] * 60, np.full(8, np.nan)]
+    ids = [int(i) for i in rng.permutation(len(vecs))]
+    ids[1] = ids[0]
+    return [(i, [float(np.float32(x)) for x in v]) for i, v in zip(ids, vecs)]
+
+
+def test_copies_and_repeated_ids(spark):
+    rows = _with_copies()
+    finite = [(i, np.array(v)) for i, v in rows if np.isfinite(v).all()]
+    want = []
+    for q in sorted({i for i, _ in finite}):
+        pairs = [(-round(a @ b / np.sqrt((a @ a) * (b @ b)), 12), j) for i, a in finite if i == q for j, b in finite if j != q]
+        want += [(q, rank, j, -s) for rank, (s, j) in enumerate(sorted(pairs)[:5], 1)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    for group_rows, tile_rows in ((40, 16), (1_000, 64)):
+        got = sorted(tuple(x) for x in r.nearest_neighbours(vectors, group_rows=group_rows, tile_rows=tile_rows).collect())
+        assert [g[:3] for g in got] == [w[:3] for w in want]
+        assert all(abs(g[3] - w[3]) < 1e-9 for g, w in zip(got, want))
+
+
+def test_work_of_a_task_is_bounded(spark, monkeypatch):
+    def count(frame):
+        stored = pc.sum(pc.equal(frame["side"], 1)).as_py()
+        return pa.table({"query_id": [TaskContext.get().partitionId()], "vec_id": [stored], "similarity": [1.0]})
+
+    monkeypatch.setattr(r, "_group_pair_top_k", lambda *_: count)
+    vectors = spark.range(1_000).select(F.col("id").alias("vec_id"), F.array(F.greatest(F.col("id"), F.lit(800)), F.lit(1)).cast("array<float>").alias("embedding"))
+    tasks = r.nearest_neighbours(vectors, group_rows=200).collect()
+    assert sorted(t.query_id for t in tasks) == list(range(25))  # one pair of groups each
+    assert sum(t.vec_id for t in tasks) == 5 * (199 + 6)  # of 801 equal vectors, six can be found
+
+
 def test_embeddings_are_unit_vectors(spark, sf001):
     out = r.run_embed_documents(spark, sf001)
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
