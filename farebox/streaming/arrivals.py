@@ -32,6 +32,8 @@ def start_file_load(spark: SparkSession, landing_dir: str, service: str, schema:
     rows = spark.readStream.schema(schema).options(**options).csv(landing_dir).select("*", F.col("_metadata.file_name").alias("source_file"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        # a writer for each file, else Spark holds a task's rows to sort them by file; the session is the stream's own
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", FILES_PER_BATCH)
         writer = batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("source_file").parquet(f"{root}/{service}")
 
