run_monthly_reports: read only the months that a run replaces

Symptom: Each monthly run read every raw and staged trip of all earlier months again, so a run got dearer with each month stored.
Evidence: Twelve runs over 223,300 trips read 11,931,785 rows and took 2,315 CPU seconds a GB. Stored timestamps have no statistics, so filters on them skipped no files.
Fix: The raw table is partitioned by pickup month too, and date conditions name the months of stored tables. The emptiness check reads other months only if the new one has no trips, and replaced partitions are looked through once less. A raw table stored by an earlier version has to be loaded anew.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1380 -> 1122 s, shuffle 1.35 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 9.25 -> 2.84 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 218 -> 268 MB; at 6 GB of input CPU 3909 -> 3481 s, shuffle 7.85 -> 7.85 GB, spill 0.00 -> 0.00 GB, read 49.43 -> 15.69 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 1348 -> 1178 s, shuffle 1.34 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 9.24 -> 2.84 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 151 -> 268 MB.

@@ -8,6 +8,7 @@ same rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -52,8 +53,10 @@ class PartitionedTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        return self._rows().drop(PART)
+    def read(self, condition: Column | None = None) -> DataFrame:
+        """All rows, or those for which ``condition`` is true; it may name ``PART``, so that only some partitions are read."""
+        rows = self._rows()
+        return (rows if condition is None else rows.where(condition)).drop(PART)
 
     def _named(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, self.part.cast("string").alias(PART))
@@ -92,24 +95,37 @@ class PartitionedTable:
         return self.read()
 
     def replace_where(self, condition: Column, fresh: DataFrame | None = None) -> DataFrame:
-        """Remove the rows for which ``condition`` is true, and add ``fresh``."""
+        """Remove the rows for which ``condition`` is true, and add ``fresh``.
+
+        As in :meth:`read`, the condition may name ``PART``.
+        """
         held = self._rows()
         new = self._named(fresh) if fresh is not None else held.limit(0)
-        touched = self._parts(held.where(condition)) | self._parts(new)
+        filled = self._parts(new)
+        touched = self._parts(held.where(condition)) | filled
         if touched:
-            rows = self._in(held, touched).where(~F.coalesce(condition, F.lit(False))).unionByName(new)
-            emptied = touched - self._parts(rows)
-            self._write(rows)
+            kept = self._in(held, touched).where(~F.coalesce(condition, F.lit(False)))
+            # only partitions without new rows can be left empty
+            emptied = touched - filled
+            if emptied:
+                emptied -= self._parts(self._in(kept, emptied))
+            self._write(kept.unionByName(new))
             for part in emptied:
                 folder = f"{self.path}/{PART}={'__HIVE_DEFAULT_PARTITION__' if part is None else part}"
                 self.spark.createDataFrame([], self.schema).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
         return self.read()
 
 
-def month_of(column: str) -> Column:
+def month_of(column: str | Column) -> Column:
     return F.date_format(column, "yyyy-MM")
 
 
+def month_within(column: str, start: dt.date, end: dt.date) -> Column:
+    """Whether the month in ``column``, as :func:`month_of` gives it, has times in ``[start, end)``."""
+    last = F.lit(end).cast("timestamp") - F.expr("INTERVAL 1 MICROSECOND")
+    return F.col(column).between(month_of(F.lit(start)), month_of(last))
+
+
 def day_of(column: str) -> Column:
     return F.date_format(column, "yyyy-MM-dd")
 

@@ -21,7 +21,7 @@ from farebox.functions.expressions import MONEY, row_fingerprint
 from farebox.operators import quality
 from farebox.operators.dedup import first_per_key
 from farebox.operators.merge import delete_insert, merge_insert_only
-from farebox.operators.partitioned import PartitionedTable, month_of, stored
+from farebox.operators.partitioned import PART, PartitionedTable, month_of, month_within, stored
 from farebox.session import configure, work_path
 from farebox.sources import tables
 from farebox.sources.files import path_exists
@@ -506,15 +506,22 @@ YEAR_END = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 MARCH = (dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc))
 
 
+def staged_table(spark: SparkSession, target_dir: str, schema: StructType) -> PartitionedTable:
+    """The staged trips, partitioned by pickup month, as intervals are months."""
+    return PartitionedTable(spark, target_dir, schema, month_of("pickup_datetime"))
+
+
 def replace_staged(spark: SparkSession, fresh: DataFrame, target_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Delete ``[start, end)`` from the staged table and insert ``fresh``, its recomputed rows.  These are
-    stored and checked first: on a violation the job fails and the table stays.  The table is
-    partitioned by pickup month, as intervals are months, and only theirs are written."""
+    stored and checked first: on a violation the job fails and the table stays.  Only the
+    interval's months are read and written."""
     checked = stored(fresh, work_path(spark, "staging", "trips_candidate"))
-    table = PartitionedTable(spark, target_dir, checked.schema, month_of("pickup_datetime"))
+    table = staged_table(spark, target_dir, checked.schema)
     interval = (F.col("pickup_datetime") >= F.lit(start)) & (F.col("pickup_datetime") < F.lit(end))
-    quality.enforce(quality.quality_report(spark, checked, interval_checks(checked.unionByName(table.read().where(~interval)))))
-    return table.replace_where(interval, checked)
+    # the other intervals' trips matter only if this one has none
+    remaining = table.read(~interval) if checked.isEmpty() else checked
+    quality.enforce(quality.quality_report(spark, checked, interval_checks(remaining)))
+    return table.replace_where(month_within(PART, start, end) & interval, checked)
 
 
 def refresh_staged(spark: SparkSession, tables_dir: str, target_dir: str, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -576,7 +583,8 @@ def refresh_report(spark: SparkSession, staged: DataFrame, report_dir: str, firs
     checked = stored(fresh, work_path(spark, "reports", "trips_report_candidate"))
     quality.enforce(quality.quality_report(spark, checked, [quality.sign("trip_count_non_negative", "trip_count", strict=False)]))
     table = PartitionedTable(spark, report_dir, checked.schema, month_of("trip_date"))
-    return table.replace_where((F.col("trip_date") >= F.lit(first)) & (F.col("trip_date") < F.lit(end)), checked)
+    dates = (F.col("trip_date") >= F.lit(first)) & (F.col("trip_date") < F.lit(end))
+    return table.replace_where(month_within(PART, first, end) & dates, checked)
 
 
 def run_daily_payment_report(spark: SparkSession, tables_dir: str) -> DataFrame:

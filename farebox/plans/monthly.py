@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.operators.partitioned import PART, month_of, month_within
 from farebox.plans import ingestion
 from farebox.session import configure, work_path
 from farebox.sources import tables
@@ -22,7 +23,7 @@ STAGED_COLUMNS = ("VendorID", "PULocationID", "DOLocationID", "fare_amount", "pa
 #: What is read of the raw table; each service's files lack the other's times.
 RAW_SCHEMA = (
     "tpep_pickup_datetime timestamp, tpep_dropoff_datetime timestamp, lpep_pickup_datetime timestamp, lpep_dropoff_datetime timestamp, "
-    "vendor_id int, pu_location_id int, do_location_id int, fare_amount double, payment_type int, taxi_type string"
+    "vendor_id int, pu_location_id int, do_location_id int, fare_amount double, payment_type int, taxi_type string, pickup_month string"
 )
 
 
@@ -43,18 +44,22 @@ def loaded_trips(raw: DataFrame, service: str, prefix: str) -> DataFrame:
 def run_interval(spark: SparkSession, tables_dir: str, root: str, start: dt.date, end: dt.date) -> DataFrame:
     """One run for the dates ``[start, end)``; returns the whole report.
 
-    Below ``root`` lie the raw table, the staged trips and the report.  A run without a file for
-    one of its months fails before it changes anything.
+    Below ``root`` lie the raw table, the staged trips and the report, all partitioned by month, so
+    that a run reads no trips of other months.  A run without a file for one of its months fails
+    before it changes anything.
     """
     for first, _ in month_intervals(start, end):
         rows = ingestion.ingest_trip_months(spark, tables_dir, ["yellow", "green"], first, first, dt.datetime.now(dt.timezone.utc))
-        rows.write.mode("append").partitionBy("taxi_type").parquet(f"{root}/raw")
-    raw = spark.read.schema(RAW_SCHEMA).parquet(f"{root}/raw")
+        # a month in which one service has no file lacks its times
+        pickup = F.coalesce(*[c for c in ("tpep_pickup_datetime", "lpep_pickup_datetime") if c in rows.columns])
+        rows.withColumn("pickup_month", month_of(pickup)).write.mode("append").partitionBy("taxi_type", "pickup_month").parquet(f"{root}/raw")
     since, until = (dt.datetime.combine(day, dt.time(), dt.timezone.utc) for day in (start, end))
+    raw = spark.read.schema(RAW_SCHEMA).parquet(f"{root}/raw").where(month_within("pickup_month", since, until))
     fresh = ingestion.stage_interval(
         loaded_trips(raw, "yellow", "tpep"), loaded_trips(raw, "green", "lpep"), tables.payment_names(spark, tables_dir), since, until
     )
-    staged = ingestion.replace_staged(spark, fresh, f"{root}/staged", since, until)
+    ingestion.replace_staged(spark, fresh, f"{root}/staged", since, until)
+    staged = ingestion.staged_table(spark, f"{root}/staged", fresh.schema).read(month_within(PART, since, until))
     return ingestion.refresh_report(spark, staged, f"{root}/report", start, end)
 
 

@@ -38,3 +38,13 @@ def test_month_without_files_changes_nothing(spark, sf0001):
     with pytest.raises(FileNotFoundError):
         monthly.run_schedule(spark, sf0001, root, dt.date(2025, 1, 1), dt.date(2025, 1, 9))
     assert spark_rows(spark.read.parquet(f"{root}/report").drop("part")) == before
+
+
+def test_a_run_reads_only_its_own_months(spark, sf0001):
+    root = work_path(spark, "monthly_test")
+    april = dt.date(2024, 4, 1), dt.date(2024, 5, 1)
+    once = spark_rows(monthly.run_interval(spark, sf0001, root, *april))
+    for part in ("raw/taxi_type=yellow/pickup_month=2024-02", "staged/part=2024-02", "staged/part=2024-05"):
+        # no Parquet file: made up for the test, so that reading it fails
+        spark.createDataFrame([("unreadable",)], "value string").write.mode("append").text(f"{root}/{part}")
+    assert spark_rows(monthly.run_interval(spark, sf0001, root, *april)) == once

@@ -1,7 +1,9 @@
+import datetime as dt
+
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farebox.operators.partitioned import PartitionedTable, bucket_of
+from farebox.operators.partitioned import PartitionedTable, bucket_of, month_within
 from farebox.session import work_path
 
 
@@ -41,6 +43,21 @@ def test_emptied_partitions_and_no_changes(spark):
     assert set(spark.read.parquet(table.path).inputFiles()) == files
 
 
+def test_replacing_fills_some_partitions_and_empties_others(spark):
+    table = _table(spark)
+    table.create(spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (11, "c"), (21, "d"), (None, "n")], table.schema))
+    fresh = spark.createDataFrame([(3, None), (31, "e")], table.schema)
+    assert _rows(table.replace_where(F.col("k").isin(1, 11) | F.col("v").isNull(), fresh)) == [(2, "b"), (2, "b"), (21, "d"), (3, None), (31, "e"), (None, "n")]
+    assert _rows(table.read(F.col("part") == "0")) == [(2, "b"), (2, "b"), (3, None)]
+
+
+def test_months_within_dates(spark):
+    months = spark.createDataFrame([("2023-12",), ("2024-01",), ("2024-02",), ("2024-03",), (None,)], "month string")
+    within = lambda *days: [m for m, in months.where(month_within("month", *days)).collect()]
+    assert within(dt.date(2024, 1, 1), dt.date(2024, 2, 1)) == ["2024-01"]
+    assert within(dt.datetime(2023, 12, 31, tzinfo=dt.timezone.utc), dt.datetime(2024, 2, 1, 1, tzinfo=dt.timezone.utc)) == ["2023-12", "2024-01", "2024-02"]
+
+
 def test_buckets_of_text_keys(spark):
     table = _table(spark, bucket_of(["v"], 4))
     table.create(spark.createDataFrame([(i, str(i)) for i in range(50)], table.schema))
