@@ -73,6 +73,9 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str = "dynamic") -> None:
         # by ranges of the first column too, so that a large partition has several writers
         dealt = rows.repartitionByRange(PART, *self.schema.names[:1])
+        if mode == "static" and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            # adaptive execution splits large partitions too, and needn't compute a new table's rows first to find ranges
+            dealt = rows.hint("rebalance", PART)
         dealt.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART).parquet(self.path)
 
     def create(self, rows: DataFrame) -> DataFrame:

@@ -51,6 +51,24 @@ def test_replacing_fills_some_partitions_and_empties_others(spark):
     assert _rows(table.read(F.col("part") == "0")) == [(2, "b"), (2, "b"), (3, None)]
 
 
+def _counted(spark, table, keys):
+    """Rows with these keys, and how many of them Spark has computed so far."""
+    made = spark.sparkContext.accumulator(0)
+
+    def row(k):
+        made.add(1)
+        return k, str(k)
+
+    return spark.createDataFrame(spark.sparkContext.parallelize(keys, 2).map(row), table.schema), made
+
+
+def test_a_new_table_computes_its_rows_once(spark):
+    table = _table(spark)
+    rows, made = _counted(spark, table, [*range(40), 7, None])
+    assert _rows(table.create(rows)) == sorted([(k, str(k)) for k in [*range(40), 7, None]], key=str)
+    assert made.value == 42
+
+
 def test_months_within_dates(spark):
     months = spark.createDataFrame([("2023-12",), ("2024-01",), ("2024-02",), ("2024-03",), (None,)], "month string")
     within = lambda *days: [m for m, in months.where(month_within("month", *days)).collect()]
