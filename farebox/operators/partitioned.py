@@ -70,13 +70,15 @@ class PartitionedTable:
         known = [p for p in parts if p is not None]
         return rows.where(F.col(PART).isin(known) | (F.col(PART).isNull() if None in parts else F.lit(False)))
 
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows of a partition together, but a large partition among several writers."""
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return rows.hint("rebalance", PART)
+        # without adaptive execution, ranges of the first column split it; finding them computes the rows once more
+        return rows.repartitionByRange(PART, *self.schema.names[:1])
+
     def _write(self, rows: DataFrame, mode: str = "dynamic") -> None:
-        # by ranges of the first column too, so that a large partition has several writers
-        dealt = rows.repartitionByRange(PART, *self.schema.names[:1])
-        if mode == "static" and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            # adaptive execution splits large partitions too, and needn't compute a new table's rows first to find ranges
-            dealt = rows.hint("rebalance", PART)
-        dealt.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART).parquet(self.path)
+        self._dealt(rows).write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(PART).parquet(self.path)
 
     def create(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table."""

@@ -69,6 +69,17 @@ def test_a_new_table_computes_its_rows_once(spark):
     assert made.value == 42
 
 
+def test_changes_compute_the_rows_that_they_write_once(spark):
+    table = _table(spark)
+    table.create(spark.createDataFrame([(1, "a"), (99, "b"), (None, "n")], table.schema))
+    rows, made = _counted(spark, table, range(40))
+    assert table.upsert(rows, ["k"]).count() == 42
+    assert made.value == 4 * 40  # for repeated keys, partitions, matching keys and the write
+    rows, made = _counted(spark, table, range(40))
+    assert table.replace_where(F.col("k") < 99, rows).count() == 42
+    assert made.value == 2 * 40  # for partitions and the write
+
+
 def test_months_within_dates(spark):
     months = spark.createDataFrame([("2023-12",), ("2024-01",), ("2024-02",), ("2024-03",), (None,)], "month string")
     within = lambda *days: [m for m, in months.where(month_within("month", *days)).collect()]
